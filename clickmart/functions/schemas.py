@@ -141,3 +141,23 @@ def names(schema: StructType) -> list[str]:
 def sql_columns(schema: StructType) -> str:
     """Column list for a CREATE TABLE statement."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def with_fields(schema: StructType, *fields: tuple[str, object]) -> StructType:
+    """`schema` with more nullable columns appended."""
+    return StructType(list(schema.fields) + [StructField(n, t, True) for n, t in fields])
+
+
+BATCH_ID = ("batch_id", LongType())
+STREAM_EVENTS = with_fields(BRONZE_EVENTS, BATCH_ID)
+STREAM_EVENT_QUARANTINE = with_fields(EVENT_QUARANTINE, BATCH_ID)
+STREAM_ORDERS = with_fields(BRONZE_ORDERS, BATCH_ID)
+STREAM_ORDER_QUARANTINE = with_fields(ORDER_QUARANTINE, BATCH_ID)
+SESSION_VERSIONS = with_fields(SESSIONS, ("deleted", BooleanType()), BATCH_ID)
+REVENUE_DELTAS = with_fields(
+    REVENUE_STATES,
+    ("reset", BooleanType()),
+    ("channel_type", StringType()),
+    ("monthly_budget_rub", MONEY),
+    BATCH_ID,
+)

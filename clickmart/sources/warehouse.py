@@ -65,11 +65,14 @@ class Warehouse:
             f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` LOCATION '{self.root}/{layer}'"
         )
 
-    def create_table(self, layer: str, table: str, schema: StructType, partition_col: str | None = "yyyymm") -> str:
+    def create_table(
+        self, layer: str, table: str, schema: StructType, partition_col: str | Sequence[str] | None = "yyyymm"
+    ) -> str:
         """Create the layer and the table if missing; returns its qualified name."""
         self.create_layer(layer)
         name = self.table_name(layer, table)
-        partitioned = f" PARTITIONED BY (`{partition_col}`)" if partition_col else ""
+        parts = [partition_col] if isinstance(partition_col, str) else list(partition_col or [])
+        partitioned = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in parts)})" if parts else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({schemas.sql_columns(schema)}) USING parquet"
             f"{partitioned} LOCATION '{self.location(layer, table)}'"
@@ -102,6 +105,30 @@ class Warehouse:
         )
         return name
 
+    def write_batch(
+        self,
+        df: DataFrame,
+        layer: str,
+        table: str,
+        schema: StructType,
+        partition_cols: Sequence[str],
+        sort_cols: Sequence[str | Column] = (),
+    ) -> str:
+        """Write one micro-batch idempotently: replace only the partitions `df` holds.
+
+        `partition_cols` ends with the batch id, so a replayed batch rewrites
+        exactly its own partitions with the same rows and leaves other batches
+        alone.
+        """
+        name = self.create_table(layer, table, schema, partition_cols)
+        ordered = df.select(*schemas.names(schema)).sortWithinPartitions(*partition_cols, *sort_cols)
+        (
+            ordered.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+            .option("partitionOverwriteMode", "dynamic")
+            .insertInto(name, overwrite=True)
+        )
+        return name
+
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.table_name(layer, table))
 

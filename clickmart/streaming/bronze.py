@@ -1,0 +1,125 @@
+"""Continuous bronze loads from a landing folder of raw Parquet files.
+
+The raw stream is read with the declared schema. Each micro-batch is split
+into accepted and quarantined rows with the rules of the batch load and
+written to tables partitioned by month and batch id. A NULL `loaded_at`
+takes the micro-batch time, which Spark records in the offset log, so a
+replayed batch fills the same value and rewrites the same partitions:
+nothing is lost or written twice across a stop and restart.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from clickmart.functions import schemas
+from clickmart.operators import ingest
+from clickmart.sources import raw
+from clickmart.sources.warehouse import Warehouse
+
+BRONZE = "bronze"
+STREAM_EVENTS = "stream_app_events"
+STREAM_EVENTS_QUARANTINE = "stream_quarantine_app_events"
+STREAM_ORDERS = "stream_orders"
+STREAM_ORDERS_QUARANTINE = "stream_quarantine_orders"
+BATCH_TIME = "_batch_time"
+
+EVENT_TABLES = (STREAM_EVENTS, STREAM_EVENTS_QUARANTINE)
+ORDER_TABLES = (STREAM_ORDERS, STREAM_ORDERS_QUARANTINE)
+
+
+def raw_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw table as a file stream, stamped with the micro-batch time."""
+    return raw.stream_raw(spark, source_dir, name, max_files_per_trigger).withColumn(
+        BATCH_TIME, F.current_timestamp()
+    )
+
+
+def land_events(wh: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Write one raw event micro-batch to the bronze and quarantine tables; returns the accepted rows."""
+    accepted = ingest.accept_events(batch, F.col(BATCH_TIME)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    rejected = ingest.quarantine_events(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    wh.write_batch(accepted, BRONZE, STREAM_EVENTS, schemas.STREAM_EVENTS, ["yyyymm", "batch_id"], ingest.EVENT_SORT)
+    wh.write_batch(rejected, BRONZE, STREAM_EVENTS_QUARANTINE, schemas.STREAM_EVENT_QUARANTINE, ["batch_id"])
+    return wh.read(BRONZE, STREAM_EVENTS).where(F.col("batch_id") == batch_id)
+
+
+def land_orders(wh: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Write one raw order micro-batch to the bronze and quarantine tables; returns the accepted rows."""
+    accepted = ingest.accept_orders(batch, F.col(BATCH_TIME)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    rejected = ingest.quarantine_orders(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    wh.write_batch(accepted, BRONZE, STREAM_ORDERS, schemas.STREAM_ORDERS, ["yyyymm", "batch_id"], ingest.ORDER_SORT)
+    wh.write_batch(rejected, BRONZE, STREAM_ORDERS_QUARANTINE, schemas.STREAM_ORDER_QUARANTINE, ["batch_id"])
+    return wh.read(BRONZE, STREAM_ORDERS).where(F.col("batch_id") == batch_id)
+
+
+def start(
+    source: DataFrame,
+    handler: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str = "15 minutes",
+) -> StreamingQuery:
+    """Run `handler` on each micro-batch with progress kept in `checkpoint`.
+
+    `available_now` processes everything that has arrived and stops, the
+    way a scheduled load runs; otherwise the query keeps running on a timer.
+    """
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = source.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def stream_bronze_events(
+    spark: SparkSession,
+    source_dir: str,
+    wh: Warehouse,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep the bronze event table loaded from raw event files arriving in `source_dir`."""
+    source = raw_stream(spark, source_dir, "raw_app_events", max_files_per_trigger)
+    return start(source, lambda b, i: land_events(wh, b, i), checkpoint, available_now)
+
+
+def stream_bronze_orders(
+    spark: SparkSession,
+    source_dir: str,
+    wh: Warehouse,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep the bronze order table loaded from order-feed files arriving in `source_dir`."""
+    source = raw_stream(spark, source_dir, "raw_orders", max_files_per_trigger)
+    return start(source, lambda b, i: land_orders(wh, b, i), checkpoint, available_now)
+
+
+def bronze_events(wh: Warehouse) -> DataFrame:
+    """The streamed bronze events as the batch load stores them (without the batch id)."""
+    return wh.read(BRONZE, STREAM_EVENTS).select(*schemas.names(schemas.BRONZE_EVENTS))
+
+
+def bronze_orders(wh: Warehouse) -> DataFrame:
+    return wh.read(BRONZE, STREAM_ORDERS).select(*schemas.names(schemas.BRONZE_ORDERS))
+
+
+def quarantined_events(wh: Warehouse) -> DataFrame:
+    return wh.read(BRONZE, STREAM_EVENTS_QUARANTINE).select(*schemas.names(schemas.EVENT_QUARANTINE))
+
+
+def quarantined_orders(wh: Warehouse) -> DataFrame:
+    return wh.read(BRONZE, STREAM_ORDERS_QUARANTINE).select(*schemas.names(schemas.ORDER_QUARANTINE))
