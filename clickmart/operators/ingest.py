@@ -22,17 +22,32 @@ def _load_time(as_of: dt.datetime | Column | None) -> Column:
     return F.lit(as_utc(as_of)).cast("timestamp")
 
 
-def conform(df: DataFrame, schema) -> DataFrame:
-    """Bind columns by name and cast them to the declared types; absent columns become NULL."""
+def conform(df: DataFrame, schema, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Bind columns by name and cast them to the declared types; absent columns become NULL.
+
+    Columns named in `keep` are passed through after the declared ones.
+    """
     present = set(df.columns)
     return df.select(
         *[
             (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in schema.fields
-        ]
+        ],
+        *keep,
     )
 
 
+DEFAULT_LOAD = "_default_load"
+
+
+def _with_default_load(raw: DataFrame, schema, as_of: dt.datetime | Column | None) -> DataFrame:
+    """Conform `raw`, carrying the load time that fills a NULL `loaded_at` as a column.
+
+    The load time may be a column of `raw` itself, such as a micro-batch time.
+    """
+    return conform(raw.withColumn(DEFAULT_LOAD, _load_time(as_of)), schema, keep=(DEFAULT_LOAD,))
+
+
 # Events -------------------------------------------------------------------------------------
 
 def _event_usable() -> Column:
@@ -45,14 +60,14 @@ def accept_events(raw: DataFrame, as_of: dt.datetime | Column | None = None) ->
     A NULL `loaded_at` becomes the load time; NULL `page_url`, `page_type` and
     `properties` become ''. Text is kept exactly as delivered.
     """
-    ev = conform(raw, schemas.RAW_EVENTS).where(_event_usable())
+    ev = _with_default_load(raw, schemas.RAW_EVENTS, as_of).where(_event_usable())
     filled = {
-        "loaded_at": F.coalesce(F.col("loaded_at"), _load_time(as_of)),
+        "loaded_at": F.coalesce(F.col("loaded_at"), F.col(DEFAULT_LOAD)),
         "page_url": F.coalesce(F.col("page_url"), F.lit("")),
         "page_type": F.coalesce(F.col("page_type"), F.lit("")),
         "properties": F.coalesce(F.col("properties"), F.lit("")),
     }
-    out = ev.select(*[filled.get(c, F.col(c)).alias(c) for c in ev.columns])
+    out = ev.select(*[filled.get(c, F.col(c)).alias(c) for c in schemas.names(schemas.RAW_EVENTS)])
     return out.withColumn("yyyymm", yyyymm(utc_date("event_timestamp")))
 
 
@@ -79,16 +94,16 @@ def accept_orders(raw: DataFrame, as_of: dt.datetime | Column | None = None) ->
     epoch; a NULL `net_amount` becomes gross minus discount; a NULL
     `loaded_at` becomes the load time. `yyyymm` is the month of `created_at`.
     """
-    od = conform(raw, schemas.RAW_ORDERS).where(_currency_ok())
+    od = _with_default_load(raw, schemas.RAW_ORDERS, as_of).where(_currency_ok())
     filled = {
         "user_id": F.when(F.col("user_id") == "", F.lit(None).cast("string")).otherwise(F.col("user_id")),
         "created_at": F.coalesce(F.col("created_at"), F.col("paid_at"), F.lit(EPOCH).cast("timestamp")),
         "net_amount": F.coalesce(
             F.col("net_amount"), (F.col("gross_amount") - F.col("discount_amount")).cast(schemas.MONEY)
         ),
-        "loaded_at": F.coalesce(F.col("loaded_at"), _load_time(as_of)),
+        "loaded_at": F.coalesce(F.col("loaded_at"), F.col(DEFAULT_LOAD)),
     }
-    out = od.select(*[filled.get(c, F.col(c)).alias(c) for c in od.columns])
+    out = od.select(*[filled.get(c, F.col(c)).alias(c) for c in schemas.names(schemas.RAW_ORDERS)])
     return out.withColumn("yyyymm", yyyymm(utc_date("created_at")))
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.expressions import as_utc, hour_index, midnight, percent, round_even, ts_lit, utc_date
 
+FRESHNESS_MINUTES = 2
+
 COMPLETENESS_COLUMNS = (
     ("user_id", "check_users"),
     ("utm_source", "check_utm_sources"),
@@ -99,7 +101,7 @@ def row_delta(events: DataFrame, cutoff: dt.datetime) -> DataFrame:
     return counts.withColumn("delta", F.col("sessions_after") - F.col("sessions_before"))
 
 
-def freshness(sessions: DataFrame, as_of: dt.datetime, minutes: int = 2) -> DataFrame:
+def freshness(sessions: DataFrame, as_of: dt.datetime, minutes: int = FRESHNESS_MINUTES) -> DataFrame:
     """One row: sessions with `processed_at` strictly after as_of minus `minutes` (no upper bound)."""
     since = as_utc(as_of) - dt.timedelta(minutes=minutes)
     return sessions.agg(F.count_if(F.col("processed_at") > ts_lit(since)).cast("long").alias("fresh_sessions"))

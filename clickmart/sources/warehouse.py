@@ -111,22 +111,33 @@ class Warehouse:
         layer: str,
         table: str,
         schema: StructType,
-        partition_cols: Sequence[str],
+        batch_id: int,
+        partition_cols: Sequence[str] = (),
         sort_cols: Sequence[str | Column] = (),
     ) -> str:
-        """Write one micro-batch idempotently: replace only the partitions `df` holds.
+        """Write one micro-batch idempotently: replace only the partitions of `batch_id`.
 
-        `partition_cols` ends with the batch id, so a replayed batch rewrites
-        exactly its own partitions with the same rows and leaves other batches
-        alone.
+        The table is partitioned by `batch_id` first, then `partition_cols`.
+        The insert names the batch id as a static partition, so a replayed
+        batch rewrites exactly its own partitions with the same rows and
+        leaves other batches alone.
         """
-        name = self.create_table(layer, table, schema, partition_cols)
-        ordered = df.select(*schemas.names(schema)).sortWithinPartitions(*partition_cols, *sort_cols)
-        (
-            ordered.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-            .option("partitionOverwriteMode", "dynamic")
-            .insertInto(name, overwrite=True)
-        )
+        name = self.create_table(layer, table, schema, ["batch_id", *partition_cols])
+        columns = [c for c in schemas.names(schema) if c != "batch_id"]
+        ordered = df.select(*columns)
+        if partition_cols or sort_cols:
+            ordered = ordered.sortWithinPartitions(*partition_cols, *sort_cols)
+        view = f"_batch_{uuid.uuid4().hex[:12]}"
+        ordered.createOrReplaceTempView(view)
+        spec = ", ".join([f"`batch_id` = {int(batch_id)}", *[f"`{c}`" for c in partition_cols]])
+        data_cols = ", ".join(f"`{c}`" for c in columns if c not in partition_cols)
+        part_cols = "".join(f", `{c}`" for c in partition_cols)
+        try:
+            df.sparkSession.sql(
+                f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {data_cols}{part_cols} FROM `{view}`"
+            )
+        finally:
+            df.sparkSession.catalog.dropTempView(view)
         return name
 
     def read(self, layer: str, table: str) -> DataFrame:

@@ -1,0 +1,151 @@
+"""The daily revenue mart kept current from a stream of order rows.
+
+Each micro-batch lands its rows in bronze, finds which order-row versions it
+adds and which stored versions they replace (`versions.supersede`, keyed by
+status, created date and order id), and appends signed state deltas per
+(revenue_date, channel): counts and sums of added delivered rows minus those
+of removed ones, and the buyers of added rows. Folding the deltas of all
+batches per key gives the states a rebuild over deduplicated orders gives,
+whatever the batch split or arrival order; keys whose count folds to zero
+are dropped. A replayed batch rewrites exactly its own partition.
+
+The enriched variant also stamps each delta with the channel type and budget
+from the dimension current at that batch; a fold takes them from the newest
+batch of each key. The dimension is re-read through a `ChannelDictionary`, so
+a change reaches the next batches within its lifetime.
+
+Known limit: buyer arrays cannot forget a buyer, so a redelivery that changes
+the buyer of a delivered order keeps the earlier buyer until the mart is
+rebuilt.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType
+
+from clickmart.functions import schemas
+from clickmart.functions.expressions import utc_date
+from clickmart.operators import channels, revenue
+from clickmart.sources.warehouse import Warehouse
+from clickmart.streaming import bronze, versions
+
+GOLD = "gold"
+DELTAS = "revenue_deltas"
+ENRICHED_DELTAS = "enriched_revenue_deltas"
+ORDER_KEY_NAMES = ("_k_status", "_k_date", "_k_id")
+
+REVENUE_DELTAS = schemas.with_fields(schemas.REVENUE_STATES, ("batch_id", LongType()))
+ENRICHED_REVENUE_DELTAS = schemas.with_fields(
+    schemas.REVENUE_STATES,
+    ("channel_type", StringType()),
+    ("monthly_budget_rub", schemas.MONEY),
+    ("batch_id", LongType()),
+)
+
+
+def order_key() -> list[Column]:
+    return [F.col("order_status"), utc_date("created_at"), F.col("order_id")]
+
+
+def revenue_deltas(added: DataFrame, removed: DataFrame, batch_id: int) -> DataFrame:
+    """Signed state deltas per (revenue_date, channel) of one batch."""
+    rows = revenue.delivered_rows(added.withColumn("_sign", F.lit(1))).unionByName(
+        revenue.delivered_rows(removed.withColumn("_sign", F.lit(-1)))
+    )
+    sign = F.col("_sign")
+    return rows.groupBy(*revenue.KEY).agg(
+        F.sum(sign).cast("long").alias("orders_count"),
+        F.sum(F.col("gross_amount") * sign).cast(schemas.MONEY_TOTAL).alias("gmv"),
+        F.sum(F.col("net_amount") * sign).cast(schemas.MONEY_TOTAL).alias("nmv"),
+        F.sort_array(F.collect_set(F.when(sign > 0, F.col("user_id")))).alias("buyers"),
+        F.lit(batch_id).cast("long").alias("batch_id"),
+    )
+
+
+def merge_revenue_deltas(deltas: DataFrame) -> DataFrame:
+    """Fold deltas per key into mart states; keys that fold to no order are dropped."""
+    folded = revenue.compact_revenue_states(deltas)
+    return folded.where(F.col("orders_count") > 0)
+
+
+def merge_enriched_deltas(deltas: DataFrame) -> DataFrame:
+    """Revenue per key with the channel attributes of the key's newest batch."""
+    folded = deltas.groupBy(*revenue.KEY).agg(
+        F.sum("orders_count").cast("long").alias("orders_count"),
+        F.sum("gmv").cast(schemas.MONEY_TOTAL).alias("gmv"),
+        F.max_by("channel_type", "batch_id").alias("channel_type"),
+        F.max_by("monthly_budget_rub", "batch_id").alias("monthly_budget_rub"),
+    )
+    return folded.where(F.col("orders_count") > 0)
+
+
+def order_changes(wh: Warehouse, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Land a raw order batch in bronze; return the row versions it adds and removes."""
+    landed = bronze.land_orders(wh, batch, batch_id)
+    keys = landed.select(*[k.alias(n) for k, n in zip(order_key(), ORDER_KEY_NAMES)]).distinct()
+    months = versions.touched_months(landed)
+    history = versions.history_for(
+        wh.read(bronze.BRONZE, bronze.STREAM_ORDERS), keys, order_key(), ORDER_KEY_NAMES, months, batch_id
+    )
+    columns = schemas.names(schemas.RAW_ORDERS)
+    return versions.supersede(
+        landed, history, order_key(), "loaded_at", columns, key_columns=("order_status", "order_id")
+    )
+
+
+def apply_order_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    added, removed = order_changes(wh, batch, batch_id)
+    wh.write_batch(revenue_deltas(added, removed, batch_id), GOLD, DELTAS, REVENUE_DELTAS, batch_id)
+
+
+def apply_enriched_batch(
+    wh: Warehouse, lookup: Callable[[], DataFrame], batch: DataFrame, batch_id: int
+) -> None:
+    added, removed = order_changes(wh, batch, batch_id)
+    deltas = channels.enrich_channels(revenue_deltas(added, removed, batch_id), lookup(), "channel")
+    wh.write_batch(deltas, GOLD, ENRICHED_DELTAS, ENRICHED_REVENUE_DELTAS, batch_id)
+
+
+def stream_revenue(
+    spark,
+    source_dir: str,
+    wh: Warehouse,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep bronze orders and revenue deltas current from order-feed files in `source_dir`."""
+    source = bronze.raw_stream(spark, source_dir, "raw_orders", max_files_per_trigger)
+    return bronze.start(source, lambda b, i: apply_order_batch(wh, b, i), checkpoint, available_now)
+
+
+def stream_enriched_revenue(
+    spark,
+    source_dir: str,
+    wh: Warehouse,
+    checkpoint: str,
+    dictionary: channels.ChannelDictionary,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """As `stream_revenue`, stamping each batch with the channel lookup current at that batch."""
+    source = bronze.raw_stream(spark, source_dir, "raw_orders", max_files_per_trigger)
+
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        apply_enriched_batch(wh, dictionary.current, batch, batch_id)
+
+    return bronze.start(source, handler, checkpoint, available_now)
+
+
+def current_mart(wh: Warehouse) -> DataFrame:
+    """Mart states as of the last completed micro-batch."""
+    return merge_revenue_deltas(wh.read(GOLD, DELTAS))
+
+
+def current_enriched_revenue(wh: Warehouse) -> DataFrame:
+    return merge_enriched_deltas(wh.read(GOLD, ENRICHED_DELTAS))

@@ -1,0 +1,150 @@
+"""Session facts kept current from a stream of events, merged across micro-batches.
+
+Each micro-batch lands its events in bronze, works out which event versions
+it adds and which stored versions those replace (`versions.supersede`), and
+writes one *partial* row per touched session to a table partitioned by batch
+id. Counts in a partial are signed (added minus removed), so a redelivered
+event counts once; times, user and first-touch values are minima and maxima
+over added versions, and for the same event a later version ranks first.
+Readers fold all partials per session and only then derive the session date,
+duration, bounce and '' defaults, so a late event can still move a session
+to an earlier day.
+
+A replayed batch rewrites exactly its own partition with the same rows.
+Known limit: partials cannot forget a value, so a redelivery that blanks a
+user or a first-touch value the earlier version carried keeps the earlier
+value until the session table is rebuilt from bronze.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+
+from clickmart.functions import schemas
+from clickmart.functions.expressions import utc_date
+from clickmart.operators import sessions as session_ops
+from clickmart.sources.warehouse import Warehouse
+from clickmart.streaming import bronze, versions
+
+SILVER = "silver"
+PARTIALS = "session_partials"
+EVENT_KEY_NAMES = ("_k_type", "_k_date", "_k_id")
+
+TOUCH = StructType(
+    [
+        StructField("ts", TimestampType(), True),
+        StructField("event_id", LongType(), True),
+        StructField("newer", LongType(), True),
+        StructField("v", StringType(), True),
+    ]
+)
+SESSION_PARTIALS = schemas._schema(
+    ("session_id", LongType()),
+    ("user_id", LongType()),
+    ("session_start", TimestampType()),
+    ("session_end", TimestampType()),
+    ("events_count", LongType()),
+    ("page_views", LongType()),
+    ("products_viewed", LongType()),
+    ("add_to_cart_count", LongType()),
+    ("purchases", LongType()),
+    *[(dst, TOUCH) for _, dst in session_ops.FIRST_TOUCH],
+    ("processed_at", TimestampType()),
+    ("batch_id", LongType()),
+)
+
+
+def event_key() -> list[Column]:
+    return [F.col("event_type"), utc_date("event_timestamp"), F.col("event_id")]
+
+
+def _touch(src: str) -> Column:
+    """Candidate first-touch value: earliest event, then lowest id, then newest version."""
+    cand = F.struct(
+        F.col("event_timestamp").alias("ts"),
+        F.col("event_id").alias("event_id"),
+        (-F.unix_micros("loaded_at")).alias("newer"),
+        F.col(src).alias("v"),
+    )
+    return F.when((F.col("_sign") > 0) & F.col(src).isNotNull(), cand)
+
+
+def _signed(pred: Column) -> Column:
+    return F.sum(F.when(pred, F.col("_sign")).otherwise(F.lit(0))).cast("long")
+
+
+def session_partials(added: DataFrame, removed: DataFrame, batch_id: int) -> DataFrame:
+    """One partial per session touched by the batch: signed counts, extremes of added versions."""
+    rows = added.withColumn("_sign", F.lit(1)).unionByName(removed.withColumn("_sign", F.lit(-1)))
+    plus = F.col("_sign") > 0
+    kind = F.col("event_type")
+    return rows.groupBy("session_id").agg(
+        F.max(F.when(plus, F.col("user_id"))).alias("user_id"),
+        F.min(F.when(plus, F.col("event_timestamp"))).alias("session_start"),
+        F.max(F.when(plus, F.col("event_timestamp"))).alias("session_end"),
+        F.sum("_sign").cast("long").alias("events_count"),
+        _signed(kind == "page_view").alias("page_views"),
+        _signed(kind == "product_view").alias("products_viewed"),
+        _signed(kind == "add_to_cart").alias("add_to_cart_count"),
+        _signed(kind == "purchase").alias("purchases"),
+        *[F.min(_touch(src)).alias(dst) for src, dst in session_ops.FIRST_TOUCH],
+        F.max(F.when(plus, F.col("loaded_at"))).alias("processed_at"),
+        F.lit(batch_id).cast("long").alias("batch_id"),
+    )
+
+
+def merge_session_partials(partials: DataFrame) -> DataFrame:
+    """Fold partials per session into session facts with the columns of `build_sessions`.
+
+    Partials aggregate partially in each task before the shuffle on
+    `session_id`, so a session with very many partials stays cheap.
+    """
+    merged = partials.groupBy("session_id").agg(
+        F.max("user_id").alias("user_id"),
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("page_views").alias("page_views"),
+        F.sum("events_count").alias("events_count"),
+        F.sum("products_viewed").alias("products_viewed"),
+        F.sum("add_to_cart_count").alias("add_to_cart_count"),
+        (F.sum("purchases") > 0).alias("has_purchase"),
+        *[F.min(dst)["v"].alias(dst) for _, dst in session_ops.FIRST_TOUCH],
+        F.max("processed_at").alias("processed_at"),
+    )
+    return session_ops.finish_sessions(merged.where(F.col("events_count") > 0))
+
+
+def apply_event_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Land one raw event micro-batch in bronze and write its session partials."""
+    landed = bronze.land_events(wh, batch, batch_id)
+    columns = schemas.names(schemas.RAW_EVENTS)
+    keys = landed.select(*[k.alias(n) for k, n in zip(event_key(), EVENT_KEY_NAMES)]).distinct()
+    months = versions.touched_months(landed)
+    history = versions.history_for(
+        wh.read(bronze.BRONZE, bronze.STREAM_EVENTS), keys, event_key(), EVENT_KEY_NAMES, months, batch_id
+    )
+    added, removed = versions.supersede(
+        landed, history, event_key(), "loaded_at", columns, key_columns=("event_type", "event_id")
+    )
+    wh.write_batch(session_partials(added, removed, batch_id), SILVER, PARTIALS, SESSION_PARTIALS, batch_id)
+
+
+def stream_sessions(
+    spark,
+    source_dir: str,
+    wh: Warehouse,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep bronze events and session partials current from raw event files in `source_dir`."""
+    source = bronze.raw_stream(spark, source_dir, "raw_app_events", max_files_per_trigger)
+    return bronze.start(source, lambda b, i: apply_event_batch(wh, b, i), checkpoint, available_now)
+
+
+def current_sessions(wh: Warehouse) -> DataFrame:
+    """The session facts as of the last completed micro-batch."""
+    return merge_session_partials(wh.read(SILVER, PARTIALS))

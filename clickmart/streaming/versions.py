@@ -1,0 +1,73 @@
+"""Newest-version bookkeeping across micro-batches of a replacing table.
+
+A micro-batch may redeliver a key that earlier batches already stored. The
+batch is first reduced to its newest row per key; each of those rows is then
+compared with the newest stored row of the same key from earlier batches.
+When the batch row wins, it is *added* and the stored row it replaces is
+*removed*; when the stored row still wins, the batch row changes nothing.
+Aggregates kept as sums can then subtract what was removed, so a redelivery
+counts once, in its newest version.
+
+Stored rows are looked up only in the month partitions the batch touches
+(duplicates of a key share its date, hence its month) and only for the
+batch's keys, so the work per batch follows the batch, not the table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from clickmart.operators.dedup import latest_rows
+
+SIDE = "_new_side"
+
+
+def touched_months(batch: DataFrame, month_col: str = "yyyymm") -> list[int]:
+    """The month partitions a batch writes to: at most a few values per batch."""
+    return sorted(r[0] for r in batch.select(month_col).distinct().collect() if r[0] is not None)
+
+
+def history_for(
+    stored: DataFrame,
+    batch_keys: DataFrame,
+    key: Sequence[Column],
+    key_names: Sequence[str],
+    months: Sequence[int],
+    batch_id: int,
+    month_col: str = "yyyymm",
+) -> DataFrame:
+    """Stored rows of earlier batches that share a key with the batch, pruned to `months`."""
+    earlier = stored.where(F.col(month_col).isin(list(months)) & (F.col("batch_id") < F.lit(batch_id)))
+    keyed = earlier.select("*", *[k.alias(n) for k, n in zip(key, key_names)])
+    return keyed.join(batch_keys, list(key_names), "left_semi").drop(*key_names)
+
+
+def supersede(
+    batch: DataFrame,
+    history: DataFrame,
+    key: Sequence[Column],
+    version: str,
+    columns: Sequence[str],
+    key_columns: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """Split a batch against stored history into rows to add and stored rows to remove.
+
+    `batch` and `history` carry `columns`. The newest row per key is chosen
+    as `latest_rows` does (highest `version`, then the greatest remaining
+    columns, NULL lowest); on a full tie the batch row wins, which leaves
+    the result unchanged.
+    """
+    newest = latest_rows(batch.select(*columns), key, version, key_columns)
+    stored = latest_rows(history.select(*columns), key, version, key_columns)
+    both = newest.withColumn(SIDE, F.lit(1)).unionByName(stored.withColumn(SIDE, F.lit(0)))
+    skip = set(key_columns) | {version}
+    order = [F.col(version).desc_nulls_last()]
+    order += [F.col(c).desc_nulls_last() for c in columns if c not in skip]
+    order.append(F.col(SIDE).desc())
+    ranked = both.withColumn("_rank", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+    added = ranked.where((F.col(SIDE) == 1) & (F.col("_rank") == 1)).drop(SIDE, "_rank")
+    removed = ranked.where((F.col(SIDE) == 0) & (F.col("_rank") == 2)).drop(SIDE, "_rank")
+    return added, removed
