@@ -54,14 +54,39 @@ def hour_index(ts: str | Column) -> Column:
 
 
 def round_even(x: Column, digits: int) -> Column:
-    """Round a double half to even at `digits` decimals: scale, rint, unscale."""
+    """Round a double half to even at `digits` decimals: scale, rint, unscale.
+
+    Only for values that are doubles already; ratios of whole numbers go
+    through `ratio_even`, which is exact.
+    """
     scale = float(10**digits)
     return (F.rint(x.cast("double") * F.lit(scale)) / F.lit(scale)).cast("double")
 
 
+def ratio_even(num: Column, den: Column, digits: int = 2) -> Column:
+    """num / den rounded half to even at `digits` decimals, exactly, as a double.
+
+    `num` is a whole number (or a decimal that is whole after shifting by
+    `digits`) and `den` a positive whole number. The quotient is split into
+    floor and remainder in decimal arithmetic, so a ratio that lies exactly
+    halfway, such as 87 / 40 = 2.175, rounds to the even neighbour (2.18)
+    instead of following the binary error of a double. NULL when den is 0
+    or NULL.
+    """
+    exact = "decimal(38,0)"
+    n = (num.cast("decimal(38,2)") * F.lit(10**digits)).cast(exact)
+    d = F.when(den != 0, den).cast(exact)
+    rem = F.pmod(n, d)
+    quot = ((n - rem) / d).cast(exact)
+    twice = rem * F.lit(2)
+    up = (twice > d) | ((twice == d) & (F.pmod(quot, F.lit(2)) == 1))
+    rounded = quot + F.when(up, F.lit(1)).otherwise(F.lit(0))
+    return (rounded.cast("double") / F.lit(float(10**digits))).cast("double")
+
+
 def percent(part: Column, whole: Column, digits: int = 2) -> Column:
-    """100 * part / whole rounded half to even; NULL when whole is 0."""
-    return round_even(F.try_divide(part.cast("double") * F.lit(100.0), whole.cast("double")), digits)
+    """100 * part / whole rounded half to even, exactly; NULL when whole is 0."""
+    return ratio_even(part.cast("decimal(38,0)") * F.lit(100), whole, digits)
 
 
 def floor_div(x: str | Column, n: int) -> Column:

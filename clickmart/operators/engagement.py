@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.functions.expressions import date_lit, report_month, round_even, percent
+from clickmart.functions.expressions import date_lit, percent, ratio_even, report_month
 
 
 def _distinct_users(exact: bool) -> Column:
@@ -35,15 +35,15 @@ def daily_engagement(sessions: DataFrame, as_of: dt.datetime, exact: bool = True
         _distinct_users(exact).cast("long").alias("dau"),
         F.count_if("has_purchase").alias("_purchases"),
         F.count(F.lit(1)).alias("_sessions"),
-        F.avg(F.col("page_views").cast("double")).alias("_views"),
-        F.avg(F.col("is_bounce").cast("int").cast("double")).alias("_bounce"),
+        F.sum("page_views").alias("_views"),
+        F.count_if("is_bounce").alias("_bounces"),
     )
     return daily.select(
         "dt",
         "dau",
         percent(F.col("_purchases"), F.col("_sessions")).alias("conv"),
-        round_even(F.col("_views"), 2).alias("avg_views"),
-        round_even(F.col("_bounce"), 2).alias("avg_bounce"),
+        ratio_even(F.col("_views"), F.col("_sessions"), 2).alias("avg_views"),
+        ratio_even(F.col("_bounces"), F.col("_sessions"), 2).alias("avg_bounce"),
     )
 
 
@@ -70,11 +70,7 @@ def stickiness(sessions: DataFrame, as_of: dt.datetime, exact: bool = True) -> D
         "avg_views",
         "avg_bounce",
         "mau",
-        round_even(
-            F.try_divide(F.col("dau").cast("double"), F.when(F.col("mau") > 0, F.col("mau")).cast("double"))
-            * F.lit(100.0),
-            2,
-        ).alias("stickiness"),
+        percent(F.col("dau"), F.col("mau")).alias("stickiness"),
     )
 
 

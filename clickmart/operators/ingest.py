@@ -113,5 +113,11 @@ def quarantine_orders(raw: DataFrame) -> DataFrame:
     return od.withColumn("reason", F.lit("bad currency"))
 
 
-EVENT_SORT = ("event_type", utc_date("event_timestamp"), "event_id")
-ORDER_SORT = ("order_status", utc_date("created_at"), "order_id")
+def event_sort() -> tuple:
+    """Sort order of stored bronze events within a month: type, event date, id."""
+    return ("event_type", utc_date("event_timestamp"), "event_id")
+
+
+def order_sort() -> tuple:
+    """Sort order of stored bronze orders within a month: status, created date, id."""
+    return ("order_status", utc_date("created_at"), "order_id")

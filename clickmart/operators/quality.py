@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.functions.expressions import as_utc, hour_index, midnight, percent, round_even, ts_lit, utc_date
+from clickmart.functions.expressions import as_utc, hour_index, midnight, percent, ratio_even, ts_lit, utc_date
 
 FRESHNESS_MINUTES = 2
 
@@ -48,7 +48,7 @@ def timeliness(events: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFram
         recent.withColumn("_diff", diff)
         .groupBy(utc_date("event_timestamp").alias("day"))
         .agg(
-            round_even(F.avg(F.col("_diff").cast("double")), 2).alias("avg_diff_hours"),
+            ratio_even(F.sum("_diff"), F.count(F.lit(1)), 2).alias("avg_diff_hours"),
             F.min("_diff").alias("min_diff_hours"),
             F.max("_diff").alias("max_diff_hours"),
         )
@@ -69,15 +69,16 @@ def volume_trend(events: DataFrame, as_of: dt.datetime, lookback_days: int = 14,
         .groupBy(utc_date("event_timestamp").alias("day"))
         .agg(F.count(F.lit(1)).cast("long").alias("count_events"))
     )
-    trailing = F.avg(F.col("count_events").cast("double")).over(
-        Window.orderBy("day").rowsBetween(-(window_rows - 1), 0)
+    frame = Window.orderBy("day").rowsBetween(-(window_rows - 1), 0)
+    with_mean = daily.withColumn("_sum", F.sum("count_events").over(frame)).withColumn(
+        "_rows", F.count(F.lit(1)).over(frame)
     )
-    with_mean = daily.withColumn("_m", trailing)
+    # m = _sum / _rows, so count / m - 1 = (_rows * count - _sum) / _sum.
     return with_mean.select(
         "day",
         "count_events",
-        round_even(F.col("_m"), 0).alias("ma7"),
-        round_even(F.col("count_events").cast("double") / F.col("_m") - F.lit(1.0), 2).alias("deviation"),
+        ratio_even(F.col("_sum"), F.col("_rows"), 0).alias("ma7"),
+        ratio_even(F.col("_rows") * F.col("count_events") - F.col("_sum"), F.col("_sum"), 2).alias("deviation"),
     )
 
 

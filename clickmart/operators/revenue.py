@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions import schemas
-from clickmart.functions.expressions import round_even, utc_date, yyyymm
+from clickmart.functions.expressions import ratio_even, utc_date, yyyymm
 
 KEY = ("revenue_date", "channel")
 HLL_LG_K = 14
@@ -91,7 +91,7 @@ def compact_sketch_states(states: DataFrame) -> DataFrame:
 
 
 def _finish_report(merged: DataFrame, buyers: object) -> DataFrame:
-    aov = round_even(F.col("gmv").cast("double") / F.col("orders_count").cast("double"), 2)
+    aov = ratio_even(F.col("gmv"), F.col("orders_count"), 2)
     return merged.select(
         "revenue_date",
         "channel",

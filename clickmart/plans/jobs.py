@@ -37,7 +37,7 @@ def load_bronze_events(wh: Warehouse, raw: DataFrame, as_of: dt.datetime, mode:
     row-group null counts, so it skips nearly all of a clean input.
     """
     accepted = wh.write(
-        ingest.accept_events(raw, as_of), BRONZE, EVENTS_TABLE, schemas.BRONZE_EVENTS, ingest.EVENT_SORT, mode
+        ingest.accept_events(raw, as_of), BRONZE, EVENTS_TABLE, schemas.BRONZE_EVENTS, ingest.event_sort(), mode
     )
     rejected = wh.write(
         ingest.quarantine_events(raw), BRONZE, EVENTS_QUARANTINE, schemas.EVENT_QUARANTINE, (), mode, None
@@ -48,7 +48,7 @@ def load_bronze_events(wh: Warehouse, raw: DataFrame, as_of: dt.datetime, mode:
 def load_bronze_orders(wh: Warehouse, raw: DataFrame, as_of: dt.datetime, mode: str = "append") -> tuple[str, str]:
     """Conform raw orders, append accepted rows month-partitioned, quarantine bad currencies."""
     accepted = wh.write(
-        ingest.accept_orders(raw, as_of), BRONZE, ORDERS_TABLE, schemas.BRONZE_ORDERS, ingest.ORDER_SORT, mode
+        ingest.accept_orders(raw, as_of), BRONZE, ORDERS_TABLE, schemas.BRONZE_ORDERS, ingest.order_sort(), mode
     )
     rejected = wh.write(
         ingest.quarantine_orders(raw), BRONZE, ORDERS_QUARANTINE, schemas.ORDER_QUARANTINE, (), mode, None
@@ -67,7 +67,7 @@ def compact_bronze_events(wh: Warehouse, months: set[int] | None = None) -> str:
     for month in todo:
         part = wh.read(BRONZE, EVENTS_TABLE).where(F.col("yyyymm") == month)
         wh.replace_partitions(
-            dedup.events_latest(part), BRONZE, EVENTS_TABLE, schemas.BRONZE_EVENTS, ingest.EVENT_SORT, scope={month}
+            dedup.events_latest(part), BRONZE, EVENTS_TABLE, schemas.BRONZE_EVENTS, ingest.event_sort(), scope={month}
         )
     return wh.table_name(BRONZE, EVENTS_TABLE)
 

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.functions import schemas
 from clickmart.functions.expressions import DEFAULT_AS_OF, as_utc, ts_lit
-from clickmart.operators import channels, generate, quality
+from clickmart.operators import channels, quality
 from clickmart.plans import jobs
 from clickmart.sources import raw
 from clickmart.sources.warehouse import Warehouse
@@ -98,12 +98,22 @@ def run_stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_stream.current_sessions(wh)
 
 
-def run_topup_propagation_check(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Stream all events, then deliver a synthetic top-up batch and count sessions before and after."""
+def stream_sessions_run(spark: SparkSession, data_dir: str) -> tuple[Warehouse, str, str]:
+    """Stream all raw events into session facts; returns the warehouse, landing folder and checkpoint."""
+    return _sessions(spark, data_dir)
+
+
+def propagate_topup(
+    spark: SparkSession, wh: Warehouse, landing_dir: str, checkpoint: str, topup: DataFrame, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    """Deliver an extra event batch to a running session stream and check it arrived.
+
+    Counts sessions before, appends `topup` to the landing folder, runs the
+    stream from its checkpoint until the batch is processed, then counts
+    sessions again and those processed within the freshness window of as_of.
+    """
     as_of = as_utc(as_of)
-    wh, landing_dir, checkpoint = _sessions(spark, data_dir)
     before = session_stream.current_sessions(wh).count()
-    topup = generate.generate_topup_events(spark, bronze.bronze_events(wh), as_of)
     landing.land_slice(topup, landing_dir, schemas.RAW_EVENTS)
     session_stream.stream_sessions(spark, landing_dir, wh, checkpoint).awaitTermination()
     after = session_stream.current_sessions(wh)

@@ -43,7 +43,7 @@ def land_events(wh: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame:
     """Write one raw event micro-batch to the bronze and quarantine tables; returns the accepted rows."""
     accepted = ingest.accept_events(batch, F.col(BATCH_TIME)).withColumn("batch_id", F.lit(batch_id).cast("long"))
     rejected = ingest.quarantine_events(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    wh.write_batch(accepted, BRONZE, STREAM_EVENTS, schemas.STREAM_EVENTS, batch_id, ["yyyymm"], ingest.EVENT_SORT)
+    wh.write_batch(accepted, BRONZE, STREAM_EVENTS, schemas.STREAM_EVENTS, batch_id, ["yyyymm"], ingest.event_sort())
     wh.write_batch(rejected, BRONZE, STREAM_EVENTS_QUARANTINE, schemas.STREAM_EVENT_QUARANTINE, batch_id)
     return wh.read(BRONZE, STREAM_EVENTS).where(F.col("batch_id") == batch_id)
 
@@ -52,7 +52,7 @@ def land_orders(wh: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame:
     """Write one raw order micro-batch to the bronze and quarantine tables; returns the accepted rows."""
     accepted = ingest.accept_orders(batch, F.col(BATCH_TIME)).withColumn("batch_id", F.lit(batch_id).cast("long"))
     rejected = ingest.quarantine_orders(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    wh.write_batch(accepted, BRONZE, STREAM_ORDERS, schemas.STREAM_ORDERS, batch_id, ["yyyymm"], ingest.ORDER_SORT)
+    wh.write_batch(accepted, BRONZE, STREAM_ORDERS, schemas.STREAM_ORDERS, batch_id, ["yyyymm"], ingest.order_sort())
     wh.write_batch(rejected, BRONZE, STREAM_ORDERS_QUARANTINE, schemas.STREAM_ORDER_QUARANTINE, batch_id)
     return wh.read(BRONZE, STREAM_ORDERS).where(F.col("batch_id") == batch_id)
 

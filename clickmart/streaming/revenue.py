@@ -2,21 +2,20 @@
 
 Each micro-batch lands its rows in bronze, finds which order-row versions it
 adds and which stored versions they replace (`versions.supersede`, keyed by
-status, created date and order id), and appends signed state deltas per
-(revenue_date, channel): counts and sums of added delivered rows minus those
-of removed ones, and the buyers of added rows. Folding the deltas of all
-batches per key gives the states a rebuild over deduplicated orders gives,
-whatever the batch split or arrival order; keys whose count folds to zero
-are dropped. A replayed batch rewrites exactly its own partition.
+status, created date and order id), and appends signed deltas per
+(revenue_date, channel, buyer): counts and sums of added delivered rows minus
+those of removed ones. Folding the deltas of all batches per buyer, then per
+(revenue_date, channel), gives the states a rebuild over deduplicated orders
+gives, whatever the batch split or arrival order: a buyer belongs to a key
+while its signed count there stays positive, so a redelivery that changes
+the buyer of an order moves the order to the new buyer. Keys whose count
+folds to zero are dropped. A replayed batch rewrites exactly its own
+partition.
 
 The enriched variant also stamps each delta with the channel type and budget
 from the dimension current at that batch; a fold takes them from the newest
 batch of each key. The dimension is re-read through a `ChannelDictionary`, so
 a change reaches the next batches within its lifetime.
-
-Known limit: buyer arrays cannot forget a buyer, so a redelivery that changes
-the buyer of a delivered order keeps the earlier buyer until the mart is
-rebuilt.
 """
 
 from __future__ import annotations
@@ -39,12 +38,19 @@ DELTAS = "revenue_deltas"
 ENRICHED_DELTAS = "enriched_revenue_deltas"
 ORDER_KEY_NAMES = ("_k_status", "_k_date", "_k_id")
 
-REVENUE_DELTAS = schemas.with_fields(schemas.REVENUE_STATES, ("batch_id", LongType()))
+REVENUE_DELTAS = schemas._schema(
+    ("revenue_date", schemas.DateType()),
+    ("channel", StringType()),
+    ("user_id", StringType()),
+    ("orders_count", LongType()),
+    ("gmv", schemas.MONEY_TOTAL),
+    ("nmv", schemas.MONEY_TOTAL),
+    ("batch_id", LongType()),
+)
 ENRICHED_REVENUE_DELTAS = schemas.with_fields(
-    schemas.REVENUE_STATES,
+    REVENUE_DELTAS,
     ("channel_type", StringType()),
     ("monthly_budget_rub", schemas.MONEY),
-    ("batch_id", LongType()),
 )
 
 
@@ -53,35 +59,60 @@ def order_key() -> list[Column]:
 
 
 def revenue_deltas(added: DataFrame, removed: DataFrame, batch_id: int) -> DataFrame:
-    """Signed state deltas per (revenue_date, channel) of one batch."""
+    """Signed deltas per (revenue_date, channel, buyer) of one batch; NULL buyers form their own row."""
     rows = revenue.delivered_rows(added.withColumn("_sign", F.lit(1))).unionByName(
         revenue.delivered_rows(removed.withColumn("_sign", F.lit(-1)))
     )
     sign = F.col("_sign")
-    return rows.groupBy(*revenue.KEY).agg(
+    return rows.groupBy(*revenue.KEY, "user_id").agg(
         F.sum(sign).cast("long").alias("orders_count"),
         F.sum(F.col("gross_amount") * sign).cast(schemas.MONEY_TOTAL).alias("gmv"),
         F.sum(F.col("net_amount") * sign).cast(schemas.MONEY_TOTAL).alias("nmv"),
-        F.sort_array(F.collect_set(F.when(sign > 0, F.col("user_id")))).alias("buyers"),
         F.lit(batch_id).cast("long").alias("batch_id"),
     )
 
 
+def _per_buyer(deltas: DataFrame, *extra) -> DataFrame:
+    return deltas.groupBy(*revenue.KEY, "user_id").agg(
+        F.sum("orders_count").alias("orders_count"),
+        F.sum("gmv").alias("gmv"),
+        F.sum("nmv").alias("nmv"),
+        *extra,
+    )
+
+
 def merge_revenue_deltas(deltas: DataFrame) -> DataFrame:
-    """Fold deltas per key into mart states; keys that fold to no order are dropped."""
-    folded = revenue.compact_revenue_states(deltas)
-    return folded.where(F.col("orders_count") > 0)
+    """Fold deltas into mart states; keys that fold to no order are dropped.
+
+    Both folds aggregate partially before their shuffle, so a buyer or a key
+    with very many deltas costs one partial row per task.
+    """
+    buyer = F.when((F.col("orders_count") > 0) & F.col("user_id").isNotNull(), F.col("user_id"))
+    folded = _per_buyer(deltas).groupBy(*revenue.KEY).agg(
+        F.sum("orders_count").cast("long").alias("orders_count"),
+        F.sum("gmv").cast(schemas.MONEY_TOTAL).alias("gmv"),
+        F.sum("nmv").cast(schemas.MONEY_TOTAL).alias("nmv"),
+        F.sort_array(F.collect_list(buyer)).alias("buyers"),
+    )
+    return folded.where(F.col("orders_count") > 0).select(*schemas.names(schemas.REVENUE_STATES))
 
 
 def merge_enriched_deltas(deltas: DataFrame) -> DataFrame:
     """Revenue per key with the channel attributes of the key's newest batch."""
-    folded = deltas.groupBy(*revenue.KEY).agg(
+    newest = F.struct(F.col("batch_id"), F.col("channel_type"), F.col("monthly_budget_rub"))
+    per_buyer = _per_buyer(deltas, F.max(newest).alias("_newest"))
+    folded = per_buyer.groupBy(*revenue.KEY).agg(
         F.sum("orders_count").cast("long").alias("orders_count"),
         F.sum("gmv").cast(schemas.MONEY_TOTAL).alias("gmv"),
-        F.max_by("channel_type", "batch_id").alias("channel_type"),
-        F.max_by("monthly_budget_rub", "batch_id").alias("monthly_budget_rub"),
+        F.max("_newest").alias("_newest"),
+    )
+    return folded.where(F.col("orders_count") > 0).select(
+        *revenue.KEY,
+        "orders_count",
+        "gmv",
+        F.col("_newest.channel_type").alias("channel_type"),
+        F.col("_newest.monthly_budget_rub").alias("monthly_budget_rub"),
     )
-    return folded.where(F.col("orders_count") > 0)
 
 
 def order_changes(wh: Warehouse, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
