@@ -10,27 +10,37 @@ Readers fold all partials per session and only then derive the session date,
 duration, bounce and '' defaults, so a late event can still move a session
 to an earlier day.
 
+Extremes cannot be un-added, so a replaced version must not have carried a
+value that its replacement drops. That holds for the usual redelivery (same
+session and time, values only filled in). When a replacement does change the
+session, the time, the user or a first-touch value, the sessions involved
+are *reset*: rebuilt in full from their current event versions in bronze,
+read only within the time range their partials already span, and written as
+one partial flagged `reset`. Readers ignore a session's partials from before
+its latest reset. Such changes are rare, so the extra read is rare too.
+
 A replayed batch rewrites exactly its own partition with the same rows.
-Known limit: partials cannot forget a value, so a redelivery that blanks a
-user or a first-touch value the earlier version carried keeps the earlier
-value until the session table is rebuilt from bronze.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from clickmart.functions import schemas
 from clickmart.functions.expressions import utc_date
 from clickmart.operators import sessions as session_ops
+from clickmart.operators.dedup import latest_rows
 from clickmart.sources.warehouse import Warehouse
 from clickmart.streaming import bronze, versions
 
 SILVER = "silver"
 PARTIALS = "session_partials"
+RESET_STAGE = "session_reset_stage"
 EVENT_KEY_NAMES = ("_k_type", "_k_date", "_k_id")
 
 TOUCH = StructType(
@@ -53,6 +63,7 @@ SESSION_PARTIALS = schemas._schema(
     ("purchases", LongType()),
     *[(dst, TOUCH) for _, dst in session_ops.FIRST_TOUCH],
     ("processed_at", TimestampType()),
+    ("reset", BooleanType()),
     ("batch_id", LongType()),
 )
 
@@ -92,6 +103,7 @@ def session_partials(added: DataFrame, removed: DataFrame, batch_id: int) -> Dat
         _signed(kind == "purchase").alias("purchases"),
         *[F.min(_touch(src)).alias(dst) for src, dst in session_ops.FIRST_TOUCH],
         F.max(F.when(plus, F.col("loaded_at"))).alias("processed_at"),
+        F.lit(False).alias("reset"),
         F.lit(batch_id).cast("long").alias("batch_id"),
     )
 
@@ -102,7 +114,11 @@ def merge_session_partials(partials: DataFrame) -> DataFrame:
     Partials aggregate partially in each task before the shuffle on
     `session_id`, so a session with very many partials stays cheap.
     """
-    merged = partials.groupBy("session_id").agg(
+    last_reset = F.max(F.when(F.col("reset"), F.col("batch_id"))).over(Window.partitionBy("session_id"))
+    live = partials.withColumn("_base", last_reset).where(
+        F.col("_base").isNull() | (F.col("batch_id") >= F.col("_base"))
+    )
+    merged = live.groupBy("session_id").agg(
         F.max("user_id").alias("user_id"),
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
@@ -117,6 +133,81 @@ def merge_session_partials(partials: DataFrame) -> DataFrame:
     return session_ops.finish_sessions(merged.where(F.col("events_count") > 0))
 
 
+RESET_COLUMNS = ("session_id", "event_timestamp", "user_id", *[src for src, _ in session_ops.FIRST_TOUCH])
+
+
+def changed_sessions(added: DataFrame, removed: DataFrame) -> DataFrame:
+    """Sessions that a replacement changes beyond what signed partials can express.
+
+    A replaced version is harmless when its replacement keeps the session and
+    the time and every value it carried (a NULL may be filled in). Otherwise
+    both the old and the new session of the event are returned.
+    """
+    key = [k.alias(n) for k, n in zip(event_key(), EVENT_KEY_NAMES)]
+    old = removed.select(*key, *[F.col(c).alias(f"_old_{c}") for c in RESET_COLUMNS])
+    new = added.select(*key, *[F.col(c).alias(f"_new_{c}") for c in RESET_COLUMNS])
+    pairs = old.join(new, list(EVENT_KEY_NAMES), "left")
+    kept = [F.col(f"_old_{c}").eqNullSafe(F.col(f"_new_{c}")) for c in ("session_id", "event_timestamp")]
+    kept += [F.col(f"_old_{c}").isNull() | F.col(f"_old_{c}").eqNullSafe(F.col(f"_new_{c}")) for c in RESET_COLUMNS[2:]]
+    harmless = kept[0]
+    for cond in kept[1:]:
+        harmless = harmless & cond
+    bad = pairs.where(~harmless)
+    sessions = bad.select(F.col("_old_session_id").alias("session_id")).unionByName(
+        bad.select(F.col("_new_session_id").alias("session_id"))
+    )
+    return sessions.where(F.col("session_id").isNotNull()).distinct()
+
+
+def _months_between(lo_micros: int, hi_micros: int) -> list[int]:
+    """Month keys (year * 100 + month, UTC) from the month of `lo_micros` to that of `hi_micros`."""
+    lo = dt.datetime.fromtimestamp(lo_micros / 1e6, tz=dt.timezone.utc)
+    hi = dt.datetime.fromtimestamp(hi_micros / 1e6, tz=dt.timezone.utc)
+    months, year, month = [], lo.year, lo.month
+    while (year, month) <= (hi.year, hi.month):
+        months.append(year * 100 + month)
+        year, month = (year + 1, 1) if month == 12 else (year, month + 1)
+    return months
+
+
+def current_session_events(wh: Warehouse, resets: DataFrame, added: DataFrame, batch_id: int) -> DataFrame:
+    """The newest stored version of every event of the `resets` sessions, as of `batch_id`.
+
+    Every current event of a session was added by some batch, so it lies in
+    the range spanned by the session's partials and this batch's rows; bronze
+    is read only in that range, pruned to its months and row groups.
+    """
+    spans = (
+        wh.read(SILVER, PARTIALS)
+        .join(resets, "session_id", "left_semi")
+        .select("session_id", F.col("session_start").alias("lo"), F.col("session_end").alias("hi"))
+        .unionByName(
+            added.join(resets, "session_id", "left_semi").select(
+                "session_id", F.col("event_timestamp").alias("lo"), F.col("event_timestamp").alias("hi")
+            )
+        )
+        .groupBy("session_id")
+        .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    )
+    bounds = spans.agg(F.unix_micros(F.min("lo")), F.unix_micros(F.max("hi"))).first()
+    lo, hi = int(bounds[0]), int(bounds[1])
+    stored = wh.read(bronze.BRONZE, bronze.STREAM_EVENTS).where(
+        F.col("yyyymm").isin(_months_between(lo, hi)) & (F.col("batch_id") <= F.lit(batch_id))
+    )
+    in_range = stored.where(
+        F.col("event_timestamp").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi)))
+    )
+    inside = in_range.join(spans, "session_id").where(F.col("event_timestamp").between(F.col("lo"), F.col("hi")))
+    # An event's newest version may sit in another session, so versions are compared per event key.
+    keys = inside.select(*[k.alias(n) for k, n in zip(event_key(), EVENT_KEY_NAMES)]).distinct()
+    versions_of_keys = stored.select("*", *[k.alias(n) for k, n in zip(event_key(), EVENT_KEY_NAMES)]).join(
+        keys, list(EVENT_KEY_NAMES), "left_semi"
+    )
+    columns = schemas.names(schemas.RAW_EVENTS)
+    newest = latest_rows(versions_of_keys.select(*columns), event_key(), "loaded_at", key_columns=("event_type", "event_id"))
+    return newest.join(resets, "session_id", "left_semi")
+
+
 def apply_event_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Land one raw event micro-batch in bronze and write its session partials."""
     landed = bronze.land_events(wh, batch, batch_id)
@@ -129,7 +220,29 @@ def apply_event_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     added, removed = versions.supersede(
         landed, history, event_key(), "loaded_at", columns, key_columns=("event_type", "event_id")
     )
-    wh.write_batch(session_partials(added, removed, batch_id), SILVER, PARTIALS, SESSION_PARTIALS, batch_id)
+    added, removed = added.persist(), removed.persist()
+    resets = changed_sessions(added, removed).persist()
+    try:
+        if resets.isEmpty():
+            partials = session_partials(added, removed, batch_id)
+        else:
+            regular = session_partials(
+                added.join(resets, "session_id", "left_anti"),
+                removed.join(resets, "session_id", "left_anti"),
+                batch_id,
+            )
+            rebuilt = session_partials(
+                current_session_events(wh, resets, added, batch_id), removed.limit(0), batch_id
+            ).withColumn("reset", F.lit(True))
+            # The rebuild reads the partials table, so it is staged before the partials are written.
+            wh.write_batch(rebuilt, SILVER, RESET_STAGE, SESSION_PARTIALS, batch_id)
+            staged = wh.read(SILVER, RESET_STAGE).where(F.col("batch_id") == batch_id)
+            partials = regular.unionByName(staged.select(*regular.columns))
+        wh.write_batch(partials, SILVER, PARTIALS, SESSION_PARTIALS, batch_id)
+    finally:
+        added.unpersist()
+        removed.unpersist()
+        resets.unpersist()
 
 
 def stream_sessions(

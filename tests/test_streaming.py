@@ -80,3 +80,35 @@ def test_sessions_one_batch_equal_three_batches(spark, smallest_dir):
     one = session_stream.current_sessions(wh)
     three = streams.run_stream_sessions(spark, smallest_dir)
     assert same(one.drop("processed_at"), three.drop("processed_at"))
+
+
+def test_redelivery_that_changes_values_resets_the_session(spark):
+    from test_operators import event, ts
+
+    wh = Warehouse.fresh(spark, "test-session-reset")
+    # A made-up session whose events are redelivered with changed user, utm source, time and session.
+    first = [
+        event(1, 100, 9, "page_view", ts(3, 10), ts(3, 11), utm_source="vk", page_type="home"),
+        event(2, 100, 9, "search", ts(3, 10, 5), ts(3, 11)),
+        event(3, 200, None, "page_view", ts(3, 12), ts(3, 12), utm_source="mail"),
+    ]
+    second = [
+        event(1, 100, None, "page_view", ts(3, 10, 1), ts(4, 11), utm_source="google", page_type="home"),
+        event(2, 200, 9, "search", ts(3, 10, 5), ts(4, 11)),
+        event(4, 100, 5, "purchase", ts(3, 10, 7), ts(4, 11)),
+    ]
+    stamp = F.lit("2026-09-01 00:00:00").cast("timestamp")
+    batches = [spark.createDataFrame(rows, schemas.RAW_EVENTS).withColumn(bronze.BATCH_TIME, stamp)
+               for rows in (first, second)]
+    for batch_id, batch in enumerate(batches):
+        session_stream.apply_event_batch(wh, batch, batch_id)
+    streamed = session_stream.current_sessions(wh)
+    from clickmart.operators import dedup, ingest
+    from clickmart.operators import sessions as session_ops
+
+    everything = spark.createDataFrame(first + second, schemas.RAW_EVENTS)
+    rebuilt = session_ops.build_sessions(dedup.events_latest(ingest.accept_events(everything)))
+    assert same(streamed, rebuilt)
+    got = {r.session_id: r for r in streamed.collect()}
+    assert got[100].utm_source == "google" and got[100].user_id == 5 and got[100].events_count == 2
+    assert got[200].events_count == 2 and got[200].user_id == 9
