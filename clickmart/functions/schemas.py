@@ -8,11 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
-    BinaryType,
     BooleanType,
     DateType,
     DecimalType,
-    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -122,16 +120,6 @@ REVENUE_STATE_COLUMNS = (
 )
 REVENUE_STATES = _schema(*REVENUE_STATE_COLUMNS)
 GOLD_REVENUE = _schema(*REVENUE_STATE_COLUMNS, ("yyyymm", IntegerType()))
-REVENUE_SKETCH_STATES = _schema(
-    ("revenue_date", DateType()),
-    ("channel", StringType()),
-    ("orders_count", LongType()),
-    ("gmv", MONEY_TOTAL),
-    ("nmv", MONEY_TOTAL),
-    ("buyers_sketch", BinaryType()),
-)
-
-DOUBLE = DoubleType()
 
 
 def names(schema: StructType) -> list[str]:
@@ -153,11 +141,3 @@ STREAM_EVENTS = with_fields(BRONZE_EVENTS, BATCH_ID)
 STREAM_EVENT_QUARANTINE = with_fields(EVENT_QUARANTINE, BATCH_ID)
 STREAM_ORDERS = with_fields(BRONZE_ORDERS, BATCH_ID)
 STREAM_ORDER_QUARANTINE = with_fields(ORDER_QUARANTINE, BATCH_ID)
-SESSION_VERSIONS = with_fields(SESSIONS, ("deleted", BooleanType()), BATCH_ID)
-REVENUE_DELTAS = with_fields(
-    REVENUE_STATES,
-    ("reset", BooleanType()),
-    ("channel_type", StringType()),
-    ("monthly_budget_rub", MONEY),
-    BATCH_ID,
-)

@@ -105,3 +105,29 @@ def weekly_active_users(sessions: DataFrame, as_of: dt.datetime, exact: bool = T
     return calendar.join(counts, "dt", "left").select(
         "dt", F.coalesce(F.col("wau"), F.lit(0).cast("long")).alias("wau")
     )
+
+
+def session_funnel(sessions: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Per session date of the report month: sessions reaching each funnel step, and their shares.
+
+    Steps are a product view, an add to cart and a purchase within the
+    session; each rate is 100 * sessions at the step / all sessions of the
+    day, rounded half to even at 2 decimals. Anonymous sessions count.
+    """
+    start, end = report_month(as_of)
+    daily = _in_month(sessions, start, end).groupBy(F.col("session_date").alias("dt")).agg(
+        F.count(F.lit(1)).cast("long").alias("sessions"),
+        F.count_if(F.col("products_viewed") > 0).cast("long").alias("viewed"),
+        F.count_if(F.col("add_to_cart_count") > 0).cast("long").alias("carted"),
+        F.count_if("has_purchase").cast("long").alias("purchased"),
+    )
+    return daily.select(
+        "dt",
+        "sessions",
+        "viewed",
+        "carted",
+        "purchased",
+        percent(F.col("viewed"), F.col("sessions")).alias("view_rate"),
+        percent(F.col("carted"), F.col("sessions")).alias("cart_rate"),
+        percent(F.col("purchased"), F.col("sessions")).alias("purchase_rate"),
+    )

@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions import schemas
-from clickmart.functions.expressions import ratio_even, utc_date, yyyymm
+from clickmart.functions.expressions import percent, ratio_even, utc_date, yyyymm
 
 KEY = ("revenue_date", "channel")
 HLL_LG_K = 14
@@ -128,3 +128,46 @@ def net_revenue(states: DataFrame) -> DataFrame:
 
 def with_revenue_month(states: DataFrame) -> DataFrame:
     return states.withColumn("yyyymm", yyyymm("revenue_date"))
+
+
+def order_status_mix(current_orders: DataFrame) -> DataFrame:
+    """Per created month and current status: orders and their percent of the month's orders.
+
+    `current_orders` holds one row per order (its most recently loaded row).
+    The month total is a window over the few status rows of each month.
+    """
+    per_status = current_orders.groupBy(
+        F.trunc(utc_date("created_at"), "month").alias("created_month"), "order_status"
+    ).agg(F.count(F.lit(1)).cast("long").alias("orders"))
+    total = F.sum("orders").over(Window.partitionBy("created_month"))
+    return per_status.select(
+        "created_month", "order_status", "orders", percent(F.col("orders"), total).alias("share_pct")
+    )
+
+
+def channel_budget_efficiency(states: DataFrame, channel_dim: DataFrame) -> DataFrame:
+    """Per revenue month and channel: orders, GMV, the channel's monthly budget and GMV per budget rouble.
+
+    Mart states are folded per day first, then summed per month; the budget
+    comes from the channel dimension by exact name (0.00 when unknown), and
+    `gmv_per_budget_rub` is NULL when the budget is 0.
+    """
+    from clickmart.operators import channels
+
+    monthly = compact_revenue_states(states).groupBy(
+        F.trunc("revenue_date", "month").alias("revenue_month"), "channel"
+    ).agg(
+        F.sum("orders_count").cast("long").alias("orders_count"),
+        F.sum("gmv").cast(schemas.MONEY_TOTAL).alias("gmv"),
+    )
+    enriched = channels.enrich_channels(monthly, channel_dim, "channel")
+    cents = (F.col("gmv") * F.lit(100)).cast("decimal(38,0)")
+    budget_cents = (F.col("monthly_budget_rub") * F.lit(100)).cast("decimal(38,0)")
+    return enriched.select(
+        "revenue_month",
+        "channel",
+        "orders_count",
+        "gmv",
+        "monthly_budget_rub",
+        ratio_even(cents, budget_cents, 2).alias("gmv_per_budget_rub"),
+    )

@@ -292,3 +292,20 @@ def refresh_counts(wh: Warehouse, tables: dict[str, str]) -> DataFrame:
     counts = {name: wh.spark.table(table).count() for name, table in tables.items()}
     schema = schemas._schema(*[(name, schemas.LongType()) for name in counts])
     return wh.spark.createDataFrame([tuple(counts.values())], schema)
+
+
+# Further reports -------------------------------------------------------------------------
+
+def run_session_funnel(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily sessions of the report month reaching product view, add to cart and purchase."""
+    return engagement.session_funnel(session_facts(spark, data_dir, as_of), as_utc(as_of))
+
+
+def run_order_status_mix(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Orders per created month by their current status, with each status's share."""
+    return revenue.order_status_mix(dedup.order_current_state(accepted_orders(spark, data_dir, as_of)))
+
+
+def run_channel_budget_efficiency(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Monthly revenue per channel against the channel's monthly budget."""
+    return revenue.channel_budget_efficiency(mart_states(spark, data_dir, as_of), current_channels(spark, data_dir))

@@ -44,6 +44,9 @@ JOBS = {
     "upsert_channels": runs.run_upsert_channels,
     "channel_lookup": runs.run_channel_lookup,
     "enrich_session_channels": runs.run_enrich_session_channels,
+    "session_funnel": runs.run_session_funnel,
+    "order_status_mix": runs.run_order_status_mix,
+    "channel_budget_efficiency": runs.run_channel_budget_efficiency,
     "stream_revenue": streams.run_stream_revenue,
     "stream_enriched_revenue": streams.run_stream_enriched_revenue,
 }
