@@ -120,8 +120,10 @@ def order_changes(wh: Warehouse, batch: DataFrame, batch_id: int) -> tuple[DataF
     landed = bronze.land_orders(wh, batch, batch_id)
     keys = landed.select(*[k.alias(n) for k, n in zip(order_key(), ORDER_KEY_NAMES)]).distinct()
     months = versions.touched_months(landed)
+    days = versions.day_ranges("created_at", versions.touched_days(landed, "created_at"))
     history = versions.history_for(
-        wh.read(bronze.BRONZE, bronze.STREAM_ORDERS), keys, order_key(), ORDER_KEY_NAMES, months, batch_id
+        wh.read(bronze.BRONZE, bronze.STREAM_ORDERS), keys, order_key(), ORDER_KEY_NAMES, months, batch_id,
+        day_filter=days,
     )
     columns = schemas.names(schemas.RAW_ORDERS)
     return versions.supersede(

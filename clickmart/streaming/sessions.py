@@ -214,8 +214,10 @@ def apply_event_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     columns = schemas.names(schemas.RAW_EVENTS)
     keys = landed.select(*[k.alias(n) for k, n in zip(event_key(), EVENT_KEY_NAMES)]).distinct()
     months = versions.touched_months(landed)
+    days = versions.day_ranges("event_timestamp", versions.touched_days(landed, "event_timestamp"))
     history = versions.history_for(
-        wh.read(bronze.BRONZE, bronze.STREAM_EVENTS), keys, event_key(), EVENT_KEY_NAMES, months, batch_id
+        wh.read(bronze.BRONZE, bronze.STREAM_EVENTS), keys, event_key(), EVENT_KEY_NAMES, months, batch_id,
+        day_filter=days,
     )
     added, removed = versions.supersede(
         landed, history, event_key(), "loaded_at", columns, key_columns=("event_type", "event_id")

@@ -9,17 +9,23 @@ Aggregates kept as sums can then subtract what was removed, so a redelivery
 counts once, in its newest version.
 
 Stored rows are looked up only in the month partitions the batch touches
-(duplicates of a key share its date, hence its month) and only for the
-batch's keys, so the work per batch follows the batch, not the table.
+(duplicates of a key share its date, hence its month), only within the UTC
+days the batch's keys carry, and only for the batch's keys. The day ranges
+are plain bounds on the stored timestamp, so Parquet row-group statistics
+skip the rest of each month (stored rows are sorted by date within a
+month), and the work per batch follows the batch, not the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmart.functions.expressions import midnight, ts_lit, utc_date
 from clickmart.operators.dedup import latest_rows
 
 SIDE = "_new_side"
@@ -30,6 +36,27 @@ def touched_months(batch: DataFrame, month_col: str = "yyyymm") -> list[int]:
     return sorted(r[0] for r in batch.select(month_col).distinct().collect() if r[0] is not None)
 
 
+def touched_days(batch: DataFrame, ts_col: str) -> list[dt.date]:
+    """The UTC dates of `ts_col` in a batch: at most a few dozen values per batch."""
+    rows = batch.select(utc_date(ts_col).alias("d")).distinct().collect()
+    return sorted(r[0] for r in rows if r[0] is not None)
+
+
+def day_ranges(ts_col: str, days: Sequence[dt.date]) -> Column:
+    """`ts_col` falls on one of `days` (UTC), as OR-ed half-open ranges of consecutive days."""
+    spans: list[list[dt.date]] = []
+    for d in sorted(days):
+        if spans and d == spans[-1][1]:
+            spans[-1][1] = d + dt.timedelta(days=1)
+        else:
+            spans.append([d, d + dt.timedelta(days=1)])
+    cond = F.lit(False)
+    for start, end in spans:
+        c = F.col(ts_col)
+        cond = cond | ((c >= ts_lit(midnight(start))) & (c < ts_lit(midnight(end))))
+    return cond
+
+
 def history_for(
     stored: DataFrame,
     batch_keys: DataFrame,
@@ -38,9 +65,12 @@ def history_for(
     months: Sequence[int],
     batch_id: int,
     month_col: str = "yyyymm",
+    day_filter: Column | None = None,
 ) -> DataFrame:
-    """Stored rows of earlier batches that share a key with the batch, pruned to `months`."""
+    """Stored rows of earlier batches that share a key with the batch, pruned to `months` and days."""
     earlier = stored.where(F.col(month_col).isin(list(months)) & (F.col("batch_id") < F.lit(batch_id)))
+    if day_filter is not None:
+        earlier = earlier.where(day_filter)
     keyed = earlier.select("*", *[k.alias(n) for k, n in zip(key, key_names)])
     return keyed.join(batch_keys, list(key_names), "left_semi").drop(*key_names)
 
