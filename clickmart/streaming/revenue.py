@@ -119,8 +119,8 @@ def order_changes(wh: Warehouse, batch: DataFrame, batch_id: int) -> tuple[DataF
     """Land a raw order batch in bronze; return the row versions it adds and removes."""
     landed = bronze.land_orders(wh, batch, batch_id)
     keys = landed.select(*[k.alias(n) for k, n in zip(order_key(), ORDER_KEY_NAMES)]).distinct()
-    months = versions.touched_months(landed)
-    days = versions.day_ranges("created_at", versions.touched_days(landed, "created_at"))
+    touched = versions.touched_days(landed, "created_at")
+    months, days = versions.months_of(touched), versions.day_ranges("created_at", touched)
     history = versions.history_for(
         wh.read(bronze.BRONZE, bronze.STREAM_ORDERS), keys, order_key(), ORDER_KEY_NAMES, months, batch_id,
         day_filter=days,

@@ -213,8 +213,8 @@ def apply_event_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     landed = bronze.land_events(wh, batch, batch_id)
     columns = schemas.names(schemas.RAW_EVENTS)
     keys = landed.select(*[k.alias(n) for k, n in zip(event_key(), EVENT_KEY_NAMES)]).distinct()
-    months = versions.touched_months(landed)
-    days = versions.day_ranges("event_timestamp", versions.touched_days(landed, "event_timestamp"))
+    touched = versions.touched_days(landed, "event_timestamp")
+    months, days = versions.months_of(touched), versions.day_ranges("event_timestamp", touched)
     history = versions.history_for(
         wh.read(bronze.BRONZE, bronze.STREAM_EVENTS), keys, event_key(), EVENT_KEY_NAMES, months, batch_id,
         day_filter=days,

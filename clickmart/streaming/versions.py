@@ -31,9 +31,9 @@ from clickmart.operators.dedup import latest_rows
 SIDE = "_new_side"
 
 
-def touched_months(batch: DataFrame, month_col: str = "yyyymm") -> list[int]:
-    """The month partitions a batch writes to: at most a few values per batch."""
-    return sorted(r[0] for r in batch.select(month_col).distinct().collect() if r[0] is not None)
+def months_of(days: Sequence[dt.date]) -> list[int]:
+    """Month partition keys (year * 100 + month) of the given dates."""
+    return sorted({d.year * 100 + d.month for d in days})
 
 
 def touched_days(batch: DataFrame, ts_col: str) -> list[dt.date]:
