@@ -115,6 +115,36 @@ def merge_enriched_deltas(deltas: DataFrame) -> DataFrame:
     )
 
 
+def compact_revenue_deltas(wh: Warehouse, table: str = DELTAS) -> int | None:
+    """Fold the deltas of every batch but the newest into one row per (day, channel, buyer).
+
+    Deltas are signed sums, so the folded rows carry the same totals; they
+    replace the partition of the newest folded batch and the older
+    partitions are dropped. The newest batch is left alone, since only it
+    can still be replayed. Returns the batch id folded into, or None.
+    """
+    batches = sorted(wh.partitions(GOLD, table))
+    if len(batches) < 3:
+        return None
+    upto = batches[-2]
+    schema = REVENUE_DELTAS if table == DELTAS else ENRICHED_REVENUE_DELTAS
+    older = wh.read(GOLD, table).where(F.col("batch_id") <= F.lit(upto))
+    folded = _per_buyer(older)
+    if table != DELTAS:
+        # Every folded row of a key carries the attributes of the key's newest batch.
+        newest = older.groupBy(*revenue.KEY).agg(
+            F.max(F.struct("batch_id", "channel_type", "monthly_budget_rub")).alias("_newest")
+        )
+        folded = folded.join(newest, list(revenue.KEY)).select(
+            "*", "_newest.channel_type", "_newest.monthly_budget_rub"
+        ).drop("_newest")
+    folded = folded.withColumn("batch_id", F.lit(upto).cast("long")).select(*schemas.names(schema))
+    wh.replace_partitions(
+        folded, GOLD, table, schema, partition_col="batch_id", scope={b for b in batches if b <= upto}
+    )
+    return upto
+
+
 def order_changes(wh: Warehouse, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """Land a raw order batch in bronze; return the row versions it adds and removes."""
     landed = bronze.land_orders(wh, batch, batch_id)

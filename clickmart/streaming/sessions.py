@@ -108,8 +108,8 @@ def session_partials(added: DataFrame, removed: DataFrame, batch_id: int) -> Dat
     )
 
 
-def merge_session_partials(partials: DataFrame) -> DataFrame:
-    """Fold partials per session into session facts with the columns of `build_sessions`.
+def fold_partials(partials: DataFrame) -> DataFrame:
+    """Fold partials per session into one partial-shaped row, ignoring those before a reset.
 
     Partials aggregate partially in each task before the shuffle on
     `session_id`, so a session with very many partials stays cheap.
@@ -118,19 +118,60 @@ def merge_session_partials(partials: DataFrame) -> DataFrame:
     live = partials.withColumn("_base", last_reset).where(
         F.col("_base").isNull() | (F.col("batch_id") >= F.col("_base"))
     )
-    merged = live.groupBy("session_id").agg(
+    return live.groupBy("session_id").agg(
         F.max("user_id").alias("user_id"),
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
-        F.sum("page_views").alias("page_views"),
-        F.sum("events_count").alias("events_count"),
-        F.sum("products_viewed").alias("products_viewed"),
-        F.sum("add_to_cart_count").alias("add_to_cart_count"),
-        (F.sum("purchases") > 0).alias("has_purchase"),
-        *[F.min(dst)["v"].alias(dst) for _, dst in session_ops.FIRST_TOUCH],
+        F.sum("events_count").cast("long").alias("events_count"),
+        F.sum("page_views").cast("long").alias("page_views"),
+        F.sum("products_viewed").cast("long").alias("products_viewed"),
+        F.sum("add_to_cart_count").cast("long").alias("add_to_cart_count"),
+        F.sum("purchases").cast("long").alias("purchases"),
+        *[F.min(dst).alias(dst) for _, dst in session_ops.FIRST_TOUCH],
         F.max("processed_at").alias("processed_at"),
     )
-    return session_ops.finish_sessions(merged.where(F.col("events_count") > 0))
+
+
+def merge_session_partials(partials: DataFrame) -> DataFrame:
+    """Fold partials into session facts with the columns of `build_sessions`."""
+    folded = fold_partials(partials).where(F.col("events_count") > 0)
+    merged = folded.select(
+        "session_id",
+        "user_id",
+        "session_start",
+        "session_end",
+        "page_views",
+        "events_count",
+        "products_viewed",
+        "add_to_cart_count",
+        (F.col("purchases") > 0).alias("has_purchase"),
+        *[F.col(dst)["v"].alias(dst) for _, dst in session_ops.FIRST_TOUCH],
+        "processed_at",
+    )
+    return session_ops.finish_sessions(merged)
+
+
+def compact_session_partials(wh: Warehouse) -> int | None:
+    """Fold the partials of every batch but the newest into one reset partial per session.
+
+    The newest batch is left alone, since only it can still be replayed. The
+    folded rows replace the partition of the newest folded batch and are
+    flagged as a reset there, so from the moment of that switch readers
+    ignore the older partials, which are then dropped. Returns the batch id
+    folded into, or None when there is nothing to fold.
+    """
+    batches = sorted(wh.partitions(SILVER, PARTIALS))
+    if len(batches) < 3:
+        return None
+    upto = batches[-2]
+    older = wh.read(SILVER, PARTIALS).where(F.col("batch_id") <= F.lit(upto))
+    folded = fold_partials(older).withColumns(
+        {"reset": F.lit(True), "batch_id": F.lit(upto).cast("long")}
+    )
+    wh.replace_partitions(
+        folded, SILVER, PARTIALS, SESSION_PARTIALS, partition_col="batch_id", scope={b for b in batches if b <= upto}
+    )
+    return upto
 
 
 RESET_COLUMNS = ("session_id", "event_timestamp", "user_id", *[src for src, _ in session_ops.FIRST_TOUCH])

@@ -112,3 +112,49 @@ def test_redelivery_that_changes_values_resets_the_session(spark):
     got = {r.session_id: r for r in streamed.collect()}
     assert got[100].utm_source == "google" and got[100].user_id == 5 and got[100].events_count == 2
     assert got[200].events_count == 2 and got[200].user_id == 9
+
+
+def test_compaction_keeps_streamed_results(spark, odd_dir):
+    wh = Warehouse.fresh(spark, "test-compaction")
+    landing_dir, checkpoint = f"{wh.root}/_landing", f"{wh.root}/_checkpoint"
+    rev_landing, rev_checkpoint = f"{wh.root}/_landing_orders", f"{wh.root}/_checkpoint_orders"
+    events, orders = raw.raw_events(spark, odd_dir), raw.raw_orders(spark, odd_dir)
+    for slice_no in range(4):
+        landing.land_slice(events, landing_dir, schemas.RAW_EVENTS, slice_no, 4)
+        session_stream.stream_sessions(spark, landing_dir, wh, checkpoint).awaitTermination()
+        landing.land_slice(orders, rev_landing, schemas.RAW_ORDERS, slice_no, 4)
+        revenue_stream.stream_revenue(spark, rev_landing, wh, rev_checkpoint).awaitTermination()
+        if slice_no == 2:
+            before = session_stream.current_sessions(wh).collect()
+            mart_before = revenue_stream.current_mart(wh).collect()
+            assert session_stream.compact_session_partials(wh) == 1
+            assert revenue_stream.compact_revenue_deltas(wh) == 1
+            assert sorted(session_stream.current_sessions(wh).collect()) == sorted(before)
+            assert sorted(revenue_stream.current_mart(wh).collect()) == sorted(mart_before)
+            assert wh.partitions(session_stream.SILVER, session_stream.PARTIALS) == {1, 2}
+    rebuilt = runs.session_facts(spark, odd_dir).drop("processed_at")
+    assert same(session_stream.current_sessions(wh).drop("processed_at"), rebuilt)
+    assert same(revenue_stream.current_mart(wh), runs.mart_states(spark, odd_dir))
+
+
+def test_enriched_compaction_keeps_newest_attributes(spark, odd_dir):
+    from clickmart.operators import channels
+
+    wh = Warehouse.fresh(spark, "test-enriched-compaction")
+    # Made-up dimension states: the second state changes one channel's budget.
+    first_dim = runs.current_channels(spark, odd_dir)
+    second_dim = first_dim.withColumn(
+        "monthly_budget_rub",
+        F.when(F.col("channel_name") == "search", F.lit(1).cast(schemas.MONEY)).otherwise(F.col("monthly_budget_rub")),
+    )
+    stamp = F.lit("2026-09-01 00:00:00").cast("timestamp")
+    orders = raw.raw_orders(spark, odd_dir).withColumn(bronze.BATCH_TIME, stamp)
+    part = landing.arrival_slice(orders, 3)
+    for batch_id, dim in enumerate((first_dim, second_dim, second_dim)):
+        revenue_stream.apply_enriched_batch(wh, lambda d=dim: d, orders.where(part == batch_id), batch_id)
+    before = sorted(revenue_stream.current_enriched_revenue(wh).collect())
+    assert revenue_stream.compact_revenue_deltas(wh, revenue_stream.ENRICHED_DELTAS) == 1
+    assert sorted(revenue_stream.current_enriched_revenue(wh).collect()) == before
+    report = runs.run_enrich_revenue_report(spark, odd_dir).drop("channel_type", "monthly_budget_rub")
+    assert same(revenue_stream.current_enriched_revenue(wh).drop("channel_type", "monthly_budget_rub"), report)
+    assert channels.channel_lookup(second_dim).count() == first_dim.count()
