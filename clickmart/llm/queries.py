@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm import packing, quality, simhash
+from clickmart.llm import credentials, decontamination, packing, quality, simhash
 from clickmart.llm.texts import read_table
 
 
@@ -31,3 +31,21 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items and the largest share found of one."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    leaks = decontamination.leaked_items(docs, read_table(spark, data_dir, "benchmark"))
+    items = leaks.groupBy("text_hash", "text_length").agg(
+        F.concat_ws(",", F.sort_array(F.collect_set(F.col("item").cast("string")))).alias("items"), F.max("share").alias("share")
+    )
+    known = docs.select("doc_id", *decontamination.text_identity(F.col("text")))
+    return known.join(items, ["text_hash", "text_length"]).select("doc_id", "items", "share")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds a secret, with the secret masked but for its first four characters."""
+    found = credentials.secrets(read_table(spark, data_dir, "documents"))
+    masked = F.rpad(F.substring("value", 1, 4), F.length("value"), "*")
+    return found.select("doc_id", "place", masked.alias("masked"), F.length("value").alias("n_chars"), "score")

@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from clickmart.llm import golay
 from clickmart.llm.components import components
-from clickmart.llm.texts import as_bytes, stored
+from clickmart.llm.texts import as_bytes, stored, unused
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -176,3 +176,16 @@ def near_duplicates(
     named = members.groupBy("group").agg(F.min("least_key").alias("component_id"))
     found = members.join(named, "group").select("print", "component_id")
     return prints.join(found, "print").select(F.col("key").alias(key), F.col("print").alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """`docs` with one row for each group of near-duplicates, the one with the smallest key.
+
+    All columns stay. A null key comes before any other; of rows that repeat
+    both key and text, one stays.
+    """
+    row = unused(docs, "row")
+    docs = docs.withColumn(row, F.struct(F.col(key), F.xxhash64(text)))
+    groups = near_duplicates(docs.select(row, text), row, text, **options)
+    first = groups.where(F.col(row) == F.col("component_id")).select(F.col("component_id").alias("first")).distinct()
+    return docs.join(first, docs[row] == first["first"], "left_semi").dropDuplicates([row]).drop(row)

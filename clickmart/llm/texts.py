@@ -52,3 +52,11 @@ def struct_array(schema: StructType, rows: Iterable[tuple]) -> pa.StructArray:
     columns = list(zip(*rows)) or [[]] * len(schema)
     arrays = [pa.array(c, to_arrow_type(f.dataType)) for c, f in zip(columns, schema)]
     return pa.StructArray.from_arrays(arrays, schema.names)
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """`name`, lengthened until no column of `df` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
