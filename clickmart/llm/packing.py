@@ -9,13 +9,16 @@ on each side of it. Only the totals meet in one place.
 
 from __future__ import annotations
 
-import os
+import json
+import string
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,34 +27,63 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, St
 from clickmart.llm.texts import as_bytes, scratch_path
 
 SEQUENCE_TOKENS = 4096
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 TOKEN_BYTES = 4
 
 
-class WordTokenizer:
-    """Token ids of texts for a vocabulary whose tokens never span white space.
+class Parts(dict):
+    """Token ids of the parts that words are split into, each merged when first asked for."""
 
-    Each distinct word is encoded once and its ids are remembered, up to
-    `CACHED_WORDS` words; after that the memory starts afresh.
+    def __init__(self, tokenizer):
+        from tokenizers import pre_tokenizers
+
+        self.merge = tokenizer.model.tokenize
+        # A text with every byte that UTF-8 has, to learn which character stands for each.
+        every = "".join(chr(c) for c in [*range(256), *range(256, 0x110000, 64)] if not 0xD800 <= c < 0xE000)
+        mapped = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(every)[0][0]
+        self.characters = dict(zip(every.encode(), mapped))
+
+    def __missing__(self, part: str) -> bytes:
+        characters = part.encode().decode("latin-1").translate(self.characters)
+        ids = self[part] = array("I", [token.id for token in self.merge(characters)]).tobytes()
+        return ids
+
+
+class WordTokenizer(dict):
+    """Token ids of lower-case words, for a vocabulary whose tokens never span white space.
+
+    The definition must normalize, split by one pattern, map bytes to
+    characters and then merge pairs. Each distinct word passes these steps
+    once and is remembered, up to `CACHED_WORDS` words; after that the memory
+    starts afresh. Ids are unsigned little-endian 32-bit integers.
     """
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
+        tokenizer = Tokenizer.from_str(definition)
+        self.normalize = tokenizer.normalizer.normalize_str
+        self.split = regex.compile(json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.parts = Parts(tokenizer)
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        if not text.isascii():
+            text = self.normalize(text)
+        letters = text.rstrip(string.punctuation)
+        if letters.isalpha():  # the usual word: letters, then perhaps punctuation
+            ids = self.parts[letters] + (self.parts[text[len(letters) :]] if len(letters) < len(text) else b"")
+        else:
+            ids = b"".join(map(self.parts.__getitem__, self.split(text)))
+        self[word] = ids
+        return ids
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Each text's ids as unsigned little-endian 32-bit integers."""
-        split = [text.lower().split() for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        missing = list(set().union(*split) - self.known.keys())
-        found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in missing], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(missing, found))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        if len(self.parts) > CACHED_WORDS:
+            self.parts.clear()
+        return [b"".join(map(self.__getitem__, text.lower().split())) for text in texts]
 
 
 @lru_cache(maxsize=1)
