@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm import credentials, decontamination, packing, quality, simhash
+from clickmart.llm import (
+    credentials,
+    decontamination,
+    licenses,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    toxicity,
+)
 from clickmart.llm.texts import read_table
 
 
@@ -49,3 +58,32 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     found = credentials.secrets(read_table(spark, data_dir, "documents"))
     masked = F.rpad(F.substring("value", 1, 4), F.length("value"), "*")
     return found.select("doc_id", "place", masked.alias("masked"), F.length("value").alias("n_chars"), "score")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names, with plain phrases and with signature rules."""
+    docs = licenses.scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    columns = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "detections"]
+    return docs.select("doc_id", *[f"license.{c}" for c in columns])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document; a fifth of the documents, by a hash of the id, teaches nothing."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, read_table(spark, data_dir, "labels"), may_learn=~held_out)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document and its place there; the shards hold nearly equal bytes."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+    )
+    return sharding.assign_shards(docs, "doc_id", "size").withColumn("grown_shard", F.lit(None).cast("int"))
