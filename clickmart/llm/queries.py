@@ -11,6 +11,7 @@ from clickmart.llm import (
     credentials,
     decontamination,
     licenses,
+    likelihood,
     packing,
     quality,
     sharding,
@@ -87,3 +88,11 @@ def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("bytes").alias("law"),
     )
     return sharding.assign_shards(docs, "doc_id", "size").withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is; a tenth of the documents, by a hash of the id, is held out of learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    scored = likelihood.score_texts(read_table(spark, data_dir, "documents"), vocabulary, learns=~held_out)
+    return scored.withColumn("held_out", held_out)
