@@ -24,7 +24,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from clickmart.llm.texts import as_bytes, struct_array
+from clickmart.llm.texts import struct_array
 
 #: Label, keyword and name of each license, as lower-case words with single spaces.
 NAMES = """
@@ -232,7 +232,7 @@ def scan(text: bytes) -> tuple:
 
 @F.arrow_udf(RESULT)
 def scanned(texts: pa.Array) -> pa.Array:
-    return struct_array(RESULT, map(scan, as_bytes(texts)))
+    return struct_array(texts, RESULT, scan)
 
 
 def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:

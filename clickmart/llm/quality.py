@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from clickmart.llm.texts import as_bytes, struct_array
+from clickmart.llm.texts import struct_array
 
 MAX_LOST = 0.5
 MIN_WORDS = 50
@@ -96,7 +96,7 @@ def judge(raw: bytes) -> tuple:
 
 @F.arrow_udf(RESULT)
 def judged(texts: pa.Array) -> pa.Array:
-    return struct_array(RESULT, map(judge, as_bytes(texts)))
+    return struct_array(texts, RESULT, judge)
 
 
 def clean_documents(docs: DataFrame, text: str = "text", max_lost: float = MAX_LOST) -> DataFrame:
@@ -112,8 +112,9 @@ def clean_documents(docs: DataFrame, text: str = "text", max_lost: float = MAX_L
     alike. A column that is already called `cleaning` is replaced.
     """
     result = F.col("cleaning")
+    judge_once = judged.asNondeterministic()  # else a filter on the result would judge every text again
     return (
-        docs.withColumn("cleaning", judged(F.col(text)))
+        docs.withColumn("cleaning", judge_once(F.col(text)))
         .withColumn(
             "cleaning",
             result.withField(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from clickmart.sources.raw import table_path
 
+ROWS_AT_ONCE = 500
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table of `data_dir`, with the columns that it has."""
@@ -47,11 +49,14 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return [x or b"" for x in texts.cast(pa.binary()).to_pylist()]
 
 
-def struct_array(schema: StructType, rows: Iterable[tuple]) -> pa.StructArray:
-    """Tuples as an Arrow column of structs."""
-    columns = list(zip(*rows)) or [[]] * len(schema)
-    arrays = [pa.array(c, to_arrow_type(f.dataType)) for c, f in zip(columns, schema)]
-    return pa.StructArray.from_arrays(arrays, schema.names)
+def struct_array(texts: pa.Array, schema: StructType, describe: Callable[[bytes], tuple]) -> pa.Array:
+    """What `describe` says of each text, as a column of structs; a few rows at a time live as Python objects."""
+    kinds = [to_arrow_type(field.dataType) for field in schema]
+    found = []
+    for at in range(0, max(1, len(texts)), ROWS_AT_ONCE):
+        columns = list(zip(*map(describe, as_bytes(texts.slice(at, ROWS_AT_ONCE))))) or [[]] * len(schema)
+        found.append(pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], schema.names))
+    return pa.concat_arrays(found)
 
 
 def unused(df: DataFrame, name: str) -> str:
