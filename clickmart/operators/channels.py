@@ -1,8 +1,7 @@
 """Acquisition-channel dimension: upserts, the published lookup, and enrichment.
 
-The dimension is small by nature (one row per marketing channel), but its size
-is checked before it is broadcast: above the bound the lookup falls back to an
-ordinary shuffled join instead of shipping an unbounded table to every task.
+The dimension has one row per marketing channel. Spark sees its size and
+broadcasts it while it is small, else it joins by shuffle.
 """
 
 from __future__ import annotations
@@ -15,14 +14,6 @@ from pyspark.sql import functions as F
 
 from clickmart.functions import schemas
 
-BROADCAST_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark `df` for broadcast only if it has at most `max_rows` rows."""
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
 
 def upsert_channels(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply channel changes: the update with the highest `update_id` per name wins.
@@ -60,7 +51,7 @@ def enrich_channels(df: DataFrame, lookup: DataFrame, on: str | Column, prefix_c
     of `df` is added or lost.
     """
     key = F.col(on) if isinstance(on, str) else on
-    dim = bounded_broadcast(channel_lookup(lookup).withColumnRenamed("channel_name", "_channel_name"))
+    dim = channel_lookup(lookup).withColumnRenamed("channel_name", "_channel_name")
     joined = df.join(dim, key == F.col("_channel_name"), "left")
     return joined.drop("_channel_name").withColumns(
         {

@@ -32,8 +32,23 @@ def latest_rows(
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def events_latest(events: DataFrame) -> DataFrame:
-    """Newest delivery of each (event_type, UTC event date, event_id)."""
+def up_to_last(df: DataFrame, needed: Sequence[str], always: Sequence[str]) -> DataFrame:
+    """The columns of `df` up to the last one `needed`, and those in `always`.
+
+    Ties are broken in table order, so later columns cannot change which
+    values the needed ones take; without them the scan reads less.
+    """
+    last = max(df.columns.index(c) for c in needed)
+    return df.select(*[c for i, c in enumerate(df.columns) if i <= last or c in always])
+
+
+def events_latest(events: DataFrame, needed: Sequence[str] | None = None) -> DataFrame:
+    """Newest delivery of each (event_type, UTC event date, event_id).
+
+    With `needed`, only the columns that decide the values of those are kept.
+    """
+    if needed is not None:
+        events = up_to_last(events, needed, ("event_type", "event_timestamp", "event_id", "loaded_at"))
     return latest_rows(
         events,
         ["event_type", utc_date("event_timestamp"), "event_id"],

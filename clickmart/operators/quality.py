@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.expressions import as_utc, hour_index, midnight, percent, ratio_even, ts_lit, utc_date
+from clickmart.operators.dedup import events_latest
 
 FRESHNESS_MINUTES = 2
 
@@ -31,8 +32,21 @@ def completeness(events: DataFrame, as_of: dt.datetime, columns=COMPLETENESS_COL
     today = as_utc(as_of).date()
     start, end = midnight(today - dt.timedelta(days=1)), midnight(today)
     day = events.where((F.col("event_timestamp") >= ts_lit(start)) & (F.col("event_timestamp") < ts_lit(end)))
-    total = F.count(F.lit(1))
-    return day.agg(*[percent(F.count_if(F.col(c).isNull()), total).alias(name) for c, name in columns])
+    return day.agg(*_missing(columns))
+
+
+def _missing(columns) -> list[Column]:
+    return [percent(F.count_if(F.col(c).isNull()), F.count(F.lit(1))).alias(name) for c, name in columns]
+
+
+def completeness_trend(events: DataFrame, as_of: dt.datetime, days: int = 7, columns=COMPLETENESS_COLUMNS) -> DataFrame:
+    """The percentages of `completeness` for each event date from `days` before as_of's date on.
+
+    Later dates are included; a date without events has no row.
+    """
+    first_day = as_utc(as_of).date() - dt.timedelta(days=days)
+    recent = events.where(F.col("event_timestamp") >= ts_lit(midnight(first_day)))
+    return recent.groupBy(utc_date("event_timestamp").alias("day")).agg(*_missing(columns))
 
 
 def timeliness(events: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:
@@ -91,13 +105,17 @@ def volume_anomalies(trend: DataFrame, threshold: float = 0.3) -> DataFrame:
 def row_delta(events: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Session count from rows loaded before `cutoff`, from all rows, and the difference.
 
-    A session exists in the earlier load exactly when one of its rows was
-    loaded before the cutoff, so one grouping by session answers both counts.
+    Each count takes the newest version of every event among its own rows, so
+    a session whose only event a later delivery moved elsewhere is counted
+    before the cutoff and not after it.
     """
-    per_session = events.groupBy("session_id").agg(F.min("loaded_at").alias("_first_load"))
-    counts = per_session.agg(
-        F.count_if(F.col("_first_load") < ts_lit(cutoff)).cast("long").alias("sessions_before"),
-        F.count(F.lit(1)).cast("long").alias("sessions_after"),
+
+    def count(rows: DataFrame, name: str) -> DataFrame:
+        newest = events_latest(rows, needed=["session_id"])
+        return newest.select("session_id").distinct().agg(F.count(F.lit(1)).alias(name))
+
+    counts = count(events.where(F.col("loaded_at") < ts_lit(cutoff)), "sessions_before").join(
+        count(events, "sessions_after")  # one row each
     )
     return counts.withColumn("delta", F.col("sessions_after") - F.col("sessions_before"))
 

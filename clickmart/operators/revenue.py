@@ -34,6 +34,24 @@ def delivered_rows(orders: DataFrame) -> DataFrame:
     )
 
 
+def daily_revenue(orders: DataFrame, buyers: bool = True) -> DataFrame:
+    """Delivered orders, GMV and NMV per day and channel, and how many buyers, straight from orders.
+
+    Gives what merged states give, without holding buyers in arrays.
+    """
+    distinct = [F.count_distinct("user_id").alias("unique_buyers")] if buyers else []
+    return (
+        delivered_rows(orders)
+        .groupBy(*KEY)
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("orders_count"),
+            F.sum("gross_amount").cast(schemas.MONEY_TOTAL).alias("gmv"),
+            F.sum("net_amount").cast(schemas.MONEY_TOTAL).alias("nmv"),
+            *distinct,
+        )
+    )
+
+
 def revenue_states(orders: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Exact mergeable states per (revenue_date, channel, *extra_keys)."""
     keys = [*KEY, *extra_keys]
@@ -102,6 +120,12 @@ def _finish_report(merged: DataFrame, buyers: object) -> DataFrame:
     )
 
 
+def revenue_report_from_orders(orders: DataFrame, limit: int | None = None) -> DataFrame:
+    """The daily revenue report without a stored mart, in date then channel order."""
+    report = _finish_report(daily_revenue(orders), F.col("unique_buyers")).orderBy(*KEY)
+    return report.limit(limit) if limit is not None else report
+
+
 def revenue_report(states: DataFrame, limit: int | None = None) -> DataFrame:
     """Merged daily revenue per channel, in date then channel order.
 
@@ -121,9 +145,30 @@ def revenue_report_from_sketches(states: DataFrame, limit: int | None = None) ->
     return report.limit(limit) if limit is not None else report
 
 
-def net_revenue(states: DataFrame) -> DataFrame:
+def net_revenue(orders: DataFrame) -> DataFrame:
     """GMV and NMV (net of discounts) per day and channel."""
-    return compact_revenue_states(states).select("revenue_date", "channel", "gmv", "nmv")
+    return daily_revenue(orders, buyers=False).select("revenue_date", "channel", "gmv", "nmv")
+
+
+def return_rate(orders: DataFrame) -> DataFrame:
+    """Share of delivered orders that also have a returned row, per month of delivery and channel.
+
+    An order counts once, in the month and channel of its earliest delivery.
+    """
+    delivered = F.when(
+        (F.col("order_status") == "delivered") & F.col("delivered_at").isNotNull(),
+        F.struct("delivered_at", "source_channel"),
+    )
+    per_order = orders.groupBy("order_id").agg(
+        F.min(delivered).alias("delivery"), F.bool_or(F.col("order_status") == "returned").alias("returned")
+    )
+    month = F.trunc(utc_date("delivery.delivered_at"), "month")
+    return (
+        per_order.where(F.col("delivery").isNotNull())
+        .groupBy(month.alias("delivery_month"), F.col("delivery.source_channel").alias("channel"))
+        .agg(F.count(F.lit(1)).alias("delivered_orders"), F.count_if("returned").alias("returned_orders"))
+        .withColumn("return_rate", F.col("returned_orders") / F.col("delivered_orders"))
+    )
 
 
 def with_revenue_month(states: DataFrame) -> DataFrame:

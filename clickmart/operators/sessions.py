@@ -36,7 +36,12 @@ def assign_session_keys(events: DataFrame, bucket: int = 10) -> DataFrame:
     return events.select("event_id", "user_id", key.alias("session_key"))
 
 
-def session_measures() -> list:
+#: What sessions are made of, and what visits and users are counted by; see `dedup.events_latest`.
+SESSION_COLUMNS = ("session_id", "user_id", *[src for src, _ in FIRST_TOUCH])
+VISIT_COLUMNS = ("session_id", "user_id", "event_type", "event_timestamp")
+
+
+def session_measures(first_touch: Sequence[tuple[str, str]] = FIRST_TOUCH) -> list:
     """Aggregate expressions of one session, in output order before finishing."""
     order = ["event_timestamp", "event_id"]
     return [
@@ -48,12 +53,12 @@ def session_measures() -> list:
         F.count_if(F.col("event_type") == "product_view").alias("products_viewed"),
         F.count_if(F.col("event_type") == "add_to_cart").alias("add_to_cart_count"),
         F.coalesce(F.bool_or(F.col("event_type") == "purchase"), F.lit(False)).alias("has_purchase"),
-        *[first_non_null(src, order).alias(dst) for src, dst in FIRST_TOUCH],
+        *[first_non_null(src, order).alias(dst) for src, dst in first_touch],
         F.max("loaded_at").alias("processed_at"),
     ]
 
 
-def finish_sessions(agg: DataFrame) -> DataFrame:
+def finish_sessions(agg: DataFrame, first_touch: Sequence[tuple[str, str]] = FIRST_TOUCH) -> DataFrame:
     """Derive date, duration, bounce and '' defaults from merged measures."""
     return agg.select(
         "session_id",
@@ -68,18 +73,21 @@ def finish_sessions(agg: DataFrame) -> DataFrame:
         F.col("add_to_cart_count").cast("long").alias("add_to_cart_count"),
         (F.col("events_count") == 1).alias("is_bounce"),
         "has_purchase",
-        *[F.coalesce(F.col(dst), F.lit("")).alias(dst) for _, dst in FIRST_TOUCH],
+        *[F.coalesce(F.col(dst), F.lit("")).alias(dst) for _, dst in first_touch],
         "processed_at",
     )
 
 
-def build_sessions(events: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+def build_sessions(
+    events: DataFrame, extra_keys: Sequence[str] = (), first_touch: Sequence[tuple[str, str]] = FIRST_TOUCH
+) -> DataFrame:
     """One row per session (and per `extra_keys` value) over the given events.
 
     Pass deduplicated events (`events_latest`) for the session fact table.
+    Without `first_touch`, the events need only `VISIT_COLUMNS` and `loaded_at`.
     """
-    agg = events.groupBy("session_id", *extra_keys).agg(*session_measures())
-    return finish_sessions(agg)
+    agg = events.groupBy("session_id", *extra_keys).agg(*session_measures(first_touch))
+    return finish_sessions(agg, first_touch)
 
 
 def session_fragments(events: DataFrame) -> DataFrame:

@@ -39,10 +39,13 @@ def load_bronze_events(wh: Warehouse, raw: DataFrame, as_of: dt.datetime, mode:
     accepted = wh.write(
         ingest.accept_events(raw, as_of), BRONZE, EVENTS_TABLE, schemas.BRONZE_EVENTS, ingest.event_sort(), mode
     )
-    rejected = wh.write(
-        ingest.quarantine_events(raw), BRONZE, EVENTS_QUARANTINE, schemas.EVENT_QUARANTINE, (), mode, None
-    )
-    return accepted, rejected
+    return accepted, quarantine_bronze_events(wh, raw, mode)
+
+
+def quarantine_bronze_events(wh: Warehouse, raw: DataFrame, mode: str = "append") -> str:
+    """Store the raw events that cannot be loaded, each with its reason."""
+    rejected = ingest.quarantine_events(raw)
+    return wh.write(rejected, BRONZE, EVENTS_QUARANTINE, schemas.EVENT_QUARANTINE, (), mode, None)
 
 
 def load_bronze_orders(wh: Warehouse, raw: DataFrame, as_of: dt.datetime, mode: str = "append") -> tuple[str, str]:
@@ -50,10 +53,13 @@ def load_bronze_orders(wh: Warehouse, raw: DataFrame, as_of: dt.datetime, mode:
     accepted = wh.write(
         ingest.accept_orders(raw, as_of), BRONZE, ORDERS_TABLE, schemas.BRONZE_ORDERS, ingest.order_sort(), mode
     )
-    rejected = wh.write(
-        ingest.quarantine_orders(raw), BRONZE, ORDERS_QUARANTINE, schemas.ORDER_QUARANTINE, (), mode, None
-    )
-    return accepted, rejected
+    return accepted, quarantine_bronze_orders(wh, raw, mode)
+
+
+def quarantine_bronze_orders(wh: Warehouse, raw: DataFrame, mode: str = "append") -> str:
+    """Store the order rows with a malformed currency."""
+    rejected = ingest.quarantine_orders(raw)
+    return wh.write(rejected, BRONZE, ORDERS_QUARANTINE, schemas.ORDER_QUARANTINE, (), mode, None)
 
 
 def compact_bronze_events(wh: Warehouse, months: set[int] | None = None) -> str:
@@ -74,7 +80,7 @@ def compact_bronze_events(wh: Warehouse, months: set[int] | None = None) -> str:
 
 def build_session_table(wh: Warehouse, events: DataFrame) -> str:
     """Rebuild the session fact table from bronze events (deduplicated first)."""
-    facts = sessions.with_session_month(sessions.build_sessions(dedup.events_latest(events)))
+    facts = sessions.with_session_month(sessions.build_sessions(dedup.events_latest(events, sessions.SESSION_COLUMNS)))
     return wh.write(facts, SILVER, SESSIONS_TABLE, schemas.SILVER_SESSIONS, sessions.SESSION_SORT, "overwrite")
 
 

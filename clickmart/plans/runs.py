@@ -34,8 +34,8 @@ def accepted_orders(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
     return ingest.accept_orders(raw.raw_orders(spark, data_dir), as_utc(as_of))
 
 
-def latest_events(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return dedup.events_latest(accepted_events(spark, data_dir, as_of))
+def latest_events(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, needed=None) -> DataFrame:
+    return dedup.events_latest(accepted_events(spark, data_dir, as_of), needed)
 
 
 def latest_orders(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -43,7 +43,12 @@ def latest_orders(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Da
 
 
 def session_facts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return sessions.build_sessions(latest_events(spark, data_dir, as_of))
+    return sessions.build_sessions(latest_events(spark, data_dir, as_of, sessions.SESSION_COLUMNS))
+
+
+def visits(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Session facts without first-touch values, which reads far fewer columns."""
+    return sessions.build_sessions(latest_events(spark, data_dir, as_of, sessions.VISIT_COLUMNS), first_touch=())
 
 
 def current_channels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +80,9 @@ def run_load_bronze_events(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
 
 
 def run_quarantine_bronze_events(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Load raw events and return the quarantined side output as stored."""
-    wh = _bronze_events_run(spark, data_dir, as_of)
+    """Store the raw events that cannot be loaded and return them."""
+    wh = Warehouse.fresh(spark, "bronze-events")
+    jobs.quarantine_bronze_events(wh, raw.raw_events(spark, data_dir))
     return wh.read(jobs.BRONZE, jobs.EVENTS_QUARANTINE).select(*schemas.names(schemas.EVENT_QUARANTINE))
 
 
@@ -87,8 +93,9 @@ def run_load_bronze_orders(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
 
 
 def run_quarantine_bronze_orders(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Load raw orders and return the quarantined side output as stored."""
-    wh = _bronze_orders_run(spark, data_dir, as_of)
+    """Store the raw orders that cannot be loaded and return them."""
+    wh = Warehouse.fresh(spark, "bronze-orders")
+    jobs.quarantine_bronze_orders(wh, raw.raw_orders(spark, data_dir))
     return wh.read(jobs.BRONZE, jobs.ORDERS_QUARANTINE).select(*schemas.names(schemas.ORDER_QUARANTINE))
 
 
@@ -165,6 +172,10 @@ def run_dq_completeness(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     return quality.completeness(accepted_events(spark, data_dir, as_of), as_utc(as_of))
 
 
+def run_dq_completeness_trend(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return quality.completeness_trend(accepted_events(spark, data_dir, as_of), as_utc(as_of))
+
+
 def run_dq_timeliness(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return quality.timeliness(accepted_events(spark, data_dir, as_of), as_utc(as_of))
 
@@ -183,25 +194,25 @@ def run_dq_row_delta(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, cu
 
 
 def run_dq_freshness(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return quality.freshness(session_facts(spark, data_dir, as_of), as_utc(as_of))
+    return quality.freshness(visits(spark, data_dir, as_of), as_utc(as_of))
 
 
 # Product analytics -------------------------------------------------------------------------
 
 def run_daily_engagement(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return engagement.daily_engagement(session_facts(spark, data_dir, as_of), as_utc(as_of))
+    return engagement.daily_engagement(visits(spark, data_dir, as_of), as_utc(as_of))
 
 
 def run_monthly_active_users(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return engagement.monthly_active_users(session_facts(spark, data_dir, as_of), as_utc(as_of))
+    return engagement.monthly_active_users(visits(spark, data_dir, as_of), as_utc(as_of))
 
 
 def run_stickiness(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return engagement.stickiness(session_facts(spark, data_dir, as_of), as_utc(as_of))
+    return engagement.stickiness(visits(spark, data_dir, as_of), as_utc(as_of))
 
 
 def run_weekly_active_users(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return engagement.weekly_active_users(session_facts(spark, data_dir, as_of), as_utc(as_of))
+    return engagement.weekly_active_users(visits(spark, data_dir, as_of), as_utc(as_of))
 
 
 def run_assign_cohorts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -253,19 +264,24 @@ def run_compact_revenue_states(spark: SparkSession, data_dir: str, as_of=DEFAULT
 
 
 def run_revenue_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return revenue.revenue_report(mart_states(spark, data_dir, as_of))
+    return revenue.revenue_report_from_orders(latest_orders(spark, data_dir, as_of))
 
 
 def run_revenue_report_first100(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return revenue.revenue_report(mart_states(spark, data_dir, as_of), limit=100)
+    return revenue.revenue_report_from_orders(latest_orders(spark, data_dir, as_of), limit=100)
 
 
 def run_net_revenue(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return revenue.net_revenue(mart_states(spark, data_dir, as_of))
+    return revenue.net_revenue(latest_orders(spark, data_dir, as_of))
+
+
+def run_return_rate(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of delivered orders later returned, per delivery month and channel."""
+    return revenue.return_rate(latest_orders(spark, data_dir, as_of))
 
 
 def run_enrich_revenue_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    report = revenue.compact_revenue_states(mart_states(spark, data_dir, as_of)).select(
+    report = revenue.daily_revenue(latest_orders(spark, data_dir, as_of), buyers=False).select(
         "revenue_date", "channel", "orders_count", "gmv"
     )
     return channels.enrich_channels(report, current_channels(spark, data_dir), "channel")
@@ -298,7 +314,7 @@ def refresh_counts(wh: Warehouse, tables: dict[str, str]) -> DataFrame:
 
 def run_session_funnel(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily sessions of the report month reaching product view, add to cart and purchase."""
-    return engagement.session_funnel(session_facts(spark, data_dir, as_of), as_utc(as_of))
+    return engagement.session_funnel(visits(spark, data_dir, as_of), as_utc(as_of))
 
 
 def run_order_status_mix(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -8,8 +8,20 @@ WITH accepted AS (
   FROM raw_app_events
   WHERE event_type IS NOT NULL AND event_timestamp IS NOT NULL
 ),
-before AS (SELECT count(DISTINCT session_id) AS n FROM accepted WHERE loaded_at < TIMESTAMPTZ '2026-08-31 00:00:00+00'),
-after AS (SELECT count(DISTINCT session_id) AS n FROM accepted)
-SELECT CAST(before.n AS BIGINT) AS sessions_before, CAST(after.n AS BIGINT) AS sessions_after,
-       CAST(after.n - before.n AS BIGINT) AS delta
-FROM before, after
+before AS (
+  SELECT session_id FROM accepted WHERE loaded_at < TIMESTAMPTZ '2026-08-31 00:00:00+00'
+  QUALIFY row_number() OVER (
+    PARTITION BY event_type, CAST(event_timestamp AT TIME ZONE 'UTC' AS DATE), event_id
+    ORDER BY loaded_at DESC, session_id DESC) = 1
+),
+after AS (
+  SELECT session_id FROM accepted
+  QUALIFY row_number() OVER (
+    PARTITION BY event_type, CAST(event_timestamp AT TIME ZONE 'UTC' AS DATE), event_id
+    ORDER BY loaded_at DESC, session_id DESC) = 1
+),
+counts AS (
+  SELECT (SELECT count(DISTINCT session_id) FROM before) AS b, (SELECT count(DISTINCT session_id) FROM after) AS a
+)
+SELECT CAST(b AS BIGINT) AS sessions_before, CAST(a AS BIGINT) AS sessions_after, CAST(a - b AS BIGINT) AS delta
+FROM counts

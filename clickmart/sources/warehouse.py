@@ -20,11 +20,11 @@ MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Folder shared by the cluster: the checkpoint dir if set, else the warehouse dir."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    """Folder shared by the cluster: the checkpoint dir; a local session may use its warehouse dir."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")
 
@@ -92,16 +92,22 @@ class Warehouse:
         """Append to, or rebuild, a table; rows are sorted within tasks by month then key.
 
         `mode="overwrite"` replaces the whole previous content, including
-        partitions the new data no longer has.
+        partitions the new data no longer has. The new rows are complete in a
+        folder of their own before the table points to them, so a failed
+        rebuild leaves the old content.
         """
         name = self.create_table(layer, table, schema, partition_col)
+        if mode == "overwrite" and partition_col:
+            return self.replace_partitions(df, layer, table, schema, sort_cols, partition_col)
+        if mode == "overwrite":
+            return self.replace_unpartitioned(df, layer, table, schema)
         ordered = df.select(*schemas.names(schema))
         keys = ([partition_col] if partition_col else []) + list(sort_cols)
         if keys:
             ordered = ordered.sortWithinPartitions(*keys)
         (
             ordered.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-            .insertInto(name, overwrite=(mode == "overwrite"))
+            .insertInto(name)
         )
         return name
 
@@ -138,6 +144,7 @@ class Warehouse:
             )
         finally:
             df.sparkSession.catalog.dropTempView(view)
+        self.spark.catalog.refreshTable(name)  # a batch has its own session; readers here may know replaced files
         return name
 
     def read(self, layer: str, table: str) -> DataFrame:

@@ -25,7 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import BooleanType, LongType, StringType
 
 from clickmart.functions import schemas
 from clickmart.functions.expressions import utc_date
@@ -45,6 +45,7 @@ REVENUE_DELTAS = schemas._schema(
     ("orders_count", LongType()),
     ("gmv", schemas.MONEY_TOTAL),
     ("nmv", schemas.MONEY_TOTAL),
+    ("folded", BooleanType()),
     ("batch_id", LongType()),
 )
 ENRICHED_REVENUE_DELTAS = schemas.with_fields(
@@ -68,10 +69,21 @@ def revenue_deltas(added: DataFrame, removed: DataFrame, batch_id: int) -> DataF
         F.sum(sign).cast("long").alias("orders_count"),
         F.sum(F.col("gross_amount") * sign).cast(schemas.MONEY_TOTAL).alias("gmv"),
         F.sum(F.col("net_amount") * sign).cast(schemas.MONEY_TOTAL).alias("nmv"),
+        F.lit(False).alias("folded"),
         F.lit(batch_id).cast("long").alias("batch_id"),
     )
 
 
+def live_deltas(deltas: DataFrame) -> DataFrame:
+    """Deltas without those that a later folded batch already holds.
+
+    While a compaction drops the partitions that it has folded, and after one
+    that stopped halfway, both stand in the table.
+    """
+    base = deltas.where("folded").agg(F.coalesce(F.max("batch_id"), F.lit(-1)).alias("_base"))
+    return deltas.join(F.broadcast(base), F.col("batch_id") >= F.col("_base")).drop("_base")  # `base` is one row
+
+
 def _per_buyer(deltas: DataFrame, *extra) -> DataFrame:
     return deltas.groupBy(*revenue.KEY, "user_id").agg(
         F.sum("orders_count").alias("orders_count"),
@@ -119,8 +131,8 @@ def compact_revenue_deltas(wh: Warehouse, table: str = DELTAS) -> int | None:
     """Fold the deltas of every batch but the newest into one row per (day, channel, buyer).
 
     Deltas are signed sums, so the folded rows carry the same totals; they
-    replace the partition of the newest folded batch and the older
-    partitions are dropped. The newest batch is left alone, since only it
+    replace the partition of the newest folded batch, flagged so that readers
+    ignore older ones from that moment, and those are dropped. The newest batch is left alone, since only it
     can still be replayed. Returns the batch id folded into, or None.
     """
     batches = sorted(wh.partitions(GOLD, table))
@@ -128,7 +140,7 @@ def compact_revenue_deltas(wh: Warehouse, table: str = DELTAS) -> int | None:
         return None
     upto = batches[-2]
     schema = REVENUE_DELTAS if table == DELTAS else ENRICHED_REVENUE_DELTAS
-    older = wh.read(GOLD, table).where(F.col("batch_id") <= F.lit(upto))
+    older = live_deltas(wh.read(GOLD, table).where(F.col("batch_id") <= F.lit(upto)))
     folded = _per_buyer(older)
     if table != DELTAS:
         # Every folded row of a key carries the attributes of the key's newest batch.
@@ -138,7 +150,7 @@ def compact_revenue_deltas(wh: Warehouse, table: str = DELTAS) -> int | None:
         folded = folded.join(newest, list(revenue.KEY)).select(
             "*", "_newest.channel_type", "_newest.monthly_budget_rub"
         ).drop("_newest")
-    folded = folded.withColumn("batch_id", F.lit(upto).cast("long")).select(*schemas.names(schema))
+    folded = folded.withColumns({"batch_id": F.lit(upto).cast("long"), "folded": F.lit(True)}).select(*schemas.names(schema))
     wh.replace_partitions(
         folded, GOLD, table, schema, partition_col="batch_id", scope={b for b in batches if b <= upto}
     )
@@ -207,8 +219,8 @@ def stream_enriched_revenue(
 
 def current_mart(wh: Warehouse) -> DataFrame:
     """Mart states as of the last completed micro-batch."""
-    return merge_revenue_deltas(wh.read(GOLD, DELTAS))
+    return merge_revenue_deltas(live_deltas(wh.read(GOLD, DELTAS)))
 
 
 def current_enriched_revenue(wh: Warehouse) -> DataFrame:
-    return merge_enriched_deltas(wh.read(GOLD, ENRICHED_DELTAS))
+    return merge_enriched_deltas(live_deltas(wh.read(GOLD, ENRICHED_DELTAS)))

@@ -276,7 +276,13 @@ def apply_event_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
             )
             rebuilt = session_partials(
                 current_session_events(wh, resets, added, batch_id), removed.limit(0), batch_id
-            ).withColumn("reset", F.lit(True))
+            )
+            # A session that lost its last event gets a row too: zero events end it for readers.
+            counts = ["events_count", "page_views", "products_viewed", "add_to_cart_count", "purchases"]
+            rebuilt = resets.join(rebuilt, "session_id", "left").withColumns(
+                {c: F.coalesce(c, F.lit(0).cast("long")) for c in counts}
+                | {"reset": F.lit(True), "batch_id": F.lit(batch_id).cast("long")}
+            )
             # The rebuild reads the partials table, so it is staged before the partials are written.
             wh.write_batch(rebuilt, SILVER, RESET_STAGE, SESSION_PARTIALS, batch_id)
             staged = wh.read(SILVER, RESET_STAGE).where(F.col("batch_id") == batch_id)

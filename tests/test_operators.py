@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 from fractions import Fraction
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from clickmart.functions import schemas
 from clickmart.functions.expressions import ratio_even
 from clickmart.operators import channels, dedup, ingest, quality, revenue, sessions
+from clickmart.plans import runs
 
 UTC = dt.timezone.utc
 
@@ -195,3 +197,66 @@ def test_results_do_not_depend_on_session_time_zone(spark, smallest_dir, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert sorted(base) == sorted(shifted)
+
+
+def test_row_delta_follows_an_event_to_its_new_session(spark):
+    # Made-up events: the only event of session 10 is delivered again, after the cutoff, as part of session 20.
+    rows = [
+        event(1, 10, 7, "search", ts(3, 10), ts(3, 11)),
+        event(1, 20, 7, "search", ts(3, 10), ts(5, 11)),
+        event(2, 20, 7, "search", ts(3, 12), ts(3, 13)),
+        event(3, 30, 7, "search", ts(4, 12), ts(5, 13)),
+    ]
+    events = ingest.accept_events(spark.createDataFrame(rows, schemas.RAW_EVENTS), ts(31))
+    assert tuple(quality.row_delta(events, ts(5)).first()) == (2, 2, 0)
+    assert tuple(quality.row_delta(events, ts(1)).first()) == (0, 2, 2)
+
+
+def test_deduplication_reads_no_column_after_the_last_one_needed(spark, smallest_dir):
+    def scanned(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        columns = " ".join(re.findall(r"FileScan parquet \[(.*?)\]", plan))
+        assert "session_id" in columns
+        return [c for c in ("properties", "product_id", "page_url") if c in columns]
+
+    assert scanned(runs.session_facts(spark, smallest_dir)) == ["page_url"]
+    assert scanned(runs.run_monthly_active_users(spark, smallest_dir)) == []
+
+
+def test_completeness_trend_by_hand(spark):
+    rows = [
+        event(1, 1, None, "search", ts(30, 1), ts(30, 2), utm_source="a"),
+        event(2, 1, 5, "search", ts(30, 3), ts(30, 4), product_id=3),
+        event(3, 1, 5, "search", ts(30, 3), ts(30, 4), utm_source=""),
+        event(4, 1, 5, "search", ts(31, 3), ts(31, 4)),
+        event(5, 1, 5, "search", ts(20, 3), ts(31, 4)),
+    ]
+    trend = quality.completeness_trend(spark.createDataFrame(rows, schemas.RAW_EVENTS), dt.datetime(2026, 9, 1, tzinfo=UTC))
+    assert sorted(map(tuple, trend.collect())) == [
+        (dt.date(2026, 8, 30), 33.33, 33.33, 66.67), (dt.date(2026, 8, 31), 0.0, 100.0, 100.0)
+    ]
+
+
+def test_return_rate_by_hand(spark):
+    rows = [
+        ("1", "delivered", ts(3), "search"), ("1", "returned", ts(3), "search"),
+        ("2", "delivered", ts(9), "search"), ("2", "delivered", ts(4), "email"), ("2", "Returned", None, "email"),
+        ("3", "delivered", None, "search"), ("3", "returned", None, "search"),
+        ("4", "returned", None, "search"), ("5", "delivered", ts(5), "search"),
+    ]
+    orders = spark.createDataFrame(rows, "order_id string, order_status string, delivered_at timestamp, source_channel string")
+    assert sorted(map(tuple, revenue.return_rate(orders).collect())) == [
+        (dt.date(2026, 8, 1), "email", 1, 0, 0.0), (dt.date(2026, 8, 1), "search", 2, 1, 0.5)
+    ]
+
+
+def test_channel_dictionary_reloads_after_its_lifetime(spark, smallest_dir):
+    from clickmart.sources import raw
+
+    dimension = raw.dim_channels(spark, smallest_dir)
+    states = iter([dimension, dimension.limit(1)])
+    dictionary = channels.ChannelDictionary(lambda: next(states), lifetime_seconds=300)
+    before = dictionary.current().count()
+    assert dictionary.current().count() == before > 1
+    dictionary._loaded_at -= 301
+    assert dictionary.current().count() == 1

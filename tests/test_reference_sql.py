@@ -26,6 +26,7 @@ JOBS = {
     "retention_matrix": runs.run_retention_matrix,
     "retention_matrix_wide": runs.run_retention_matrix_wide,
     "dq_completeness": runs.run_dq_completeness,
+    "dq_completeness_trend": runs.run_dq_completeness_trend,
     "dq_timeliness": runs.run_dq_timeliness,
     "dq_volume_trend": runs.run_dq_volume_trend,
     "dq_volume_anomalies": runs.run_dq_volume_anomalies,
@@ -37,6 +38,7 @@ JOBS = {
     "revenue_report": runs.run_revenue_report,
     "revenue_report_first100": runs.run_revenue_report_first100,
     "net_revenue": runs.run_net_revenue,
+    "return_rate": runs.run_return_rate,
     "enrich_revenue_report": runs.run_enrich_revenue_report,
     "build_sessions": runs.run_build_sessions,
     "session_fragments": runs.run_session_fragments,

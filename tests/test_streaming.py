@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickmart.functions import schemas
@@ -158,3 +159,93 @@ def test_enriched_compaction_keeps_newest_attributes(spark, odd_dir):
     report = runs.run_enrich_revenue_report(spark, odd_dir).drop("channel_type", "monthly_budget_rub")
     assert same(revenue_stream.current_enriched_revenue(wh).drop("channel_type", "monthly_budget_rub"), report)
     assert channels.channel_lookup(second_dim).count() == first_dim.count()
+
+
+def made_up_events(spark, rows):
+    stamp = F.lit("2026-09-01 00:00:00").cast("timestamp")
+    return spark.createDataFrame(rows, schemas.RAW_EVENTS).withColumn(bronze.BATCH_TIME, stamp)
+
+
+def test_session_that_loses_its_only_event_disappears(spark):
+    from test_operators import event, ts
+
+    wh = Warehouse.fresh(spark, "test-empty-session")
+    # Made-up events: the only event of session 100 is delivered again as part of session 300.
+    first = [event(1, 100, 9, "page_view", ts(3, 10), ts(3, 11)), event(2, 200, 8, "search", ts(3, 10), ts(3, 11))]
+    second = [event(1, 300, 9, "page_view", ts(3, 10), ts(4, 11))]
+    third = [event(3, 300, 9, "search", ts(3, 11), ts(5, 11))]
+    for batch_id, rows in enumerate((first, second, third)):
+        session_stream.apply_event_batch(wh, made_up_events(spark, rows), batch_id)
+    assert {r.session_id: r.events_count for r in session_stream.current_sessions(wh).collect()} == {200: 1, 300: 2}
+    session_stream.compact_session_partials(wh)
+    assert {r.session_id: r.events_count for r in session_stream.current_sessions(wh).collect()} == {200: 1, 300: 2}
+
+
+@pytest.mark.parametrize("load", ["sessions", "revenue", "enriched"])
+def test_stream_restarts_after_a_batch_that_failed_late(spark, odd_dir, monkeypatch, load):
+    from clickmart.operators import channels
+
+    wh = Warehouse.fresh(spark, f"test-restart-{load}")
+    dictionary = channels.ChannelDictionary(lambda: runs.current_channels(spark, odd_dir))
+    table, module, start, current, expected = {
+        "sessions": (
+            "raw_app_events", session_stream, session_stream.stream_sessions,
+            lambda: session_stream.current_sessions(wh).drop("processed_at"),
+            lambda: runs.session_facts(spark, odd_dir).drop("processed_at"),
+        ),
+        "revenue": (
+            "raw_orders", revenue_stream, revenue_stream.stream_revenue,
+            lambda: revenue_stream.current_mart(wh), lambda: runs.mart_states(spark, odd_dir),
+        ),
+        "enriched": (
+            "raw_orders", revenue_stream, lambda *a: revenue_stream.stream_enriched_revenue(*a, dictionary),
+            lambda: revenue_stream.current_enriched_revenue(wh), lambda: runs.run_enrich_revenue_report(spark, odd_dir),
+        ),
+    }[load]
+    landing_dir, checkpoint = f"{wh.root}/_landing", f"{wh.root}/_checkpoint"
+    landing.land_slice(raw.read_raw(spark, odd_dir, table), landing_dir, raw.RAW_TABLES[table])
+    name = {"sessions": "apply_event_batch", "revenue": "apply_order_batch", "enriched": "apply_enriched_batch"}[load]
+    apply = getattr(module, name)
+
+    def fail_late(*args):
+        apply(*args)
+        assert current().count() > 0
+        raise RuntimeError("stopped after the write")
+
+    monkeypatch.setattr(module, name, fail_late)
+    with pytest.raises(Exception, match="stopped after the write"):
+        start(spark, landing_dir, wh, checkpoint).awaitTermination()
+    monkeypatch.setattr(module, name, apply)
+    start(spark, landing_dir, wh, checkpoint).awaitTermination()
+    assert same(current(), expected())
+
+
+def test_revenue_reads_right_between_the_steps_of_a_compaction(spark, odd_dir):
+    wh = Warehouse.fresh(spark, "test-compaction-steps")
+    stamp = F.lit("2026-09-01 00:00:00").cast("timestamp")
+    orders = raw.raw_orders(spark, odd_dir).withColumn(bronze.BATCH_TIME, stamp)
+    part = landing.arrival_slice(orders, 3)
+    for batch_id in range(3):
+        revenue_stream.apply_order_batch(wh, orders.where(part == batch_id), batch_id)
+    before = sorted(revenue_stream.current_mart(wh).collect())
+    first = wh.read("gold", revenue_stream.DELTAS).where("batch_id = 0").collect()
+    assert revenue_stream.compact_revenue_deltas(wh) == 1
+    # As after a compaction that stopped before it dropped what it had folded.
+    left_over = spark.createDataFrame(first, revenue_stream.REVENUE_DELTAS)
+    wh.write_batch(left_over, "gold", revenue_stream.DELTAS, revenue_stream.REVENUE_DELTAS, 0)
+    assert sorted(revenue_stream.current_mart(wh).collect()) == before
+
+
+def test_failed_rebuild_keeps_the_old_table(spark, smallest_dir):
+    from clickmart.plans import jobs
+
+    wh = Warehouse.fresh(spark, "test-rebuild")
+    orders = runs.accepted_orders(spark, smallest_dir)
+    jobs.refresh_revenue_mart(wh, orders)
+    before = sorted(wh.read(jobs.GOLD, jobs.MART_TABLE).collect())
+    broken = orders.withColumn("gross_amount", F.raise_error(F.lit("broken input")).cast("decimal(18,2)"))
+    with pytest.raises(Exception, match="broken input"):
+        jobs.refresh_revenue_mart(wh, broken)
+    assert sorted(wh.read(jobs.GOLD, jobs.MART_TABLE).collect()) == before
+    jobs.refresh_revenue_mart(wh, orders)
+    assert sorted(wh.read(jobs.GOLD, jobs.MART_TABLE).collect()) == before
