@@ -9,6 +9,7 @@ on each side of it. Only the totals meet in one place.
 
 from __future__ import annotations
 
+import gc
 import json
 import string
 from array import array
@@ -20,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
@@ -88,7 +89,10 @@ class WordTokenizer(dict):
 
 @lru_cache(maxsize=1)
 def word_tokenizer(definition: str) -> WordTokenizer:
-    return WordTokenizer(definition)
+    """The tokenizer of this worker; its tables are kept out of garbage collection, which would walk them."""
+    tokenizer = WordTokenizer(definition)
+    gc.freeze()
+    return tokenizer
 
 
 def tokenized(docs: DataFrame, definition: str, end_id: int, text: str) -> DataFrame:
@@ -154,23 +158,20 @@ def pack_documents(
         [(row.part, base) for row, base in zip(totals, offsets)], "part int, base long"
     )
     size = F.lit(sequence_tokens).cast("long")
-    first, last = F.col("at"), F.col("at") + F.col("doc_tokens") - 1
-    sequence = F.col("sequence_id")
-    begin = F.greatest(sequence * size, F.col("at"))
-    end = F.least((sequence + 1) * size, F.col("at") + F.col("doc_tokens"))
+    at, n = F.col("base") + F.col("part_start"), F.col("doc_tokens")
+
+    def piece(sequence: Column) -> Column:
+        """The part of the document that lies in one sequence, cut here so that no row repeats all ids."""
+        first, end = F.greatest(sequence * size, at), F.least((sequence + 1) * size, at + n)
+        start, length = (first - at).alias("start"), (end - first).alias("length")
+        ids = F.substring("ids", (start * TOKEN_BYTES + 1).cast("int"), (length * TOKEN_BYTES).cast("int"))
+        return F.struct(start, length, ids.alias("ids"), sequence.alias("sequence_id"), (first - sequence * size).alias("offset"))
+
+    pieces = F.transform(F.sequence(F.floor(at / size), F.floor((at + n - 1) / size)), piece)
     return (
         tokens.join(F.broadcast(bases), "part")  # one small row for each task of the first pass
-        .withColumn("at", F.col("base") + F.col("part_start"))
-        .withColumn("sequence_id", F.explode(F.sequence(F.floor(first / size), F.floor(last / size))))
-        .withColumn("start", begin - F.col("at"))
-        .withColumn("length", end - begin)
+        .select("key", "doc_tokens", F.explode(pieces).alias("piece"))
         .select(
-            F.col("key").alias(key),
-            "start",
-            "length",
-            F.substring("ids", F.col("start").cast("int") * TOKEN_BYTES + 1, F.col("length").cast("int") * TOKEN_BYTES).alias("ids"),
-            "doc_tokens",
-            "sequence_id",
-            (begin - sequence * size).alias("offset"),
+            F.col("key").alias(key), "piece.start", "piece.length", "piece.ids", "doc_tokens", "piece.sequence_id", "piece.offset"
         )
     )
