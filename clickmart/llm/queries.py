@@ -16,6 +16,7 @@ from clickmart.llm import (
     quality,
     sharding,
     simhash,
+    suffixes,
     toxicity,
 )
 from clickmart.llm.texts import read_table
@@ -96,3 +97,9 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     scored = likelihood.score_texts(read_table(spark, data_dir, "documents"), vocabulary, learns=~held_out)
     return scored.withColumn("held_out", held_out)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in earlier ones, and a digest of what is left."""
+    left = suffixes.without_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
