@@ -7,11 +7,16 @@ TEST_DATA_DIR environment variable.
 from __future__ import annotations
 
 import os
+import pathlib
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+# Python workers import the library from this checkout.
+ROOT = str(pathlib.Path(__file__).parents[1])
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
