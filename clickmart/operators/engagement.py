@@ -21,7 +21,11 @@ def _distinct_users(exact: bool) -> Column:
 
 
 def _in_month(sessions: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Sessions of [start, end); in a table split by month, only those months are read."""
     cond = (F.col("session_date") >= date_lit(start)) & (F.col("session_date") < date_lit(end))
+    if "yyyymm" in sessions.columns:
+        last = end - dt.timedelta(days=1)
+        cond &= F.col("yyyymm").between(start.year * 100 + start.month, last.year * 100 + last.month)
     return sessions.where(cond)
 
 

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions import schemas
-from clickmart.functions.expressions import utc_date
+from clickmart.functions.expressions import percent, utc_date
 from clickmart.operators import channels, dedup, ingest, revenue, sessions
 from clickmart.sources.warehouse import Warehouse
+from clickmart.streaming import revenue as revenue_stream
+from clickmart.streaming import sessions as session_stream
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 EVENTS_TABLE = "raw_app_events"
@@ -84,6 +86,37 @@ def build_session_table(wh: Warehouse, events: DataFrame) -> str:
     return wh.write(facts, SILVER, SESSIONS_TABLE, schemas.SILVER_SESSIONS, sessions.SESSION_SORT, "overwrite")
 
 
+def publish_streamed_sessions(wh: Warehouse) -> str:
+    """Bring the session table that reports read up to the last completed micro-batch."""
+    facts = sessions.with_session_month(session_stream.current_sessions(wh))
+    return wh.write(facts, SILVER, SESSIONS_TABLE, schemas.SILVER_SESSIONS, sessions.SESSION_SORT, "overwrite")
+
+
+def publish_streamed_mart(wh: Warehouse) -> str:
+    """Bring the revenue mart that reports read up to the last completed micro-batch."""
+    states = revenue.with_revenue_month(revenue_stream.current_mart(wh))
+    return wh.write(states, GOLD, MART_TABLE, schemas.GOLD_REVENUE, MART_SORT, "overwrite")
+
+
+def daily_report(wh: Warehouse) -> DataFrame:
+    """Traffic, conversion and revenue per day, read from the stored sessions and mart."""
+    traffic = wh.read(SILVER, SESSIONS_TABLE).groupBy(F.col("session_date").alias("dt")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if("has_purchase").alias("purchase_sessions")
+    )
+    sales = wh.read(GOLD, MART_TABLE).groupBy(F.col("revenue_date").alias("dt")).agg(
+        F.sum("orders_count").alias("orders_count"), F.sum("gmv").cast(schemas.MONEY_TOTAL).alias("gmv")
+    )
+    none = F.lit(0).cast("long")
+    return traffic.join(sales, "dt", "full").select(
+        "dt",
+        F.coalesce("sessions", none).alias("sessions"),
+        F.coalesce("purchase_sessions", none).alias("purchase_sessions"),
+        percent(F.col("purchase_sessions"), F.col("sessions")).alias("conv"),
+        F.coalesce("orders_count", none).alias("orders_count"),
+        F.coalesce("gmv", F.lit(0).cast(schemas.MONEY_TOTAL)).alias("gmv"),
+    )
+
+
 def publish_channels(wh: Warehouse, current: DataFrame, updates: DataFrame) -> str:
     """Write the upserted channel dimension and its published lookup, replacing both."""
     dim = channels.upsert_channels(current, updates)

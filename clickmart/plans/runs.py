@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions import schemas
 from clickmart.functions.expressions import DEFAULT_AS_OF, as_utc
-from clickmart.operators import channels, cohorts, dedup, engagement, ingest, quality, revenue, sessions
+from clickmart.operators import channels, cohorts, customers, dedup, engagement, ingest, quality, revenue, sessions
 from clickmart.plans import jobs
 from clickmart.sources import raw
 from clickmart.sources.warehouse import Warehouse
@@ -325,3 +325,30 @@ def run_order_status_mix(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
 def run_channel_budget_efficiency(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Monthly revenue per channel against the channel's monthly budget."""
     return revenue.channel_budget_efficiency(mart_states(spark, data_dir, as_of), current_channels(spark, data_dir))
+
+
+# Customers -------------------------------------------------------------------------------
+
+def run_customer_profiles(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Visits, delivered orders and revenue of every customer."""
+    events = latest_events(spark, data_dir, as_of, sessions.VISIT_COLUMNS)
+    return customers.customer_profiles(events, latest_orders(spark, data_dir, as_of))
+
+
+def run_attribute_orders(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The channel of the buyer's last tagged session before each order's payment."""
+    return customers.attribute_orders(
+        dedup.order_current_state(accepted_orders(spark, data_dir, as_of)),
+        latest_events(spark, data_dir, as_of, ("session_id", "user_id")),
+        session_facts(spark, data_dir, as_of),
+    )
+
+
+def run_cohort_revenue(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Lifetime value of each cohort by months since its first payment."""
+    return customers.cohort_revenue(latest_orders(spark, data_dir, as_of))
+
+
+def run_related_products(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
+    """The products most often viewed in the same sessions as each product."""
+    return customers.related_products(latest_events(spark, data_dir, as_of, ("session_id", "product_id")), k)

@@ -93,9 +93,10 @@ def _sessions(spark: SparkSession, data_dir: str) -> tuple[Warehouse, str, str]:
 
 
 def run_stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream raw events into merged session facts; return the sessions as readers see them."""
+    """Stream raw events into the session table that reports read; return it as stored."""
     wh, _, _ = _sessions(spark, data_dir)
-    return session_stream.current_sessions(wh)
+    jobs.publish_streamed_sessions(wh)
+    return wh.read(jobs.SILVER, jobs.SESSIONS_TABLE).select(*schemas.names(schemas.SESSIONS))
 
 
 def stream_sessions_run(spark: SparkSession, data_dir: str) -> tuple[Warehouse, str, str]:
@@ -126,12 +127,24 @@ def propagate_topup(
 
 
 def run_stream_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream raw orders into revenue deltas; return the merged mart states."""
+    """Stream raw orders into the revenue mart that reports read; return it as stored."""
     wh = Warehouse.fresh(spark, "stream-revenue")
     deliver_in_slices(
         spark, data_dir, "raw_orders", wh, lambda src, ck: revenue_stream.stream_revenue(spark, src, wh, ck)
     )
-    return revenue_stream.current_mart(wh)
+    jobs.publish_streamed_mart(wh)
+    return wh.read(jobs.GOLD, jobs.MART_TABLE).select(*schemas.names(schemas.REVENUE_STATES))
+
+
+def run_stream_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep sessions and the mart current from both feeds; return the daily report read from them."""
+    wh, _, _ = _sessions(spark, data_dir)
+    deliver_in_slices(
+        spark, data_dir, "raw_orders", wh, lambda src, ck: revenue_stream.stream_revenue(spark, src, wh, ck)
+    )
+    jobs.publish_streamed_sessions(wh)
+    jobs.publish_streamed_mart(wh)
+    return jobs.daily_report(wh)
 
 
 def run_stream_enriched_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -260,3 +260,17 @@ def test_channel_dictionary_reloads_after_its_lifetime(spark, smallest_dir):
     assert dictionary.current().count() == before > 1
     dictionary._loaded_at -= 301
     assert dictionary.current().count() == 1
+
+
+def test_reports_read_only_their_months_of_the_session_table(spark, smallest_dir):
+    from clickmart.operators import engagement
+    from clickmart.plans import jobs
+    from clickmart.sources.warehouse import Warehouse
+
+    wh = Warehouse.fresh(spark, "test-months")
+    jobs.build_session_table(wh, runs.accepted_events(spark, smallest_dir))
+    as_of = dt.datetime(2026, 9, 1, tzinfo=UTC)
+    stored = engagement.monthly_active_users(wh.read(jobs.SILVER, jobs.SESSIONS_TABLE), as_of)
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*yyyymm", plan)
+    assert stored.collect() == runs.run_monthly_active_users(spark, smallest_dir).collect()

@@ -49,6 +49,11 @@ JOBS = {
     "session_funnel": runs.run_session_funnel,
     "order_status_mix": runs.run_order_status_mix,
     "channel_budget_efficiency": runs.run_channel_budget_efficiency,
+    "customer_profiles": runs.run_customer_profiles,
+    "attribute_orders": runs.run_attribute_orders,
+    "cohort_revenue": runs.run_cohort_revenue,
+    "related_products": runs.run_related_products,
+    "stream_daily_report": streams.run_stream_daily_report,
     "stream_revenue": streams.run_stream_revenue,
     "stream_enriched_revenue": streams.run_stream_enriched_revenue,
 }
