@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType, StructField, StructType
 
 from clickmart.llm.texts import as_bytes, stored
@@ -25,7 +26,8 @@ WORD_START = "▁"
 ESTIMATES = 2
 UNSEEN = 0.1
 BLOCK_BYTES = 16 << 20
-WORDS_AT_ONCE = 1_000_000
+LONG_WORD = 40
+MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 def first_weights(vocabulary_file: str) -> dict[str, float]:
@@ -92,33 +94,117 @@ class Lattice:
                     counts[f"<0x{byte:02X}>"] += share
 
 
+class Lattices(Lattice):
+    """The lattices of many short words at once: those of one length form an array, worked on column by column."""
+
+    def __init__(self, weights: dict[str, float]):
+        super().__init__(weights)
+        hashes = np.array([self.hashes(np.array([[*map(ord, piece)]]), len(piece))[0, 0] for piece in weights], np.uint64)
+        order = np.argsort(hashes)
+        self.pieces = np.array([*weights], object)[order]
+        self.known = hashes[order]
+        self.values = np.append(np.array([*weights.values()])[order], -np.inf)  # the last stands for no piece
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[self.known >> np.uint64(44)] = True
+
+    @staticmethod
+    def hashes(codes: np.ndarray, size: int, shorter: np.ndarray | None = None) -> np.ndarray:
+        """Hashes of all stretches of `size` characters, given those one character shorter or none."""
+        codes = codes.astype(np.uint64)
+        for end in range(size if shorter is not None else 1, size + 1):
+            before = shorter[:, : codes.shape[1] - end + 1] if shorter is not None else np.uint64(0)
+            shorter = (before + codes[:, end - 1 :] + np.uint64(1)) * np.uint64(MULTIPLIER)
+        return shorter
+
+    def found(self, words: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """For each piece length, the piece that starts at each place of each word, and its log weight."""
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(len(words), -1)
+        numbers, weights, hashes = [], [], None
+        for size in range(1, min(codes.shape[1], self.longest) + 1):
+            hashes = self.hashes(codes, size, hashes)
+            number = np.full(hashes.shape, -1)
+            likely = self.maybe[hashes >> np.uint64(44)]
+            place = np.searchsorted(self.known[:-1], hashes[likely])
+            number[likely] = np.where(self.known[place] == hashes[likely], place, -1)
+            numbers.append(number)
+            weights.append(self.values[number])
+        for row, at in zip(*np.nonzero(numbers[0] < 0)):
+            weights[0][row, at] = sum(self.spelled[byte] for byte in words[row][at].encode())
+        return numbers, weights
+
+    @staticmethod
+    def reached(weights: list[np.ndarray]) -> np.ndarray:
+        """Log probability of reaching each position of each word by any path."""
+        n, length = weights[0].shape
+        total = np.zeros((length + 1, n))
+        for end in range(1, length + 1):
+            paths = np.stack([total[end - m] + weights[m - 1][:, end - m] for m in range(1, min(end, len(weights)) + 1)])
+            best = paths.max(0)
+            total[end] = best + np.log(np.exp(paths - best).sum(0))
+        return total
+
+    def by_length(self, words: list[str]) -> Iterator[np.ndarray]:
+        """Places of the words of each length; a long word comes alone."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(lengths, kind="stable")
+        for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
+            yield from np.split(group, len(group)) if len(group) and lengths[group[0]] > LONG_WORD else [group]
+
+    def log_probabilities(self, words: list[str]) -> np.ndarray:
+        result = np.zeros(len(words))
+        for group in self.by_length(words):
+            if len(group) and len(words[group[0]]) > LONG_WORD:
+                result[group] = self.log_probability(words[group[0]])
+            elif len(group):
+                result[group] = self.reached(self.found([words[i] for i in group])[1])[-1]
+        return result
+
+    def add_all_expected(self, words: list[str], times: np.ndarray, counts: dict[str, float]) -> None:
+        """Add how often each piece is expected in the words, each taken `times` times."""
+        sums = np.zeros(len(self.pieces))
+        for group in self.by_length(words):
+            if len(group) and len(words[group[0]]) > LONG_WORD:
+                self.add_expected(words[group[0]], times[group[0]], counts)
+            elif len(group):
+                own = [words[i] for i in group]
+                numbers, weights = self.found(own)
+                before = self.reached(weights).T
+                after = self.reached([w[:, ::-1] for w in weights]).T[:, ::-1]
+                for size, (number, weight) in enumerate(zip(numbers, weights), 1):
+                    path = before[:, : before.shape[1] - size] + weight + after[:, size:] - before[:, -1:]
+                    share = np.exp(path) * times[group][:, None]
+                    sums += np.bincount(number[number >= 0], share[number >= 0], len(sums))
+                    for row, at in zip(*np.nonzero(number < 0)) if size == 1 else ():
+                        for byte in own[row][at].encode():
+                            counts[f"<0x{byte:02X}>"] += share[row, at]
+        for place in np.flatnonzero(sums):
+            counts[self.pieces[place]] += sums[place]
+
+
 def spelled(word: bytes) -> str:
     return WORD_START + word.decode("utf-8", "replace")
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n): every word of `docs` (text, learns), with how often texts that may be learned from have it."""
-    schema = StructType([StructField("word", BinaryType()), StructField("n", LongType())])
+def block_words(docs: DataFrame) -> DataFrame:
+    """(block, word, n): the distinct words of each block of `docs` (key, text, learns, block).
 
-    def rows(every: Counter, learned: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(every, pa.binary()), pa.array([learned[word] for word in every], pa.int64())], schema.names
-        )
+    `n` counts a word in the texts that may be learned from.
+    """
+    names = ["block", "word", "n"]
+    schema = StructType([StructField(name, BinaryType() if name == "word" else LongType()) for name in names])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        every, learned = dict[bytes, None](), Counter()
+        learned: dict[int, Counter] = defaultdict(Counter)
         for batch in batches:
-            for raw, learns in zip(as_bytes(batch.column(0)), batch.column(1).to_pylist()):
+            texts, learns, blocks = (batch.column(name) for name in ("text", "learns", "block"))
+            for raw, learn, block in zip(as_bytes(texts), learns.to_pylist(), blocks.to_pylist()):
                 words = raw.lower().split()
-                every.update(dict.fromkeys(words))
-                if learns:
-                    learned.update(words)
-                if len(every) > WORDS_AT_ONCE:
-                    yield rows(every, learned)
-                    every, learned = {}, Counter()
-        yield rows(every, learned)
+                learned[block].update(words if learn else dict.fromkeys(words, 0))
+        for block, counts in learned.items():
+            columns = [[block] * len(counts), counts.keys(), counts.values()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, to_arrow_type(f.dataType)) for c, f in zip(columns, schema)], names)
 
-    return docs.select("text", "learns").mapInArrow(count, schema).groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.repartition("block").mapInArrow(count, schema)
 
 
 def estimated(words: DataFrame, weights: dict[str, float], texts: int) -> tuple[dict[str, float], float]:
@@ -126,10 +212,9 @@ def estimated(words: DataFrame, weights: dict[str, float], texts: int) -> tuple[
     schema = StructType([StructField("piece", StringType()), StructField("n", DoubleType())])
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, counts = Lattice(weights), defaultdict(float)
+        lattices, counts = Lattices(weights), defaultdict(float)
         for batch in batches:
-            for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                lattice.add_expected(spelled(word), n, counts)
+            lattices.add_all_expected([*map(spelled, batch.column(0).to_pylist())], batch.column(1).to_numpy(), counts)
         yield pa.RecordBatch.from_arrays([pa.array(counts, pa.string()), pa.array(counts.values(), pa.float64())], schema.names)
 
     found = words.where("n > 0").mapInArrow(expect, schema).groupBy("piece").agg(F.sum("n").alias("n")).collect()
@@ -156,7 +241,11 @@ def score_texts(
     """
     docs = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), learns.alias("learns"))
     size, texts = docs.agg(F.sum(F.octet_length("text")), F.count(F.when(F.col("learns"), 1))).first()
-    words = stored(word_counts(docs), "words")
+    # Texts meet the scores of their words in blocks of bounded size, each with every word once.
+    blocks = (size or 0) // BLOCK_BYTES + 1
+    docs = docs.withColumn("block", F.pmod(F.xxhash64("key", F.octet_length("text")), F.lit(blocks)))
+    in_blocks = stored(block_words(docs), "block-words")
+    words = stored(in_blocks.groupBy("word").agg(F.sum("n").alias("n")), "words")
     distinct, total = words.agg(F.count(F.when(F.col("n") > 0, 1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     weights = first_weights(vocabulary_file)
     for _ in range(ESTIMATES):
@@ -169,30 +258,12 @@ def score_texts(
     )
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(weights)
+        lattices = Lattices(weights)
         for batch in batches:
-            found = [lattice.log_probability(spelled(word)) for word in batch.column(0).to_pylist()]
+            found = lattices.log_probabilities([*map(spelled, batch.column(0).to_pylist())])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], scored_word.names)
 
-    # Texts meet the scores of their words in blocks of bounded size, each with every word once.
-    blocks = (size or 0) // BLOCK_BYTES + 1
-    docs = docs.select("key", "text", F.pmod(F.xxhash64("key", F.octet_length("text")), F.lit(blocks)).alias("block"))
-    block_word = StructType([StructField("block", LongType()), StructField("word", BinaryType())])
-
-    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, set[bytes]] = defaultdict(set)
-        for batch in batches:
-            for block, raw in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1))):
-                found[block].update(raw.lower().split())
-        for block, members in found.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block] * len(members), pa.int64()), pa.array(members, pa.binary())], block_word.names
-            )
-
-    known = (
-        docs.select("block", "text").repartition("block").mapInArrow(list_words, block_word)
-        .join(words.mapInArrow(weigh, scored_word), "word")
-    )
+    known = in_blocks.select("block", "word").join(words.mapInArrow(weigh, scored_word), "word")
     names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     result = StructType(
         [StructField("key", docs.schema["key"].dataType)]
@@ -205,12 +276,11 @@ def score_texts(
         table = np.stack([counts > 0, np.log10(counts + UNSEEN), words["weight"].to_numpy() / math.log(10)], axis=1)
         end = np.array([texts_learned > 0, math.log10(texts_learned + UNSEEN), end_weight / math.log(10)])
         rows = []
-        for chunk in texts["text"].chunks:
-            for raw in as_bytes(chunk):
-                split = raw.lower().split()
-                sums = table[np.fromiter(map(place.__getitem__, split), np.int64, len(split))].sum(0) + end
-                n = len(split) + 1
-                rows.append((n, int(sums[0]), learned_tokens, sums[1] - n * norm, sums[2]))
+        for raw in (raw for chunk in texts["text"].chunks for raw in as_bytes(chunk)):
+            split = raw.lower().split()
+            sums = table[np.fromiter(map(place.__getitem__, split), np.int64, len(split))].sum(0) + end
+            n = len(split) + 1
+            rows.append((n, int(sums[0]), learned_tokens, sums[1] - n * norm, sums[2]))
         columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.float64()] * 2)]
         return pa.Table.from_arrays([texts["key"], *columns], result.names)
 

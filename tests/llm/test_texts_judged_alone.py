@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 import os
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,6 +106,19 @@ def test_lattice_sums_every_segmentation():
     assert sum(len(piece) * n for piece, n in counts.items()) == pytest.approx(2 * len("▁abab"))
 
 
+def test_many_lattices_at_once_give_what_each_gives_alone():
+    weights = likelihood.first_weights(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    words = ["▁", "▁the", "▁station", "▁stations", "▁日本語𝒳x", "▁çé", "▁a", "▁" + "ab" * likelihood.LONG_WORD]
+    times = np.arange(1.0, len(words) + 1)
+    alone, together = likelihood.Lattice(weights), likelihood.Lattices(weights)
+    assert together.log_probabilities(words) == pytest.approx([alone.log_probability(word) for word in words])
+    one, all_at_once = defaultdict(float), defaultdict(float)
+    for word, n in zip(words, times):
+        alone.add_expected(word, n, one)
+    together.add_all_expected(words, times, all_at_once)
+    assert {k: v for k, v in all_at_once.items() if v > 1e-9} == pytest.approx({k: v for k, v in one.items() if v > 1e-9})
+
+
 def test_likelihood_by_word_frequency_matches_a_plain_count(spark):
     rows = ["The cat and the dog.", "the CAT", None, "", "a bird 鳥  x", "the cat and a zebra", "the cat"]
     docs = texts(spark, *rows).withColumn("score", F.lit("mine"))
