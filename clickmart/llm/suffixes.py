@@ -43,20 +43,30 @@ def sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - (size - have)], values[size - have :]) if have < size else values
 
 
+def stretches(values: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all stretches of `size` values, put together from stretches of doubling length."""
+    whole, done, have, base = None, 0, 1, MULTIPLIER
+    while True:
+        if size & have:
+            whole = values if whole is None else whole[: len(values) - done] * np.uint64(base) + values[done:]
+            done += have
+        if done == size:
+            return whole
+        values = values[:-have] * np.uint64(base) + values[have:]
+        have, base = 2 * have, base * base % (1 << 64)
+
+
 def anchors(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Where the anchors of a text start, and their hashes; every `MATCH_BYTES` bytes hold one."""
     if len(raw) < MATCH_BYTES:
         return np.array([], np.int64), np.array([], np.uint64)
-    hashes, have, base = np.frombuffer(raw, np.uint8).astype(np.uint64) + np.uint64(1), 1, MULTIPLIER
-    while have < ANCHOR_BYTES:
-        hashes = hashes[:-have] * np.uint64(base) + hashes[have:]
-        have, base = 2 * have, base * base % (1 << 64)
+    hashes = stretches(np.frombuffer(raw, np.uint8).astype(np.uint64) + np.uint64(1), ANCHOR_BYTES)
     hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(MULTIPLIER)
     hashes ^= hashes >> np.uint64(32)
     least = sliding(hashes, LEFT + 1, np.minimum)
     edge = np.zeros(LEFT, np.uint64)
     found = np.flatnonzero(sliding(np.concatenate([edge, least, edge]), LEFT + 1, np.maximum) == hashes)
-    return found, hashes[found]
+    return found, hashes[found] * np.uint64(MULTIPLIER)  # least values lie close together; this spreads them again
 
 
 def suffixes(raw: bytes, found: np.ndarray, doc: int, offset: int) -> np.ndarray:
@@ -93,7 +103,17 @@ def front_coded(rows: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """A sorted run as shared lengths, the rest of each suffix, and what belongs to it."""
     shared = common_prefixes(rows["right"])
     rest = bytes_of(rows["right"])[np.arange(MATCH_BYTES) >= shared[:, None]]
-    return shared.tobytes(), rest.tobytes(), rows[["left", "low", "high", "doc", "at"]].astype(SUFFIX.descr[1:]).tobytes()
+    return shared.tobytes(), rest.tobytes(), b"".join(rows[name].tobytes() for name in SUFFIX.names[1:])
+
+
+def owners_of(packed: bytes) -> np.ndarray:
+    """What belongs to the suffixes of a run: all their left bytes, then all lowest shifts, and so on."""
+    owner = np.dtype(SUFFIX.descr[1:])
+    rows, at = np.empty(len(packed) // owner.itemsize, owner), 0
+    for name in owner.names:
+        rows[name] = np.frombuffer(packed, owner[name], len(rows), at)
+        at += len(rows) * owner[name].itemsize
+    return rows
 
 
 def decoded(shared: bytes, rest: bytes) -> list[bytes]:
@@ -155,23 +175,53 @@ def merged(runs: list[list[bytes]], shared: list[bytes]) -> tuple[list[tuple[int
     return order, lengths
 
 
+def longer(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Hashes of stretches that take in one more byte each."""
+    mixed = (hashes + values + np.uint64(1)) * np.uint64(MULTIPLIER)
+    return mixed ^ (mixed >> np.uint64(31))
+
+
+def grouped(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that brings equal keys together by document, where each group starts, and its least document."""
+    order = np.lexsort((docs, keys))
+    starts = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]]))
+    return order, starts, np.repeat(docs[order][starts], np.diff(np.append(starts, len(order))))
+
+
 def in_earlier(rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For each of the merged suffixes, the shifts at which its passage also stands in a smaller document."""
+    """For each of the merged suffixes, the shifts at which its passage also stands in a smaller document.
+
+    Of suffixes with equal surroundings, all but those of the least document
+    are settled at once; one of those then stands for the others.
+    """
     found, fits = np.zeros(len(rows), np.uint32), shifts(rows)
-    lefts, left_hash = bytes_of(rows["left"]).astype(np.uint64), np.zeros(len(rows), np.uint64)
+    lefts = bytes_of(rows["left"])
+    left = np.zeros(len(rows), np.uint64)
+    for shift in range(1, LEFT + 1):
+        left = longer(left, lefts[:, LEFT - shift])
+    right = np.cumsum(lengths < MATCH_BYTES).astype(np.uint64)
+    order, starts, least = grouped(right * np.uint64(MULTIPLIER) ^ left ^ fits.astype(np.uint64) << np.uint64(20), rows["doc"])
+    later = rows["doc"][order] > least
+    found[order[later]] = fits[order[later]]
+
+    stand = order[starts]
+    lefts, left = lefts[stand], np.zeros(len(stand), np.uint64)
     for shift in range(LEFT + 1):
         if shift:
-            left_hash = (left_hash + lefts[:, LEFT - shift] + np.uint64(1)) * np.uint64(MULTIPLIER)
-            left_hash ^= left_hash >> np.uint64(31)
-        same_right = np.cumsum(lengths < MATCH_BYTES - shift)
-        usable = np.flatnonzero(fits >> np.uint32(shift) & np.uint32(1))
-        order = usable[np.lexsort((left_hash[usable], same_right[usable]))]
-        new = np.ones(len(order), bool)
-        new[1:] = (same_right[order][1:] != same_right[order][:-1]) | (left_hash[order][1:] != left_hash[order][:-1])
-        if len(order):
-            starts = np.flatnonzero(new)
-            least = np.repeat(np.minimum.reduceat(rows["doc"][order], starts), np.diff(np.append(starts, len(order))))
-            found[order[rows["doc"][order] > least]] |= np.uint32(1 << shift)
+            left = longer(left, lefts[:, LEFT - shift])
+        fit = fits[stand] >> np.uint32(shift) & np.uint32(1) > 0
+        usable = stand[fit]
+        if len(usable):
+            same_right = np.cumsum(lengths < MATCH_BYTES - shift).astype(np.uint64) * np.uint64(MULTIPLIER)
+            keys = same_right[usable] ^ left[fit]
+            near = np.argsort(keys)
+            keys, usable = keys[near], usable[near]
+            begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            docs = rows["doc"][usable]
+            smallest = np.repeat(np.minimum.reduceat(docs, begins), np.diff(np.append(begins, len(docs))))
+            found[usable[docs > smallest]] |= np.uint32(1 << shift)
+    group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(order))))
+    found[order[~later]] = found[stand[group[~later]]]
     return found
 
 
@@ -250,7 +300,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         found = [np.array([], SUFFIX)]
         for _, doc, raw, offset in texts_of(block):
             at, hashes = anchors(raw)
-            found.append(suffixes(raw, at[np.isin(hashes >> np.uint64(1), known)], doc, offset))
+            hashes >>= np.uint64(1)
+            found.append(suffixes(raw, at[known[np.searchsorted(known[:-1], hashes)] == hashes], doc, offset))
         rows = np.concatenate(found)
         rows = rows[np.lexsort((rows["doc"], rows["high"], rows["low"], rows["left"], rows["right"]))]
         alike = rows[["right", "left", "low", "high"]]
@@ -270,7 +321,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         shared = lines["shared"].to_pylist()
         runs = [decoded(lengths, rest) for lengths, rest in zip(shared, lines["rest"].to_pylist())]
         order, lengths = merged(runs, shared)
-        owners = [np.frombuffer(x, SUFFIX.descr[1:]) for x in lines["owners"].to_pylist()]
+        owners = [owners_of(x) for x in lines["owners"].to_pylist()]
         ends = np.cumsum([0, *map(len, owners)])
         run_of, place = np.array(order, np.int64).reshape(-1, 2).T
         rows = np.concatenate(owners)[ends[run_of] + place]
@@ -279,19 +330,20 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return pa.table({"block": lines["block"], "hits": pa.array(replies, pa.binary())})
 
     def remove(block: pa.Table, replies: pa.Table) -> pa.Table:
-        covered = np.zeros(sum(len(raw) for _, _, raw, _ in texts_of(block)) + MATCH_BYTES + 1, np.int32)
+        total = sum(len(raw) for chunk in block["text"].chunks for raw in as_bytes(chunk))
+        starts = np.zeros(total + MATCH_BYTES, np.int32)  # shifted by MATCH_BYTES
         for reply in replies["hits"].to_pylist():
             found = np.frombuffer(reply, HITS)
             for shift in range(LEFT + 1):
-                starts = found["at"][found["shifts"] >> shift & 1 > 0].astype(np.int64) - shift
-                np.add.at(covered, starts, 1)
-                np.add.at(covered, starts + MATCH_BYTES, -1)
-        gone, rows = np.cumsum(covered) > 0, [None] * block.num_rows
+                starts[found["at"][found["shifts"] >> shift & 1 > 0].astype(np.int64) - shift + MATCH_BYTES] = 1
+        np.cumsum(starts, out=starts)
+        gone, rows = starts[MATCH_BYTES:] > starts[:total], [None] * block.num_rows
+        keys = block["key"].to_pylist()
         for row, _, raw, offset in texts_of(block):
             lost = gone[offset : offset + len(raw)]
             spans = int(np.count_nonzero(lost[1:] & ~lost[:-1])) + int(lost[:1].any())
             kept = np.frombuffer(raw, np.uint8)[~lost].tobytes()
-            rows[row] = (block["key"][row].as_py(), len(raw), int(lost.sum()), spans, kept)
+            rows[row] = (keys[row], len(raw), int(lost.sum()), spans, kept)
         return pa.Table.from_pylist([dict(zip(result.names, row)) for row in rows], schema=to_arrow_schema(result))
 
     listed = StructType([long_field("range"), long_field("block"), binary("hashes")])
