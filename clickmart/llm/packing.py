@@ -28,7 +28,7 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, St
 from clickmart.llm.texts import as_bytes, scratch_path
 
 SEQUENCE_TOKENS = 4096
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 700_000
 TOKEN_BYTES = 4
 
 
