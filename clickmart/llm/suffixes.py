@@ -268,7 +268,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     sample = docs.orderBy(F.xxhash64("key"), "key").limit(SPLITTER_DOCUMENTS).collect()
     rights = [suffixes(raw, anchors(raw)[0], 0, 0)["right"] for raw in (row.text.encode() for row in sample)]
     rights = np.sort(np.concatenate([np.array([], f"S{MATCH_BYTES}"), *rights]))
-    borders = np.unique(rights[np.arange(1, blocks) * len(rights) // blocks]) if len(rights) else rights
+    # Cut to the anchor, so that all suffixes with the same anchor lie in one range.
+    borders = np.unique(rights[np.arange(1, blocks) * len(rights) // blocks].astype(f"S{ANCHOR_BYTES}")) if len(rights) else rights
     hash_borders = np.array([(i << 64) // blocks for i in range(1, blocks)], np.uint64)
 
     docs = docs.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)))
