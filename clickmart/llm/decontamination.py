@@ -59,12 +59,13 @@ def windows(words: Column, size: int) -> Column:
     return F.when(F.size(words) > 0, F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size))))
 
 
-def same_slots(item: Column, text: Column, shift: Column) -> Column:
-    """Whether each value in the item's slots has a single value at the same places of the text."""
-    slots = F.filter(
-        F.sequence(F.lit(0), F.size(item) - 1),
-        lambda i: (is_number(F.get(item, i)) | is_marked(F.get(item, i))) & F.get(text, i + shift).isNotNull(),
-    )
+def same_slots(item: Column, text: Column, shift: Column, at: Column, size: int) -> Column:
+    """Whether each value in the item's slots has a single value at the same places of the text.
+
+    Only slots inside the windows that start at `at` count: elsewhere the two need not line up.
+    """
+    places = F.array_distinct(F.flatten(F.transform(at, lambda i: F.sequence(i, i + size - 1))))
+    slots = F.filter(places, lambda i: is_number(F.get(item, i)) | is_marked(F.get(item, i)))
     pairs = F.transform(slots, lambda i: F.struct(F.get(item, i), F.get(text, i + shift)))
     return F.size(F.array_distinct(pairs)) == F.size(F.array_distinct(F.transform(slots, lambda i: F.get(item, i))))
 
@@ -116,15 +117,15 @@ def leaked_items(
     aligned = (
         places.join(known, "hash")
         .groupBy(*identity, "item", "n_windows", (F.col("place") - F.col("at")).alias("shift"))
-        .agg(F.countDistinct("at").alias("matched"))
-        .select(*identity, "item", "shift", (F.col("matched") / F.col("n_windows")).alias("share"))
+        .agg(F.collect_set("at").alias("at"))
+        .select(*identity, "item", "shift", "at", (F.size("at") / F.col("n_windows")).alias("share"))
         .where(F.col("share") >= min_share)
     )
     item_words = items.select("item", F.col("words").alias("item_words"))
     return (
         texts.join(stored(aligned, "aligned"), identity)
         .join(item_words, "item")
-        .where(same_slots(F.col("item_words"), marked_words(F.col("text")), F.col("shift")))
+        .where(same_slots(F.col("item_words"), marked_words(F.col("text")), F.col("shift"), F.col("at"), window_words))
         .groupBy(*identity, "item")
         .agg(F.max("share").alias("share"))
     )
