@@ -2,12 +2,15 @@
 
 Texts are reduced to templates: numbers, names and units become placeholders.
 Windows of template words are joined by hash with those of the benchmark.
-Where enough of an item lines up with a text, the slots decide: a true copy
-puts the same new value wherever the item repeats an old one.
+Words put in or left out shift the rest of an item, so windows at nearby shifts
+count together. Where enough of an item lines up with a text, the slots decide:
+a true copy puts the same new value wherever the item repeats an old one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ MAX_BROADCAST_WINDOWS = 1_000_000
 
 #: Private characters mark names and units; numbers keep their leading digit.
 NAME, UNIT, END_OF_MARKS = "", "", ""
+#: Stands between the words of one name.
+JOINT = ""
 NUMBER = "0"
 UNITS = (
     "mm|cm|km|kg|mg|ml|m|g|l|kb|mb|gb|tb|ms|kw|kwh|mph|kph|hz|ghz|oz|lbs?|ft|inch(?:es)?|miles?|yards?"
@@ -30,12 +35,13 @@ UNITS = (
 def marked_words(text: Column) -> Column:
     """Lower-case words; names and units start with their mark, numbers with a digit.
 
-    A name is a capitalised word inside a sentence; a unit follows a number.
+    A name is a run of capitalised words inside a sentence; a unit follows a number.
     """
     text = F.regexp_replace(text, r"(?<=\d)[.,](?=\d)", "")
     text = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;:]\s)(?=\p{Lu}\p{Ll})", NAME)
+    text = F.regexp_replace(text, rf"({NAME}[\p{{L}}\p{{M}}\p{{N}}]++|\G(?!^)[\p{{L}}\p{{M}}\p{{N}}]++)\s{NAME}", f"$1{JOINT}")
     text = F.regexp_replace(text, rf"(?<=\d)\s?(?=(?i:{UNITS})\b)", f" {UNIT}")
-    return F.array_remove(F.split(F.lower(text), rf"[^\p{{L}}\p{{M}}\p{{N}}{NAME}{UNIT}]+"), "")
+    return F.array_remove(F.split(F.lower(text), rf"[^\p{{L}}\p{{M}}\p{{N}}{NAME}{UNIT}{JOINT}]+"), "")
 
 
 def is_number(word: Column) -> Column:
@@ -59,15 +65,64 @@ def windows(words: Column, size: int) -> Column:
     return F.when(F.size(words) > 0, F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size))))
 
 
-def same_slots(item: Column, text: Column, shift: Column, at: Column, size: int) -> Column:
-    """Whether each value in the item's slots has a single value at the same places of the text.
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is worked out once, however often `body` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
-    Only slots inside the windows that start at `at` count: elsewhere the two need not line up.
-    """
-    places = F.array_distinct(F.flatten(F.transform(at, lambda i: F.sequence(i, i + size - 1))))
+
+def slot_pairs(item: Column, text: Column, shift: Column, at: Column, size: int) -> Column:
+    """(value in the item, value in the text) for the item's slots inside the windows that start at `at`."""
+    places = F.array_distinct(F.flatten(F.transform(at, lambda i: F.sequence(i, F.least(i + size, F.size(item)) - 1))))
     slots = F.filter(places, lambda i: is_number(F.get(item, i)) | is_marked(F.get(item, i)))
-    pairs = F.transform(slots, lambda i: F.struct(F.get(item, i), F.get(text, i + shift)))
-    return F.size(F.array_distinct(pairs)) == F.size(F.array_distinct(F.transform(slots, lambda i: F.get(item, i))))
+    return F.transform(slots, lambda i: F.struct(F.get(item, i).alias("old"), F.get(text, i + shift).alias("new")))
+
+
+def covered(at: Column, size: int) -> Column:
+    """How many windows of an item are matched, counting those across an edit.
+
+    Windows between two matched ones count if these leave out at most one word
+    of the item, which was then replaced or has others beside it.
+    """
+    return F.aggregate(
+        F.array_sort(F.array_distinct(at)),
+        F.struct(F.lit(-2 * size).alias("last"), F.lit(0).alias("n")),
+        lambda done, i: F.struct(
+            i.alias("last"), (done["n"] + F.when(i - done["last"] <= size + 1, i - done["last"]).otherwise(1)).alias("n")
+        ),
+        lambda done: done["n"],
+    )
+
+
+def agreeing_windows(item: Column, text: Column, alignments: Column, size: int) -> Column:
+    """The item's windows that the text holds at nearby shifts with one new value for each old one.
+
+    The alignment with most windows comes first. Each other one adds its
+    windows if its values agree with those before; no window of the item or
+    of the text counts twice.
+    """
+
+    def add(done: Column, alignment: Column) -> Column:
+        shift = alignment["shift"]
+        unused = F.filter(
+            alignment["at"], lambda i: ~F.array_contains(done["at"], i) & ~F.array_contains(done["places"], i + shift)
+        )
+
+        def with_new(new: Column) -> Column:
+            pairs = F.array_distinct(F.concat(done["pairs"], slot_pairs(item, text, shift, new, size)))
+            return bound(pairs, lambda pairs: F.when(
+                F.size(pairs) == F.size(F.array_distinct(pairs["old"])),
+                F.struct(
+                    F.concat(done["at"], new).alias("at"),
+                    F.concat(done["places"], F.transform(new, lambda i: i + shift)).alias("places"),
+                    pairs.alias("pairs"),
+                ),
+            ).otherwise(done))
+
+        return bound(unused, with_new)
+
+    state = "at array<int>, places array<int>, pairs array<struct<old: string, new: string>>"
+    none = F.from_json(F.lit('{"at": [], "places": [], "pairs": []}'), state)
+    return F.aggregate(F.sort_array(alignments, asc=False), none, add, lambda done: done["at"])
 
 
 def benchmark_windows(items: DataFrame, size: int) -> DataFrame:
@@ -94,11 +149,12 @@ def leaked_items(
     """The benchmark items that each distinct text of `docs` holds.
 
     Returns text_hash and text_length (see `text_identity`), item, and share:
-    the part of the item's windows that follow each other in the text as they
-    do in the item, at least `min_share`.
+    the part of the item's windows that one region of the text holds, at least
+    `min_share`. Words may be put in, left out or replaced between them.
 
     An item of fewer than `window_words` words is found only where a text
-    consists of it. Null and empty texts or items match nothing. Repeated
+    consists of it. An edit with fewer than `window_words` words of the item on
+    one side loses that side, which can hide an item of few words. Null and empty texts or items match nothing. Repeated
     rows of either table change nothing, and other columns are left out.
     """
     identity = ["text_hash", "text_length"]
@@ -114,18 +170,27 @@ def leaked_items(
     places = texts.select(*identity, template(marked_words(F.col("text"))).alias("template")).select(
         *identity, F.posexplode(windows(F.col("template"), window_words)).alias("place", "hash")
     )
-    aligned = (
+    # A region is twice as long as an item and overlaps the next by half, so nearby shifts always share one.
+    item_key, length = ["item", "n_windows"], F.greatest("n_windows", F.lit(window_words))
+    region = F.floor(F.col("shift") / length)
+    regions = (
         places.join(known, "hash")
-        .groupBy(*identity, "item", "n_windows", (F.col("place") - F.col("at")).alias("shift"))
+        .groupBy(*identity, *item_key, (F.col("place") - F.col("at")).alias("shift"))
         .agg(F.collect_set("at").alias("at"))
-        .select(*identity, "item", "shift", "at", (F.size("at") / F.col("n_windows")).alias("share"))
-        .where(F.col("share") >= min_share)
+        .withColumn("region", F.explode(F.array(region, region - 1)))
+        .groupBy(*identity, *item_key, "region")
+        .agg(F.collect_list(F.struct(F.size("at").alias("n"), "shift", "at")).alias("alignments"))
+        .where(covered(F.flatten("alignments.at"), window_words) >= min_share * F.col("n_windows"))
+    )
+    item_words = items.select(*item_key, F.col("words").alias("item_words"))
+    agreeing = bound(
+        marked_words(F.col("text")), lambda words: agreeing_windows(F.col("item_words"), words, F.col("alignments"), window_words)
     )
-    item_words = items.select("item", F.col("words").alias("item_words"))
     return (
-        texts.join(stored(aligned, "aligned"), identity)
-        .join(item_words, "item")
-        .where(same_slots(F.col("item_words"), marked_words(F.col("text")), F.col("shift"), F.col("at"), window_words))
+        texts.join(stored(regions, "regions"), identity)
+        .join(item_words, item_key)
+        .select(*identity, "item", (covered(agreeing, window_words) / F.col("n_windows")).alias("share"))
+        .where(F.col("share") >= min_share)
         .groupBy(*identity, "item")
         .agg(F.max("share").alias("share"))
     )
