@@ -59,17 +59,30 @@ def template(words: Column) -> Column:
     )
 
 
-def windows(words: Column, size: int) -> Column:
-    """A hash for each window of `size` words; fewer words are one window, none have none."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
-    return F.when(F.size(words) > 0, F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size))))
-
-
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` of a value that is worked out once, however often `body` uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def is_crowded(window: Column, size: int) -> Column:
+    """Whether placeholders outnumber the words of a template's window, so that it says little."""
+    return 2 * F.size(F.filter(window, lambda w: w.isin(NUMBER, NAME, UNIT))) > size
+
+
+def windows(words: Column, size: int) -> Column:
+    """A hash for each window of `size` words; fewer words are one window, none have none.
+
+    It is that of the window's template, or of its very words where the template is crowded.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
+    hashes = lambda words, plain: F.transform(
+        starts,
+        lambda i: F.when(is_crowded(F.slice(plain, i, size), size), F.xxhash64(F.slice(words, i, size)))
+        .otherwise(F.xxhash64(F.slice(plain, i, size))),
+    )
+    return F.when(F.size(words) > 0, bound(template(words), lambda plain: hashes(words, plain)))
+
+
 def slot_pairs(item: Column, text: Column, shift: Column, at: Column, size: int) -> Column:
     """(value in the item, value in the text) for the item's slots inside the windows that start at `at`."""
     places = F.array_distinct(F.flatten(F.transform(at, lambda i: F.sequence(i, F.least(i + size, F.size(item)) - 1))))
@@ -125,11 +138,19 @@ def agreeing_windows(item: Column, text: Column, alignments: Column, size: int)
     return F.aggregate(F.sort_array(alignments, asc=False), none, add, lambda done: done["at"])
 
 
-def benchmark_windows(items: DataFrame, size: int) -> DataFrame:
-    """(item, n_windows, at, hash) of windows in which words outnumber placeholders or equal them."""
-    slots = F.size(F.filter(F.slice("template", F.col("at") + 1, size), lambda w: w.isin(NUMBER, NAME, UNIT)))
-    found = items.select("item", "n_windows", "template", F.posexplode(windows(F.col("template"), size)).alias("at", "hash"))
-    return found.where(2 * slots <= size).drop("template")
+def with_crowded(alignments: Column, crowded: Column, item: Column, text: Column, size: int) -> Column:
+    """The alignments, each with the crowded windows whose templates also match beside one that is not crowded."""
+
+    def extended(alignment: Column) -> Column:
+        same = lambda i: (i + alignment["shift"] >= 0) & (
+            template(F.slice(item, i + 1, size)) == template(F.slice(text, F.greatest(i + alignment["shift"], F.lit(0)) + 1, size))
+        )
+        at = F.when(
+            F.size(F.array_except(alignment["at"], crowded)) > 0, F.array_union(alignment["at"], F.filter(crowded, same))
+        ).otherwise(alignment["at"])
+        return bound(at, lambda at: F.struct(F.size(at).alias("n"), alignment["shift"].alias("shift"), at.alias("at")))
+
+    return F.when(F.size(crowded) > 0, F.transform(alignments, extended)).otherwise(alignments)
 
 
 def text_identity(text: Column) -> list[Column]:
@@ -159,16 +180,21 @@ def leaked_items(
     """
     identity = ["text_hash", "text_length"]
     texts = docs.select(*text_identity(F.col(text)), F.col(text).alias("text"))
-    items = benchmark.select(F.col(item).alias("item"), marked_words(F.col(item_text)).alias("words"))
-    items = items.where(F.size("words") > 0).select(
-        "*", template(F.col("words")).alias("template"), F.greatest(F.size("words") - window_words + 1, F.lit(1)).alias("n_windows")
+    items = benchmark.select(F.col(item).alias("item"), marked_words(F.col(item_text)).alias("item_words"))
+    items = items.where(F.size("item_words") > 0).withColumn(
+        "n_windows", F.greatest(F.size("item_words") - window_words + 1, F.lit(1))
     )
-    known = benchmark_windows(stored(items, "items"), window_words)
+    crowded = F.filter(
+        F.sequence(F.lit(0), F.col("n_windows") - 1),
+        lambda i: is_crowded(template(F.slice("item_words", i + 1, window_words)), window_words),
+    )
+    items = stored(items.withColumn("crowded", crowded), "items")
+    known = items.select("item", "n_windows", F.posexplode(windows(F.col("item_words"), window_words)).alias("at", "hash"))
     if known.count() <= MAX_BROADCAST_WINDOWS:
         known = F.broadcast(known)
 
-    places = texts.select(*identity, template(marked_words(F.col("text"))).alias("template")).select(
-        *identity, F.posexplode(windows(F.col("template"), window_words)).alias("place", "hash")
+    places = texts.select(*identity, marked_words(F.col("text")).alias("words")).select(
+        *identity, F.posexplode(windows(F.col("words"), window_words)).alias("place", "hash")
     )
     # A region is twice as long as an item and overlaps the next by half, so nearby shifts always share one.
     item_key, length = ["item", "n_windows"], F.greatest("n_windows", F.lit(window_words))
@@ -180,15 +206,15 @@ def leaked_items(
         .withColumn("region", F.explode(F.array(region, region - 1)))
         .groupBy(*identity, *item_key, "region")
         .agg(F.collect_list(F.struct(F.size("at").alias("n"), "shift", "at")).alias("alignments"))
-        .where(covered(F.flatten("alignments.at"), window_words) >= min_share * F.col("n_windows"))
-    )
-    item_words = items.select(*item_key, F.col("words").alias("item_words"))
-    agreeing = bound(
-        marked_words(F.col("text")), lambda words: agreeing_windows(F.col("item_words"), words, F.col("alignments"), window_words)
+        .join(items, item_key)
+        .where(covered(F.concat(F.flatten("alignments.at"), "crowded"), window_words) >= min_share * F.col("n_windows"))
     )
+    agreeing = bound(marked_words(F.col("text")), lambda words: agreeing_windows(
+        F.col("item_words"), words,
+        with_crowded(F.col("alignments"), F.col("crowded"), F.col("item_words"), words, window_words), window_words,
+    ))
     return (
         texts.join(stored(regions, "regions"), identity)
-        .join(item_words, item_key)
         .select(*identity, "item", (covered(agreeing, window_words) / F.col("n_windows")).alias("share"))
         .where(F.col("share") >= min_share)
         .groupBy(*identity, "item")
