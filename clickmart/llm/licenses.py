@@ -31,7 +31,8 @@ NAMES = """
 apache-2        apache     apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?
 apache-1.1      apache     apache(?: software)?(?: license)?(?: version| v)? ?1 1
 mit-0           mit        mit (?:0|no attribution)
-mit             mit        (?:mit|mit x11|x11 mit|expat)(?: license)?
+mit             mit        (?:mit|mit x11|x11 mit)(?: license)?
+mit             expat      expat(?: license)?
 x11             x11        x11(?: license)?
 agpl-3          affero     gnu affero general public license(?: version| v)? ?3(?: 0)?
 agpl-3          agpl       agpl(?: version| v)? ?3(?: 0)?
@@ -78,7 +79,8 @@ zlib            zlib       zlib(?: libpng)?(?: license)?
 libpng          libpng     libpng license
 unlicense       unlicense  unlicense
 wtfpl           wtfpl      wtfpl
-python-2        python     (?:python software foundation|psf|python) license(?: version| v)?(?: ?2(?: 0)?)?
+python-2        python     (?:python software foundation|python) license(?: version| v)?(?: ?2(?: 0)?)?
+python-2        psf        psf license(?: version| v)?(?: ?2(?: 0)?)?
 php-3           php        php license(?: version| v)? ?3(?: 01?)?
 ruby            ruby       ruby license
 postgresql      postgresql postgresql licen[cs]e
@@ -114,6 +116,43 @@ cc-by-nd        creative   creative commons attribution no ?deriv(?:ative)?s(?:
 cc-by           creative   creative commons attribution(?: [1-4] [05])?
 """.strip().splitlines()
 
+#: Label and SPDX identifier, as words, of licenses whose identifier is not one of the names.
+IDENTIFIERS = """
+epl-2           epl 2 0
+epl-1           epl 1 0
+eupl-1.2        eupl 1 2
+eupl            eupl 1 [01]
+cddl-1.1        cddl 1 1
+cddl-1          cddl 1 0
+cpl-1           cpl 1 0
+artistic-2      artistic 2 0
+artistic-1      artistic 1 0(?: perl| cl8)?
+mpl-1.1         mpl 1 1
+mpl             mpl 1 0
+lgpl-2          lgpl 2 0
+gpl-1           gpl 1 0
+agpl            agpl 1 0
+gfdl-1.3        gfdl 1 3
+gfdl-1.2        gfdl 1 2
+gfdl            gfdl 1 1
+boost-1         bsl 1 0
+libpng          libpng(?: 2 0)?
+python-2        (?:python|psf) 2 0
+php-3           php 3 01?
+ruby            ruby
+postgresql      postgresql
+openssl         openssl
+ms-pl           ms pl
+ms-rl           ms rl
+ofl-1.1         ofl 1 1
+odc-by          odc by 1 0
+pddl            pddl 1 0
+afl-3           afl 3 0
+bsl-1.1         busl 1 1
+sspl-1          sspl 1 0
+elastic-2       elastic 2 0
+""".strip().splitlines()
+
 #: How a name can stand in a text, from the surest form to the weakest, with the confidence in each.
 FORMS = (
     ("identifier", 1.0, "spdx license identifier {}"),
@@ -122,10 +161,13 @@ FORMS = (
     ("notice", 0.7, "(?:licen[cs]e|under the|subject to the|see the) {}|{} (?:licen[cs]ed?|terms|notice)"),
 )
 
+#: Names that also mean something else where they stand alone.
+AMBIGUOUS = {"artistic"}
+
 #: Label, keyword and wording of passages that a license is known by.
 WORDINGS = """
 mit             granted       permission is hereby granted free of charge to any person obtaining a copy
-isc             granted       permission to use copy modify and or distribute this software for any purpose
+isc             permission    permission to use copy modify and or distribute this software for any purpose
 bsd             redistribution redistribution and use in source and binary forms with or without modification
 gpl             redistribute  you can redistribute it and or modify it under the terms of the gnu general public license
 apache-2        compliance    you may not use this file except in compliance with the license
@@ -152,8 +194,15 @@ class Rule(NamedTuple):
     pattern: re.Pattern
 
 
+def full_name(label: str, name: str) -> str | None:
+    """The form of a name that tells a license by itself, as in a heading, if it has one."""
+    full = name.replace("(?: license)?", " license")
+    clear = "licen" in full or full.startswith("creative commons")
+    return full if clear and label not in AMBIGUOUS else None
+
+
 def rules() -> dict[bytes, list[Rule]]:
-    """All rules by keyword, each name in each form; a lower priority number wins."""
+    """All rules by keyword, each name in each form and, if clear, alone; a lower priority number wins."""
     found: dict[bytes, list[Rule]] = {}
     for line in WORDINGS:
         label, keyword, wording = line.split(None, 2)
@@ -164,6 +213,14 @@ def rules() -> dict[bytes, list[Rule]]:
         for priority, (form, confidence, frame) in enumerate(FORMS):
             pattern = re.compile(rb"(?<= )(?:%s)(?= )" % frame.replace("{}", f"(?:{name})").encode())
             found.setdefault(keyword.encode(), []).append(Rule(label, form, priority, confidence, pattern))
+        if full := full_name(label, name):
+            pattern = re.compile(rb"(?<= )(?:%s)(?= )" % full.encode())
+            found[keyword.encode()].append(Rule(label, "name", len(FORMS), 0.6, pattern))
+    for line in IDENTIFIERS:
+        label, identifier = line.split(None, 1)
+        form, confidence, frame = FORMS[0]
+        pattern = re.compile(rb"(?<= )(?:%s)(?= )" % frame.replace("{}", f"(?:{identifier})").encode())
+        found.setdefault(b"spdx", []).append(Rule(label, form, 0, confidence, pattern))
     return found
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -66,6 +67,48 @@ def test_licenses_overlap_and_phrases(spark):
     assert got[6].n_words == 1 and got[3].score == 0
 
 
+def examples(parsed):
+    """Texts that a parsed pattern matches, with every alternative and every optional part in one of them at least."""
+    found = [""]
+    for kind, value in parsed:
+        kind = str(kind)
+        if kind == "LITERAL":
+            parts = [chr(value)]
+        elif kind == "IN":
+            parts = [chr(v) if str(k) == "LITERAL" else "x" for k, v in value]
+        elif kind == "BRANCH":
+            parts = [e for branch in value[1] for e in examples(branch)]
+        elif kind == "SUBPATTERN":
+            parts = examples(value[-1])
+        elif kind == "MAX_REPEAT":
+            parts = [e * n for n in {value[0], value[0] + 1} for e in examples(value[2])]
+            parts = [p for p in dict.fromkeys(parts) if value[1] > value[0] or p]
+        else:
+            assert kind == "ASSERT", kind
+            continue
+        size = max(len(found), len(parts))
+        found = [found[i % len(found)] + parts[i % len(parts)] for i in range(size)] if size > 50 else [f + p for f in found for p in parts]
+    return found
+
+
+def test_every_license_rule_has_a_keyword_that_its_examples_hold():
+    for keyword, keyed in licenses.RULES.items():
+        for rule in keyed:
+            found = examples(re._parser.parse(rule.pattern.pattern.decode()))
+            assert all(keyword.decode() in example for example in found), (keyword, rule)
+
+
+def test_licenses_by_other_names_headings_and_identifiers():
+    labels = {
+        "Licensed under the Expat license": "mit", "See the PSF license": "python-2",
+        "GNU General Public License version 3": "gpl-3", "Mozilla Public License 2.0": "mpl-2", "The MIT License": "mit",
+        "SPDX-License-Identifier: EPL-2.0": "epl-2", "SPDX-License-Identifier: EUPL-1.2": "eupl-1.2",
+        "SPDX-License-Identifier: CDDL-1.0": "cddl-1", "SPDX-License-Identifier: Artistic-2.0": "artistic-2",
+        "The film takes some artistic license": "",
+    }
+    assert {text: licenses.scan(text.encode())[5] for text in labels} == labels
+
+
 def test_disguised_words_are_restored_and_scored(spark):
     # Made-up texts and labels; "zorgle" stands for an insult.
     clean = [f"a calm text about river number {i} and the {w} garden" for i in range(30) for w in ("old", "green")]
