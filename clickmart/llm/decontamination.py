@@ -69,18 +69,28 @@ def is_crowded(window: Column, size: int) -> Column:
     return 2 * F.size(F.filter(window, lambda w: w.isin(NUMBER, NAME, UNIT))) > size
 
 
+def has_crowded(plain: Column, size: int) -> Column:
+    """Whether any window of a template is crowded; most texts have none and need no look at each window."""
+    slots = F.filter(F.transform(plain, lambda w, i: F.when(w.isin(NUMBER, NAME, UNIT), i)), lambda i: i.isNotNull())
+    return bound(slots, lambda slots: F.exists(
+        F.transform(slots, lambda i, k: F.coalesce(F.get(slots, k + size // 2) - i < size, F.lit(False))), lambda near: near
+    ))
+
+
 def windows(words: Column, size: int) -> Column:
     """A hash for each window of `size` words; fewer words are one window, none have none.
 
     It is that of the window's template, or of its very words where the template is crowded.
     """
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
-    hashes = lambda words, plain: F.transform(
+    of_template = lambda plain: F.transform(starts, lambda i: F.xxhash64(F.slice(plain, i, size)))
+    of_either = lambda plain: F.transform(
         starts,
         lambda i: F.when(is_crowded(F.slice(plain, i, size), size), F.xxhash64(F.slice(words, i, size)))
         .otherwise(F.xxhash64(F.slice(plain, i, size))),
     )
-    return F.when(F.size(words) > 0, bound(template(words), lambda plain: hashes(words, plain)))
+    hashes = lambda plain: F.when(has_crowded(plain, size), of_either(plain)).otherwise(of_template(plain))
+    return F.when(F.size(words) > 0, bound(template(words), hashes))
 
 
 def slot_pairs(item: Column, text: Column, shift: Column, at: Column, size: int) -> Column:
