@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField, StructType
 
-from clickmart.llm.texts import as_bytes
+from clickmart.llm.texts import as_bytes, stored
 
 TRAINING_DOCUMENTS = 20_000
 MIN_CHANCE = 0.5
@@ -30,6 +30,8 @@ GIST_WORDS = 3
 PREFIX_LENGTHS = (4, 5, 6)
 CACHED_TOKENS = 500_000
 MAX_DECODED_BYTES = 60
+VOCABULARY_WORDS = 50_000
+LONGEST_WORD = 30
 
 #: Letters that a digit or sign can stand for.
 LOOKALIKES = {
@@ -85,11 +87,30 @@ def readings(token: bytes) -> list[list[tuple[bytes, float]]]:
     return units
 
 
-def restored(token: bytes, model: list) -> bytes:
+def parted(letters: bytes, words: dict[bytes, float]) -> list[bytes]:
+    """The likeliest words of a spaced-out run: at each gap, the best path takes a word border or nothing.
+
+    `words` holds log probabilities; others cost as much as the rarest, and more for each letter.
+    """
+    rarest = min(words.values(), default=0.0)
+    best = [(0.0, 0)]
+    for end in range(1, len(letters) + 1):
+        best.append(max(
+            (best[at][0] + words.get(letters[at:end], rarest - 3.0 * (end - at)), at)
+            for at in range(max(0, end - LONGEST_WORD), end)
+        ))
+    found, end = [], len(letters)
+    while end:
+        found.append(letters[best[end][1] : end])
+        end = best[end][1]
+    return found
+
+
+def restored(lattice: list[list[tuple[bytes, float]]], model: list) -> bytes:
     """The likeliest plain form of a token, by Viterbi search over its lattice."""
-    best = {(0, 0): (0.0, b"")}
-    for unit in [*readings(token), [(b" ", 0.0)]]:
-        ahead: dict[tuple[int, int], tuple[float, bytes]] = {}
+    best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
+    for unit in [*lattice, [(b" ", 0.0)]]:
+        ahead: dict[tuple[int, int], tuple[float, tuple]] = {}
         for (one, two), (score, done) in best.items():
             for reading, cost in unit:
                 a, b, total = one, two, score + cost
@@ -97,18 +118,28 @@ def restored(token: bytes, model: list) -> bytes:
                     total += model[a][b][code]
                     a, b = b, code
                 if (a, b) not in ahead or ahead[a, b][0] < total:
-                    ahead[a, b] = (total, done + reading)
+                    ahead[a, b] = (total, (done, reading))
         best = ahead
-    return max(best.values())[1].strip()
+    path, found = max(best.values(), key=lambda end: end[0])[1], []
+    while path:
+        path, reading = path
+        found.append(reading)
+    return b"".join(reversed(found)).strip()
+
 
+def plain_words(token: bytes, model: list, words: dict[bytes, float] | None = None) -> list[bytes]:
+    """The words of a lower-case token; parts with digits, signs or long runs of a letter are restored first.
 
-def plain_words(token: bytes, model: list) -> list[bytes]:
-    """The words of a lower-case token; one with digits, signs or long runs of a letter is restored first."""
+    A spaced-out run is one word, or is parted into the likeliest of `words` if they are given.
+    """
+    if SPACED.fullmatch(token):
+        drawn = re.findall(rb"[a-z]+", restored(readings(token[::2]), model))
+        return [word for letters in drawn for word in parted(letters, words)] if words else drawn
     core = token.strip(EDGES)
     if core.isalpha() and not re.search(rb"([a-z])\1\1", core):
         return [core]
     if any(c < 128 for c in core) and re.search(rb"[a-z]", core) and len(token) <= MAX_DECODED_BYTES:
-        return re.findall(rb"[a-z\x80-\xff]+", restored(token.rstrip(EDGES).lstrip(b".,;:?\"'"), model)) + [core]
+        return re.findall(rb"[a-z\x80-\xff]+", restored(readings(token.rstrip(EDGES).lstrip(b".,;:?\"'")), model)) + [core]
     return re.findall(rb"[a-z\x80-\xff]+", core)
 
 
@@ -118,21 +149,21 @@ def signs(word: bytes) -> list[bytes]:
 
 
 def tokens(text: bytes) -> set[bytes]:
-    """Distinct lower-case tokens, and spaced-out words drawn together."""
+    """Distinct lower-case tokens, and runs of spaced-out characters."""
     text = text.lower()
     found = set(text.split())
-    found.update(re.sub(rb"[ ._*-]", b"", match) for match in SPACED.findall(text))
+    found.update(SPACED.findall(text))
     return found
 
 
 class Scores(dict):
     """The chance that each token makes a text toxic, found when first asked for."""
 
-    def __init__(self, learned: dict[bytes, float], model: list):
-        self.learned, self.model = learned, model
+    def __init__(self, learned: dict[bytes, float], model: list, words: dict[bytes, float]):
+        self.learned, self.model, self.words = learned, model, words
 
     def __missing__(self, token: bytes) -> float:
-        known = [self.learned[s] for word in plain_words(token, self.model) for s in signs(word) if s in self.learned]
+        known = [self.learned[s] for word in plain_words(token, self.model, self.words) for s in signs(word) if s in self.learned]
         self[token] = chance = max(known, default=0.0)
         return chance
 
@@ -147,8 +178,8 @@ def gist(texts: pa.Array) -> pa.Array:
     return pa.array(found, pa.int64())
 
 
-def learned_signs(labelled: DataFrame, model: list) -> dict[bytes, float]:
-    """Signs of toxic texts, with a cautious estimate of how often each is right.
+def learned_signs(labelled: DataFrame, model: list) -> tuple[dict[bytes, float], dict[bytes, float]]:
+    """Signs of toxic texts, with a cautious estimate of how often each is right, and log probabilities of common words.
 
     Of near copies one text counts, else every word of a text with many
     copies would look like a sign. A word's beginning is a sign only if more
@@ -172,13 +203,18 @@ def learned_signs(labelled: DataFrame, model: list) -> dict[bytes, float]:
     lower = (share + spread / 2 - CAUTION * F.sqrt(share * (1 - share) / F.col("n") + spread / (4 * F.col("n")))) / (1 + spread)
     once = labelled.groupBy(gist("text").alias("gist")).agg(F.min(F.struct("text", "label")).alias("row")).select("row.*")
     counts = once.mapInArrow(count, schema).groupBy("sign").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
+    counts = stored(counts, "signs")
+    common = counts.where(~F.endswith("sign", F.lit(b"-"))).orderBy(F.desc("n"), "sign").limit(VOCABULARY_WORDS).collect()
+    total = sum(row.n for row in common)
     rows = {bytes(row.sign): row for row in counts.withColumn("chance", lower).where(F.col("chance") >= MIN_CHANCE).collect()}
     single = {
         sign
         for word, row in rows.items() if not word.endswith(b"-")
         for sign in signs(word)[1:] if sign in rows and 2 * row.toxic > rows[sign].toxic
     }
-    return {sign: row.chance for sign, row in rows.items() if sign not in single}
+    learned = {sign: row.chance for sign, row in rows.items() if sign not in single}
+    words = {bytes(row.sign): math.log(row.n / total) for row in common}
+    return learned, {word: math.log(0.5 / total) for word in learned if not word.endswith(b"-")} | words
 
 
 def score_toxicity(
@@ -206,11 +242,11 @@ def score_toxicity(
     sample = F.broadcast(sample.limit(TRAINING_DOCUMENTS))
     model = character_model(docs, text).tolist()
     labelled = docs.join(sample, docs[key] == sample["key"]).select(docs[text].alias("text"), "label")
-    learned = learned_signs(labelled, model)
+    learned, words = learned_signs(labelled, model)
 
     @F.arrow_udf(DoubleType())
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        chances = Scores(learned, model)
+        chances = Scores(learned, model, words)
         for texts in batches:
             found = []
             for raw in as_bytes(texts):
