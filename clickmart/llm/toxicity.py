@@ -29,7 +29,6 @@ CAUTION = 3.0
 GIST_WORDS = 3
 PREFIX_LENGTHS = (4, 5, 6)
 CACHED_TOKENS = 500_000
-MAX_DECODED_BYTES = 60
 VOCABULARY_WORDS = 50_000
 LONGEST_WORD = 30
 
@@ -48,6 +47,8 @@ CODES = bytes(
 )
 N_CODES = 29
 SPACED = re.compile(rb"(?<!\S)[a-z0-9@$!|+(](?:[ ._*-][a-z0-9@$!|+(]){2,}(?!\S)")
+#: Signs that join words; none of them stands for a letter.
+JOINTS = re.compile(rb"[.,;:?/\\_=&#~*%<>\[\]{}\"'-]+")
 RUNS = re.compile(rb"([a-z])\1{2,}|.", re.DOTALL)
 
 
@@ -138,9 +139,12 @@ def plain_words(token: bytes, model: list, words: dict[bytes, float] | None = No
     core = token.strip(EDGES)
     if core.isalpha() and not re.search(rb"([a-z])\1\1", core):
         return [core]
-    if any(c < 128 for c in core) and re.search(rb"[a-z]", core) and len(token) <= MAX_DECODED_BYTES:
-        return re.findall(rb"[a-z\x80-\xff]+", restored(readings(token.rstrip(EDGES).lstrip(b".,;:?\"'")), model)) + [core]
-    return re.findall(rb"[a-z\x80-\xff]+", core)
+    found = [core] if re.search(rb"[a-z]", core) else []
+    for part in JOINTS.split(token):
+        if re.search(rb"[a-z]", part) and re.search(rb"[0-9@$!|+(]|([a-z])\1\1", part.rstrip(EDGES)):
+            part = restored(readings(part.rstrip(EDGES)), model)
+        found += re.findall(rb"[a-z\x80-\xff]+", part)
+    return found
 
 
 def signs(word: bytes) -> list[bytes]:

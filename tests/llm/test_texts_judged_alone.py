@@ -121,14 +121,15 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert set(by_id(toxicity.score_toxicity(docs, labels.limit(0)), "toxicity").values()) == {0.0}
 
 
-def test_disguised_words_beside_others_in_a_run(spark):
+def test_disguised_words_beside_others_in_a_run_or_long_token(spark):
     # Made-up texts and labels; "zorgle" stands for an insult.
     clean = [f"you are a calm man by river number {i} and the {w} garden" for i in range(30) for w in ("old", "green")]
     toxic = [f"you {w} zorgle of case {i}" for i in range(30) for w in ("total", "utter")]
-    rows = ["you are a z o r g l e man", "y o u z o r g l e", "t h e r i v e r"]
+    path = "-".join(["river"] * 20)
+    rows = ["you are a z o r g l e man", "y o u z o r g l e", f"{path}/z0rgle/{path}", "t h e r i v e r", "0a1b" * 50_000]
     labels = spark.createDataFrame([(i, int(i >= 60)) for i in range(120)], "doc_id long, toxic int")
     got = by_id(toxicity.score_toxicity(texts(spark, *clean, *toxic, *rows), labels), "toxicity")
-    assert [got[i] > 0.5 for i in range(120, 123)] == [True, True, False]
+    assert [got[i] > 0.5 for i in range(120, 125)] == [True, True, True, False, False]
 
 
 def test_toxicity_on_held_out_documents(spark):
