@@ -12,6 +12,7 @@ from clickmart.llm import (
     decontamination,
     licenses,
     likelihood,
+    minhash,
     packing,
     quality,
     sharding,
@@ -35,6 +36,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document by word shingles in common; the document with the group's smallest id is kept."""
+    groups = minhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in the packed training sequences."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
