@@ -28,6 +28,8 @@ def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
+LOAD_ID = ("load_id", StringType())
+
 EVENT_COLUMNS = (
     ("event_id", LongType()),
     ("session_id", LongType()),
@@ -51,6 +53,9 @@ EVENT_COLUMNS = (
 RAW_EVENTS = _schema(*EVENT_COLUMNS)
 BRONZE_EVENTS = _schema(*EVENT_COLUMNS, ("yyyymm", IntegerType()))
 EVENT_QUARANTINE = _schema(*EVENT_COLUMNS, ("reason", StringType()))
+#: Stored rows name the delivery that brought them, so that it can be repeated.
+STORED_EVENTS = _schema(*EVENT_COLUMNS, LOAD_ID, ("yyyymm", IntegerType()))
+STORED_EVENT_QUARANTINE = _schema(*EVENT_COLUMNS, ("reason", StringType()), LOAD_ID)
 
 ORDER_COLUMNS = (
     ("order_id", StringType()),
@@ -72,6 +77,8 @@ ORDER_COLUMNS = (
 RAW_ORDERS = _schema(*ORDER_COLUMNS)
 BRONZE_ORDERS = _schema(*ORDER_COLUMNS, ("yyyymm", IntegerType()))
 ORDER_QUARANTINE = _schema(*ORDER_COLUMNS, ("reason", StringType()))
+STORED_ORDERS = _schema(*ORDER_COLUMNS, LOAD_ID, ("yyyymm", IntegerType()))
+STORED_ORDER_QUARANTINE = _schema(*ORDER_COLUMNS, ("reason", StringType()), LOAD_ID)
 
 CHANNELS = _schema(
     ("channel_name", StringType()),
@@ -120,6 +127,9 @@ REVENUE_STATE_COLUMNS = (
 )
 REVENUE_STATES = _schema(*REVENUE_STATE_COLUMNS)
 GOLD_REVENUE = _schema(*REVENUE_STATE_COLUMNS, ("yyyymm", IntegerType()))
+GOLD_ENRICHED_REVENUE = _schema(
+    *REVENUE_STATE_COLUMNS[:4], ("channel_type", StringType()), ("monthly_budget_rub", MONEY), ("yyyymm", IntegerType())
+)
 
 
 def names(schema: StructType) -> list[str]:
@@ -129,15 +139,3 @@ def names(schema: StructType) -> list[str]:
 def sql_columns(schema: StructType) -> str:
     """Column list for a CREATE TABLE statement."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-
-
-def with_fields(schema: StructType, *fields: tuple[str, object]) -> StructType:
-    """`schema` with more nullable columns appended."""
-    return StructType(list(schema.fields) + [StructField(n, t, True) for n, t in fields])
-
-
-BATCH_ID = ("batch_id", LongType())
-STREAM_EVENTS = with_fields(BRONZE_EVENTS, BATCH_ID)
-STREAM_EVENT_QUARANTINE = with_fields(EVENT_QUARANTINE, BATCH_ID)
-STREAM_ORDERS = with_fields(BRONZE_ORDERS, BATCH_ID)
-STREAM_ORDER_QUARANTINE = with_fields(ORDER_QUARANTINE, BATCH_ID)

@@ -10,15 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions import schemas
 from clickmart.functions.expressions import percent, utc_date
 from clickmart.operators import channels, dedup, ingest, revenue, sessions
 from clickmart.sources.warehouse import Warehouse
-from clickmart.streaming import revenue as revenue_stream
-from clickmart.streaming import sessions as session_stream
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 EVENTS_TABLE = "raw_app_events"
@@ -32,36 +30,57 @@ MART_TABLE = "mart_daily_revenue"
 MART_SORT = ("revenue_date", "channel")
 
 
-def load_bronze_events(wh: Warehouse, raw: DataFrame, as_of: dt.datetime, mode: str = "append") -> tuple[str, str]:
+def store(wh: Warehouse, rows: DataFrame, table: str, schema, sort, partition_col, mode: str, load_id: str | None) -> str:
+    if mode == "overwrite":
+        rows = rows.withColumn("load_id", F.lit(load_id).cast("string"))
+        return wh.write(rows, BRONZE, table, schema, sort, mode, partition_col)
+    return wh.append_load(rows, BRONZE, table, schema, load_id, sort, partition_col)
+
+
+def load_bronze_events(
+    wh: Warehouse, raw: DataFrame, as_of: dt.datetime | Column, mode: str = "append", load_id: str | None = None
+) -> tuple[str, str]:
     """Conform raw events, append accepted rows month-partitioned, quarantine the rest.
 
-    The quarantine pass filters on NULL tests, which Parquet answers from
-    row-group null counts, so it skips nearly all of a clean input.
+    A delivery with a `load_id` can be loaded again, also after a failure,
+    without doubling rows. The quarantine pass filters on NULL tests, which
+    Parquet answers from row-group null counts, so it skips nearly all of a
+    clean input.
     """
-    accepted = wh.write(
-        ingest.accept_events(raw, as_of), BRONZE, EVENTS_TABLE, schemas.BRONZE_EVENTS, ingest.event_sort(), mode
-    )
-    return accepted, quarantine_bronze_events(wh, raw, mode)
+    accepted = ingest.accept_events(raw, as_of)
+    name = store(wh, accepted, EVENTS_TABLE, schemas.STORED_EVENTS, ingest.event_sort(), "yyyymm", mode, load_id)
+    return name, quarantine_bronze_events(wh, raw, mode, load_id)
 
 
-def quarantine_bronze_events(wh: Warehouse, raw: DataFrame, mode: str = "append") -> str:
+def quarantine_bronze_events(wh: Warehouse, raw: DataFrame, mode: str = "append", load_id: str | None = None) -> str:
     """Store the raw events that cannot be loaded, each with its reason."""
     rejected = ingest.quarantine_events(raw)
-    return wh.write(rejected, BRONZE, EVENTS_QUARANTINE, schemas.EVENT_QUARANTINE, (), mode, None)
+    return store(wh, rejected, EVENTS_QUARANTINE, schemas.STORED_EVENT_QUARANTINE, (), None, mode, load_id)
 
 
-def load_bronze_orders(wh: Warehouse, raw: DataFrame, as_of: dt.datetime, mode: str = "append") -> tuple[str, str]:
-    """Conform raw orders, append accepted rows month-partitioned, quarantine bad currencies."""
-    accepted = wh.write(
-        ingest.accept_orders(raw, as_of), BRONZE, ORDERS_TABLE, schemas.BRONZE_ORDERS, ingest.order_sort(), mode
-    )
-    return accepted, quarantine_bronze_orders(wh, raw, mode)
+def load_bronze_orders(
+    wh: Warehouse, raw: DataFrame, as_of: dt.datetime | Column, mode: str = "append", load_id: str | None = None
+) -> tuple[str, str]:
+    """Conform raw orders, append accepted rows month-partitioned, quarantine bad currencies; see `load_bronze_events`."""
+    accepted = ingest.accept_orders(raw, as_of)
+    name = store(wh, accepted, ORDERS_TABLE, schemas.STORED_ORDERS, ingest.order_sort(), "yyyymm", mode, load_id)
+    return name, quarantine_bronze_orders(wh, raw, mode, load_id)
 
 
-def quarantine_bronze_orders(wh: Warehouse, raw: DataFrame, mode: str = "append") -> str:
+def quarantine_bronze_orders(wh: Warehouse, raw: DataFrame, mode: str = "append", load_id: str | None = None) -> str:
     """Store the order rows with a malformed currency."""
     rejected = ingest.quarantine_orders(raw)
-    return wh.write(rejected, BRONZE, ORDERS_QUARANTINE, schemas.ORDER_QUARANTINE, (), mode, None)
+    return store(wh, rejected, ORDERS_QUARANTINE, schemas.STORED_ORDER_QUARANTINE, (), None, mode, load_id)
+
+
+def bronze_events(wh: Warehouse) -> DataFrame:
+    """The stored events of all loads, batch and streamed."""
+    return wh.read(BRONZE, EVENTS_TABLE).select(*schemas.names(schemas.BRONZE_EVENTS))
+
+
+def bronze_orders(wh: Warehouse) -> DataFrame:
+    """The stored order rows of all loads, batch and streamed."""
+    return wh.read(BRONZE, ORDERS_TABLE).select(*schemas.names(schemas.BRONZE_ORDERS))
 
 
 def compact_bronze_events(wh: Warehouse, months: set[int] | None = None) -> str:
@@ -75,7 +94,7 @@ def compact_bronze_events(wh: Warehouse, months: set[int] | None = None) -> str:
     for month in todo:
         part = wh.read(BRONZE, EVENTS_TABLE).where(F.col("yyyymm") == month)
         wh.replace_partitions(
-            dedup.events_latest(part), BRONZE, EVENTS_TABLE, schemas.BRONZE_EVENTS, ingest.event_sort(), scope={month}
+            dedup.events_latest(part), BRONZE, EVENTS_TABLE, schemas.STORED_EVENTS, ingest.event_sort(), scope={month}
         )
     return wh.table_name(BRONZE, EVENTS_TABLE)
 
@@ -86,18 +105,6 @@ def build_session_table(wh: Warehouse, events: DataFrame) -> str:
     return wh.write(facts, SILVER, SESSIONS_TABLE, schemas.SILVER_SESSIONS, sessions.SESSION_SORT, "overwrite")
 
 
-def publish_streamed_sessions(wh: Warehouse) -> str:
-    """Bring the session table that reports read up to the last completed micro-batch."""
-    facts = sessions.with_session_month(session_stream.current_sessions(wh))
-    return wh.write(facts, SILVER, SESSIONS_TABLE, schemas.SILVER_SESSIONS, sessions.SESSION_SORT, "overwrite")
-
-
-def publish_streamed_mart(wh: Warehouse) -> str:
-    """Bring the revenue mart that reports read up to the last completed micro-batch."""
-    states = revenue.with_revenue_month(revenue_stream.current_mart(wh))
-    return wh.write(states, GOLD, MART_TABLE, schemas.GOLD_REVENUE, MART_SORT, "overwrite")
-
-
 def daily_report(wh: Warehouse) -> DataFrame:
     """Traffic, conversion and revenue per day, read from the stored sessions and mart."""
     traffic = wh.read(SILVER, SESSIONS_TABLE).groupBy(F.col("session_date").alias("dt")).agg(
@@ -161,8 +168,8 @@ def warehouse_refresh(
     ev, ev_q = load_bronze_events(wh, raw_events, as_of, mode="overwrite")
     od, od_q = load_bronze_orders(wh, raw_orders, as_of, mode="overwrite")
     ch = publish_channels(wh, dim_channels, channel_updates)
-    se = build_session_table(wh, wh.read(BRONZE, EVENTS_TABLE))
-    mart = refresh_revenue_mart(wh, wh.read(BRONZE, ORDERS_TABLE))
+    se = build_session_table(wh, bronze_events(wh))
+    mart = refresh_revenue_mart(wh, bronze_orders(wh))
     return {
         "events_loaded": ev,
         "events_quarantined": ev_q,

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.functions import schemas
-from clickmart.functions.expressions import DEFAULT_AS_OF, as_utc
+from clickmart.functions.expressions import DEFAULT_AS_OF, as_utc, ts_lit
 from clickmart.operators import channels, cohorts, customers, dedup, engagement, ingest, quality, revenue, sessions
-from clickmart.plans import jobs
+from clickmart.plans import increments, jobs
 from clickmart.sources import raw
 from clickmart.sources.warehouse import Warehouse
 
@@ -76,7 +76,7 @@ def _bronze_orders_run(spark: SparkSession, data_dir: str, as_of) -> Warehouse:
 def run_load_bronze_events(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Load raw events to the bronze table and return the stored rows."""
     wh = _bronze_events_run(spark, data_dir, as_of)
-    return wh.read(jobs.BRONZE, jobs.EVENTS_TABLE).select(*schemas.names(schemas.BRONZE_EVENTS))
+    return jobs.bronze_events(wh)
 
 
 def run_quarantine_bronze_events(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -89,7 +89,7 @@ def run_quarantine_bronze_events(spark: SparkSession, data_dir: str, as_of=DEFAU
 def run_load_bronze_orders(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Load raw orders to the bronze table and return the stored rows."""
     wh = _bronze_orders_run(spark, data_dir, as_of)
-    return wh.read(jobs.BRONZE, jobs.ORDERS_TABLE).select(*schemas.names(schemas.BRONZE_ORDERS))
+    return jobs.bronze_orders(wh)
 
 
 def run_quarantine_bronze_orders(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -119,7 +119,7 @@ def run_compact_bronze_events(spark: SparkSession, data_dir: str, as_of=DEFAULT_
     """Load raw events to bronze, compact the table in place, and return its content."""
     wh = _bronze_events_run(spark, data_dir, as_of)
     jobs.compact_bronze_events(wh)
-    return wh.read(jobs.BRONZE, jobs.EVENTS_TABLE).select(*schemas.names(schemas.BRONZE_EVENTS))
+    return jobs.bronze_events(wh)
 
 
 # Silver ------------------------------------------------------------------------------------
@@ -132,7 +132,7 @@ def run_assign_session_keys(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
 def run_build_sessions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Rebuild the session fact table from bronze and return it as stored."""
     wh = _bronze_events_run(spark, data_dir, as_of)
-    jobs.build_session_table(wh, wh.read(jobs.BRONZE, jobs.EVENTS_TABLE))
+    jobs.build_session_table(wh, jobs.bronze_events(wh))
     return wh.read(jobs.SILVER, jobs.SESSIONS_TABLE).select(*schemas.names(schemas.SESSIONS))
 
 
@@ -251,14 +251,14 @@ def run_revenue_states_sketch(spark: SparkSession, data_dir: str, as_of=DEFAULT_
 def run_refresh_revenue_mart(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Load orders to bronze, rebuild the mart, and return its states as stored."""
     wh = _bronze_orders_run(spark, data_dir, as_of)
-    jobs.refresh_revenue_mart(wh, wh.read(jobs.BRONZE, jobs.ORDERS_TABLE))
+    jobs.refresh_revenue_mart(wh, jobs.bronze_orders(wh))
     return wh.read(jobs.GOLD, jobs.MART_TABLE).select(*schemas.names(schemas.REVENUE_STATES))
 
 
 def run_compact_revenue_states(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Append states per load day to the mart, fold them in place, return the mart."""
     wh = _bronze_orders_run(spark, data_dir, as_of)
-    jobs.append_revenue_states_by_load_day(wh, wh.read(jobs.BRONZE, jobs.ORDERS_TABLE))
+    jobs.append_revenue_states_by_load_day(wh, jobs.bronze_orders(wh))
     jobs.compact_revenue_mart(wh)
     return wh.read(jobs.GOLD, jobs.MART_TABLE).select(*schemas.names(schemas.REVENUE_STATES))
 
@@ -352,3 +352,23 @@ def run_cohort_revenue(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 def run_related_products(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
     """The products most often viewed in the same sessions as each product."""
     return customers.related_products(latest_events(spark, data_dir, as_of, ("session_id", "product_id")), k)
+
+
+# Incremental loads -----------------------------------------------------------------------
+
+def warehouse_before(spark: SparkSession, data_dir: str, as_of: dt.datetime, cutoff: dt.datetime) -> Warehouse:
+    """A warehouse whose tables are built from the rows loaded before `cutoff`."""
+    wh = Warehouse.fresh(spark, "incremental")
+    is_old = F.coalesce("loaded_at", ts_lit(as_of)) < ts_lit(cutoff)
+    jobs.load_bronze_events(wh, raw.raw_events(spark, data_dir).where(is_old), as_of)
+    jobs.load_bronze_orders(wh, raw.raw_orders(spark, data_dir).where(is_old), as_of)
+    jobs.build_session_table(wh, jobs.bronze_events(wh))
+    jobs.refresh_revenue_mart(wh, jobs.bronze_orders(wh))
+    return wh
+
+
+def run_incremental_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Take in the rows loaded from `cutoff` on; report what changed in sessions and revenue, month by month."""
+    as_of, cutoff = as_utc(as_of), as_utc(cutoff)
+    wh = warehouse_before(spark, data_dir, as_of, cutoff)
+    return increments.incremental_refresh(wh, raw.raw_events(spark, data_dir), raw.raw_orders(spark, data_dir), as_of, cutoff)

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickmart.functions import schemas
@@ -109,43 +110,45 @@ class Warehouse:
             ordered.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
             .insertInto(name)
         )
+        self.spark.catalog.refreshTable(name)  # a micro-batch has a session of its own
         return name
 
-    def write_batch(
+    def append_load(
         self,
         df: DataFrame,
         layer: str,
         table: str,
         schema: StructType,
-        batch_id: int,
-        partition_cols: Sequence[str] = (),
+        load_id: str | None = None,
         sort_cols: Sequence[str | Column] = (),
+        partition_col: str | None = "yyyymm",
     ) -> str:
-        """Write one micro-batch idempotently: replace only the partitions of `batch_id`.
+        """Append the rows of one delivery, named `load_id` in the table's column of that name.
 
-        The table is partitioned by `batch_id` first, then `partition_cols`.
-        The insert names the batch id as a static partition, so a replayed
-        batch rewrites exactly its own partitions with the same rows and
-        leaves other batches alone.
+        A delivery can be repeated, also after a failure: rows that it left
+        before are taken out first. Without a name, the rows are always new.
         """
-        name = self.create_table(layer, table, schema, ["batch_id", *partition_cols])
-        columns = [c for c in schemas.names(schema) if c != "batch_id"]
-        ordered = df.select(*columns)
-        if partition_cols or sort_cols:
-            ordered = ordered.sortWithinPartitions(*partition_cols, *sort_cols)
-        view = f"_batch_{uuid.uuid4().hex[:12]}"
-        ordered.createOrReplaceTempView(view)
-        spec = ", ".join([f"`batch_id` = {int(batch_id)}", *[f"`{c}`" for c in partition_cols]])
-        data_cols = ", ".join(f"`{c}`" for c in columns if c not in partition_cols)
-        part_cols = "".join(f", `{c}`" for c in partition_cols)
-        try:
-            df.sparkSession.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {data_cols}{part_cols} FROM `{view}`"
-            )
-        finally:
-            df.sparkSession.catalog.dropTempView(view)
-        self.spark.catalog.refreshTable(name)  # a batch has its own session; readers here may know replaced files
-        return name
+        if load_id is None:
+            load_id = uuid.uuid4().hex
+        elif self.exists(layer, table):
+            self.remove_load(df, layer, table, schema, load_id, sort_cols, partition_col)
+        return self.write(df.withColumn("load_id", F.lit(load_id)), layer, table, schema, sort_cols, "append", partition_col)
+
+    def remove_load(self, df, layer, table, schema, load_id, sort_cols, partition_col) -> None:
+        """Take out what an earlier attempt at the delivery `df` left; looks only at the months that `df` has."""
+        stored = self.read(layer, table)
+        own = F.col("load_id").eqNullSafe(load_id)
+        if partition_col is None:
+            if not stored.where(own).isEmpty():
+                self.replace_unpartitioned(stored.where(~own), layer, table, schema)
+            return
+        months = self.partitions(layer, table)
+        months &= {r[0] for r in df.select(partition_col).distinct().collect()} if months else set()
+        left = stored.where(F.col(partition_col).isin(*months) & own).select(partition_col).distinct() if months else None
+        months = {r[0] for r in left.collect()} if months else months
+        if months:
+            rest = stored.where(F.col(partition_col).isin(*months) & ~own)
+            self.replace_partitions(rest, layer, table, schema, sort_cols, partition_col, months)
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.table_name(layer, table))
@@ -156,7 +159,7 @@ class Warehouse:
         return {int(r[0].split("=", 1)[1]) for r in rows}
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database(layer))
+        return self.spark.catalog.tableExists(self.table_name(layer, table))
 
     def replace_unpartitioned(self, df: DataFrame, layer: str, table: str, schema: StructType) -> str:
         """Replace the content of a small unpartitioned table; `df` may read the table itself.
@@ -187,17 +190,20 @@ class Warehouse:
         partition is then switched to its new folder by one catalog change, so
         readers see either the old or the new content of a partition. Months
         in `scope` (default: all) that `df` no longer has are dropped, so no
-        stale rows remain.
+        stale rows remain. Rows are brought together by month first, large
+        months in several parts, so a month has few files.
         """
         name = self.table_name(layer, table)
         version = f"{self.location(layer, table)}/_v{uuid.uuid4().hex[:12]}"
-        ordered = df.select(*schemas.names(schema)).sortWithinPartitions(partition_col, *sort_cols)
+        ordered = df.select(*schemas.names(schema)).hint("rebalance", partition_col)
+        ordered = ordered.sortWithinPartitions(partition_col, *sort_cols)
         (
             ordered.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
             .partitionBy(partition_col)
             .parquet(version)
         )
-        written = self.spark.read.parquet(version).select(partition_col).distinct()
+        # Without rows there are no files to tell the schema.
+        written = self.spark.read.schema(StructType([schema[partition_col]])).parquet(version).distinct()
         new_parts = {r[0] for r in written.collect()}
         old_parts = self.partitions(layer, table)
         if scope is not None:

@@ -1,27 +1,44 @@
-"""Continuous loads give the batch results whatever the batch split, arrival order or replays."""
+"""Continuous and nightly loads give the results of a rebuild, whatever the batch split, arrival order or repeats."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from test_operators import event, ts
 
 from clickmart.functions import schemas
-from clickmart.plans import runs, streams
+from clickmart.functions.expressions import DEFAULT_AS_OF
+from clickmart.operators import channels, dedup, ingest, revenue
+from clickmart.operators import sessions as session_ops
+from clickmart.plans import increments, jobs, runs, streams
 from clickmart.sources import raw
 from clickmart.sources.warehouse import Warehouse
-from clickmart.streaming import bronze, landing
-from clickmart.streaming import revenue as revenue_stream
-from clickmart.streaming import sessions as session_stream
+from clickmart.streaming import feeds, landing
 
 
 def same(a, b) -> bool:
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def mart(wh):
+    return wh.read(jobs.GOLD, jobs.MART_TABLE).select(*schemas.names(schemas.REVENUE_STATES))
+
+
+def events_of(spark, rows):
+    return spark.createDataFrame(rows, schemas.RAW_EVENTS)
+
+
+def rebuilt(events):
+    return session_ops.build_sessions(dedup.events_latest(ingest.accept_events(events, DEFAULT_AS_OF)))
+
+
+def take_in(wh, *deliveries) -> list:
+    return [increments.take_in_events(wh, rows, DEFAULT_AS_OF, f"test-{i}") for i, rows in enumerate(deliveries)]
+
+
 def test_stream_sessions_equal_rebuild_on_odd_rows(spark, odd_dir):
     streamed = streams.run_stream_sessions(spark, odd_dir).drop("processed_at")
-    rebuilt = runs.session_facts(spark, odd_dir).drop("processed_at")
-    assert same(streamed, rebuilt)
+    assert same(streamed, runs.session_facts(spark, odd_dir).drop("processed_at"))
 
 
 def test_stream_bronze_events_equal_batch_load(spark, odd_dir):
@@ -35,58 +52,29 @@ def test_stream_bronze_events_equal_batch_load(spark, odd_dir):
     assert same(streamed.drop("loaded_at"), loaded.drop("loaded_at"))
 
 
-def test_revenue_stream_ignores_arrival_order_and_replays(spark, odd_dir):
+def test_revenue_stream_ignores_arrival_order(spark, odd_dir):
     wh = Warehouse.fresh(spark, "test-revenue-order")
     source = raw.raw_orders(spark, odd_dir)
     landing_dir, checkpoint = f"{wh.root}/_landing", f"{wh.root}/_checkpoint"
     for slice_no in (2, 0, 1):
         landing.land_slice(source, landing_dir, schemas.RAW_ORDERS, slice_no, 3)
-        revenue_stream.stream_revenue(spark, landing_dir, wh, checkpoint).awaitTermination()
-    first = revenue_stream.current_mart(wh)
-    assert same(first, runs.mart_states(spark, odd_dir))
+        feeds.stream(wh, "raw_orders", landing_dir, checkpoint, increments.take_in_orders, DEFAULT_AS_OF).awaitTermination()
+    assert same(mart(wh), runs.mart_states(spark, odd_dir))
 
 
-def test_replayed_revenue_batch_changes_nothing(spark, odd_dir):
-    wh = Warehouse.fresh(spark, "test-revenue-replay")
-    # A replayed micro-batch sees the batch time recorded for it, so the test fixes one.
-    stamp = F.lit("2026-09-01 00:00:00").cast("timestamp")
-    orders = raw.raw_orders(spark, odd_dir).withColumn(bronze.BATCH_TIME, stamp)
+def test_repeated_deliveries_change_nothing(spark, odd_dir):
+    wh = Warehouse.fresh(spark, "test-repeats")
+    orders = raw.raw_orders(spark, odd_dir)
     part = landing.arrival_slice(orders, 2)
-    first, second = orders.where(part == 0), orders.where(part == 1)
-    revenue_stream.apply_order_batch(wh, first, 0)
-    revenue_stream.apply_order_batch(wh, second, 1)
-    before = sorted(revenue_stream.current_mart(wh).collect())
-    revenue_stream.apply_order_batch(wh, second, 1)
-    assert sorted(revenue_stream.current_mart(wh).collect()) == before
-    assert same(revenue_stream.current_mart(wh), runs.mart_states(spark, odd_dir))
-
-
-def test_replayed_bronze_batch_writes_once(spark, smallest_dir):
-    wh = Warehouse.fresh(spark, "test-replay")
-    batch = raw.raw_events(spark, smallest_dir).withColumn(bronze.BATCH_TIME, F.current_timestamp())
-    bronze.land_events(wh, batch, 0)
-    bronze.land_events(wh, batch, 0)
-    bronze.land_events(wh, batch, 1)
-    stored = bronze.bronze_events(wh)
-    loaded = runs.run_load_bronze_events(spark, smallest_dir)
-    assert stored.count() == 2 * loaded.count()
-    assert bronze.quarantined_events(wh).count() == 2 * runs.run_quarantine_bronze_events(spark, smallest_dir).count()
-
-
-def test_sessions_one_batch_equal_three_batches(spark, smallest_dir):
-    wh = Warehouse.fresh(spark, "test-one-batch")
-    landing_dir, checkpoint = f"{wh.root}/_landing", f"{wh.root}/_checkpoint"
-    landing.land_slice(raw.raw_events(spark, smallest_dir), landing_dir, schemas.RAW_EVENTS)
-    session_stream.stream_sessions(spark, landing_dir, wh, checkpoint).awaitTermination()
-    one = session_stream.current_sessions(wh)
-    three = streams.run_stream_sessions(spark, smallest_dir)
-    assert same(one.drop("processed_at"), three.drop("processed_at"))
-
+    for number in (0, 1, 1, 0):
+        increments.take_in_orders(wh, orders.where(part == number), DEFAULT_AS_OF, f"test-{number}")
+    assert same(mart(wh), runs.mart_states(spark, odd_dir))
+    assert same(jobs.bronze_orders(wh), runs.accepted_orders(spark, odd_dir))
+    rejected = wh.read(jobs.BRONZE, jobs.ORDERS_QUARANTINE).drop("load_id")
+    assert same(rejected, ingest.quarantine_orders(orders))
 
-def test_redelivery_that_changes_values_resets_the_session(spark):
-    from test_operators import event, ts
 
-    wh = Warehouse.fresh(spark, "test-session-reset")
+def test_redelivery_that_changes_values_rebuilds_the_session(spark):
     # A made-up session whose events are redelivered with changed user, utm source, time and session.
     first = [
         event(1, 100, 9, "page_view", ts(3, 10), ts(3, 11), utm_source="vk", page_type="home"),
@@ -98,147 +86,147 @@ def test_redelivery_that_changes_values_resets_the_session(spark):
         event(2, 200, 9, "search", ts(3, 10, 5), ts(4, 11)),
         event(4, 100, 5, "purchase", ts(3, 10, 7), ts(4, 11)),
     ]
-    stamp = F.lit("2026-09-01 00:00:00").cast("timestamp")
-    batches = [spark.createDataFrame(rows, schemas.RAW_EVENTS).withColumn(bronze.BATCH_TIME, stamp)
-               for rows in (first, second)]
-    for batch_id, batch in enumerate(batches):
-        session_stream.apply_event_batch(wh, batch, batch_id)
-    streamed = session_stream.current_sessions(wh)
-    from clickmart.operators import dedup, ingest
-    from clickmart.operators import sessions as session_ops
-
-    everything = spark.createDataFrame(first + second, schemas.RAW_EVENTS)
-    rebuilt = session_ops.build_sessions(dedup.events_latest(ingest.accept_events(everything)))
-    assert same(streamed, rebuilt)
-    got = {r.session_id: r for r in streamed.collect()}
+    wh = Warehouse.fresh(spark, "test-session-changes")
+    take_in(wh, events_of(spark, first), events_of(spark, second))
+    assert same(streams.stored_sessions(wh), rebuilt(events_of(spark, first + second)))
+    got = {r.session_id: r for r in streams.stored_sessions(wh).collect()}
     assert got[100].utm_source == "google" and got[100].user_id == 5 and got[100].events_count == 2
     assert got[200].events_count == 2 and got[200].user_id == 9
 
 
-def test_compaction_keeps_streamed_results(spark, odd_dir):
-    wh = Warehouse.fresh(spark, "test-compaction")
-    landing_dir, checkpoint = f"{wh.root}/_landing", f"{wh.root}/_checkpoint"
-    rev_landing, rev_checkpoint = f"{wh.root}/_landing_orders", f"{wh.root}/_checkpoint_orders"
-    events, orders = raw.raw_events(spark, odd_dir), raw.raw_orders(spark, odd_dir)
-    for slice_no in range(4):
-        landing.land_slice(events, landing_dir, schemas.RAW_EVENTS, slice_no, 4)
-        session_stream.stream_sessions(spark, landing_dir, wh, checkpoint).awaitTermination()
-        landing.land_slice(orders, rev_landing, schemas.RAW_ORDERS, slice_no, 4)
-        revenue_stream.stream_revenue(spark, rev_landing, wh, rev_checkpoint).awaitTermination()
-        if slice_no == 2:
-            before = session_stream.current_sessions(wh).collect()
-            mart_before = revenue_stream.current_mart(wh).collect()
-            assert session_stream.compact_session_partials(wh) == 1
-            assert revenue_stream.compact_revenue_deltas(wh) == 1
-            assert sorted(session_stream.current_sessions(wh).collect()) == sorted(before)
-            assert sorted(revenue_stream.current_mart(wh).collect()) == sorted(mart_before)
-            assert wh.partitions(session_stream.SILVER, session_stream.PARTIALS) == {1, 2}
-    rebuilt = runs.session_facts(spark, odd_dir).drop("processed_at")
-    assert same(session_stream.current_sessions(wh).drop("processed_at"), rebuilt)
-    assert same(revenue_stream.current_mart(wh), runs.mart_states(spark, odd_dir))
-
-
-def test_enriched_compaction_keeps_newest_attributes(spark, odd_dir):
-    from clickmart.operators import channels
-
-    wh = Warehouse.fresh(spark, "test-enriched-compaction")
-    # Made-up dimension states: the second state changes one channel's budget.
-    first_dim = runs.current_channels(spark, odd_dir)
-    second_dim = first_dim.withColumn(
-        "monthly_budget_rub",
-        F.when(F.col("channel_name") == "search", F.lit(1).cast(schemas.MONEY)).otherwise(F.col("monthly_budget_rub")),
-    )
-    stamp = F.lit("2026-09-01 00:00:00").cast("timestamp")
-    orders = raw.raw_orders(spark, odd_dir).withColumn(bronze.BATCH_TIME, stamp)
-    part = landing.arrival_slice(orders, 3)
-    for batch_id, dim in enumerate((first_dim, second_dim, second_dim)):
-        revenue_stream.apply_enriched_batch(wh, lambda d=dim: d, orders.where(part == batch_id), batch_id)
-    before = sorted(revenue_stream.current_enriched_revenue(wh).collect())
-    assert revenue_stream.compact_revenue_deltas(wh, revenue_stream.ENRICHED_DELTAS) == 1
-    assert sorted(revenue_stream.current_enriched_revenue(wh).collect()) == before
-    report = runs.run_enrich_revenue_report(spark, odd_dir).drop("channel_type", "monthly_budget_rub")
-    assert same(revenue_stream.current_enriched_revenue(wh).drop("channel_type", "monthly_budget_rub"), report)
-    assert channels.channel_lookup(second_dim).count() == first_dim.count()
-
-
-def made_up_events(spark, rows):
-    stamp = F.lit("2026-09-01 00:00:00").cast("timestamp")
-    return spark.createDataFrame(rows, schemas.RAW_EVENTS).withColumn(bronze.BATCH_TIME, stamp)
-
-
 def test_session_that_loses_its_only_event_disappears(spark):
-    from test_operators import event, ts
-
-    wh = Warehouse.fresh(spark, "test-empty-session")
     # Made-up events: the only event of session 100 is delivered again as part of session 300.
     first = [event(1, 100, 9, "page_view", ts(3, 10), ts(3, 11)), event(2, 200, 8, "search", ts(3, 10), ts(3, 11))]
     second = [event(1, 300, 9, "page_view", ts(3, 10), ts(4, 11))]
     third = [event(3, 300, 9, "search", ts(3, 11), ts(5, 11))]
-    for batch_id, rows in enumerate((first, second, third)):
-        session_stream.apply_event_batch(wh, made_up_events(spark, rows), batch_id)
-    assert {r.session_id: r.events_count for r in session_stream.current_sessions(wh).collect()} == {200: 1, 300: 2}
-    session_stream.compact_session_partials(wh)
-    assert {r.session_id: r.events_count for r in session_stream.current_sessions(wh).collect()} == {200: 1, 300: 2}
+    wh = Warehouse.fresh(spark, "test-empty-session")
+    take_in(wh, *[events_of(spark, rows) for rows in (first, second)])
+    jobs.compact_bronze_events(wh)
+    increments.take_in_events(wh, events_of(spark, third), DEFAULT_AS_OF, "test-3")
+    assert {r.session_id: r.events_count for r in streams.stored_sessions(wh).collect()} == {200: 1, 300: 2}
 
 
-@pytest.mark.parametrize("load", ["sessions", "revenue", "enriched"])
-def test_stream_restarts_after_a_batch_that_failed_late(spark, odd_dir, monkeypatch, load):
-    from clickmart.operators import channels
+def test_only_months_with_changes_are_written(spark):
+    # Made-up events: a late one moves session 100 from August to July; June has nothing new.
+    june, july, august = (ts(3, 10).replace(month=m) for m in (6, 7, 8))
+    first = [event(i, 100 * i, 9, "page_view", at, at) for i, at in ((1, august), (2, july), (3, june))]
+    second = [event(4, 100, 9, "search", july, august), event(3, 300, 9, "page_view", june, june)]
+    wh = Warehouse.fresh(spark, "test-months")
+
+    def files() -> dict:
+        table = wh.read(jobs.SILVER, jobs.SESSIONS_TABLE).select("yyyymm", F.input_file_name().alias("file"))
+        return {r.yyyymm: r.file for r in table.distinct().collect()}
+
+    take_in(wh, events_of(spark, first))
+    before = files()
+    changes = increments.take_in_events(wh, events_of(spark, second), DEFAULT_AS_OF, "late")
+    assert changes.months == {202607: (1, 0, 0), 202608: (0, 1, 0)}
+    assert files()[202606] == before[202606] and files().keys() == {202606, 202607}
+    assert same(streams.stored_sessions(wh), rebuilt(events_of(spark, first + second)))
 
+
+@pytest.mark.parametrize("load", ["sessions", "revenue", "enriched"])
+def test_stream_restarts_after_a_batch_that_failed_late(spark, odd_dir, load):
     wh = Warehouse.fresh(spark, f"test-restart-{load}")
     dictionary = channels.ChannelDictionary(lambda: runs.current_channels(spark, odd_dir))
-    table, module, start, current, expected = {
-        "sessions": (
-            "raw_app_events", session_stream, session_stream.stream_sessions,
-            lambda: session_stream.current_sessions(wh).drop("processed_at"),
-            lambda: runs.session_facts(spark, odd_dir).drop("processed_at"),
-        ),
-        "revenue": (
-            "raw_orders", revenue_stream, revenue_stream.stream_revenue,
-            lambda: revenue_stream.current_mart(wh), lambda: runs.mart_states(spark, odd_dir),
-        ),
+    table, apply, current, expected = {
+        "sessions": ("raw_app_events", increments.take_in_events, streams.stored_sessions, runs.session_facts),
+        "revenue": ("raw_orders", increments.take_in_orders, mart, runs.mart_states),
         "enriched": (
-            "raw_orders", revenue_stream, lambda *a: revenue_stream.stream_enriched_revenue(*a, dictionary),
-            lambda: revenue_stream.current_enriched_revenue(wh), lambda: runs.run_enrich_revenue_report(spark, odd_dir),
+            "raw_orders", feeds.enriched_orders(dictionary),
+            lambda wh: wh.read(jobs.GOLD, feeds.ENRICHED_TABLE).drop("yyyymm"), runs.run_enrich_revenue_report,
         ),
     }[load]
     landing_dir, checkpoint = f"{wh.root}/_landing", f"{wh.root}/_checkpoint"
     landing.land_slice(raw.read_raw(spark, odd_dir, table), landing_dir, raw.RAW_TABLES[table])
-    name = {"sessions": "apply_event_batch", "revenue": "apply_order_batch", "enriched": "apply_enriched_batch"}[load]
-    apply = getattr(module, name)
 
-    def fail_late(*args):
-        apply(*args)
-        assert current().count() > 0
+    def fail_late(*args, **named):
+        apply(*args, **named)
+        assert current(wh).count() > 0
         raise RuntimeError("stopped after the write")
 
-    monkeypatch.setattr(module, name, fail_late)
     with pytest.raises(Exception, match="stopped after the write"):
-        start(spark, landing_dir, wh, checkpoint).awaitTermination()
-    monkeypatch.setattr(module, name, apply)
-    start(spark, landing_dir, wh, checkpoint).awaitTermination()
-    assert same(current(), expected())
-
-
-def test_revenue_reads_right_between_the_steps_of_a_compaction(spark, odd_dir):
-    wh = Warehouse.fresh(spark, "test-compaction-steps")
-    stamp = F.lit("2026-09-01 00:00:00").cast("timestamp")
-    orders = raw.raw_orders(spark, odd_dir).withColumn(bronze.BATCH_TIME, stamp)
-    part = landing.arrival_slice(orders, 3)
-    for batch_id in range(3):
-        revenue_stream.apply_order_batch(wh, orders.where(part == batch_id), batch_id)
-    before = sorted(revenue_stream.current_mart(wh).collect())
-    first = wh.read("gold", revenue_stream.DELTAS).where("batch_id = 0").collect()
-    assert revenue_stream.compact_revenue_deltas(wh) == 1
-    # As after a compaction that stopped before it dropped what it had folded.
-    left_over = spark.createDataFrame(first, revenue_stream.REVENUE_DELTAS)
-    wh.write_batch(left_over, "gold", revenue_stream.DELTAS, revenue_stream.REVENUE_DELTAS, 0)
-    assert sorted(revenue_stream.current_mart(wh).collect()) == before
+        feeds.stream(wh, table, landing_dir, checkpoint, fail_late, DEFAULT_AS_OF).awaitTermination()
+    feeds.stream(wh, table, landing_dir, checkpoint, apply, DEFAULT_AS_OF).awaitTermination()
+    assert same(current(wh), expected(spark, odd_dir))
+
+
+def test_channel_changes_reach_only_days_with_new_orders(spark, odd_dir):
+    wh = Warehouse.fresh(spark, "test-enriched")
+    orders = raw.raw_orders(spark, odd_dir)
+    old = runs.current_channels(spark, odd_dir)
+    new = old.withColumn("monthly_budget_rub", F.lit(1).cast(schemas.MONEY))  # a made-up budget
+    last = F.coalesce(F.col("paid_at") >= F.lit("2026-08-25").cast("timestamp"), F.lit(False))
+    for dimension, rows in ((old, orders.where(~last)), (new, orders.where(last))):
+        feeds.enriched_orders(channels.ChannelDictionary(lambda d=dimension: d))(wh, rows, DEFAULT_AS_OF, str(dimension is new))
+    stored = wh.read(jobs.GOLD, feeds.ENRICHED_TABLE).where("channel = 'search'")
+    budgets = stored.groupBy((F.col("revenue_date") >= "2026-08-25").alias("new")).agg(F.collect_set("monthly_budget_rub").alias("b"))
+    found = {r.new: {int(x) for x in r.b} for r in budgets.collect()}
+    assert found[True] == {1} and 1 not in found[False]
+
+
+def test_report_takes_the_latest_version_when_a_load_time_is_missing(spark, monkeypatch):
+    # Made-up events: a row without a load time counts as loaded at the report's clock, before a later delivery.
+    rows = [event(1, 100, 9, "page_view", ts(3, 10), None), event(1, 200, 9, "page_view", ts(3, 10), ts(28).replace(month=9))]
+    rows += [event(2, 200, 9, "purchase", ts(3, 11), ts(3, 12))]
+    wh = Warehouse.fresh(spark, "test-report")
+    landing_dir, checkpoint = f"{wh.root}/_landing", f"{wh.root}/_checkpoint"
+    for row in rows:
+        landing.land_slice(events_of(spark, [row]), landing_dir, schemas.RAW_EVENTS)
+        feeds.stream(wh, "raw_app_events", landing_dir, checkpoint, increments.take_in_events, DEFAULT_AS_OF).awaitTermination()
+    increments.take_in_orders(wh, spark.createDataFrame([], schemas.RAW_ORDERS), DEFAULT_AS_OF, "none")
+    assert [tuple(r)[1:5] for r in jobs.daily_report(wh).collect()] == [(1, 1, 100.0, 0)]
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_incremental_refresh_equals_rebuild(spark, tables):
+    from conftest import table_dir
+
+    data_dir = table_dir(tables)
+    cutoff = runs.DEFAULT_CUTOFF
+    wh = runs.warehouse_before(spark, data_dir, DEFAULT_AS_OF, cutoff)
+    inputs = raw.raw_events(spark, data_dir), raw.raw_orders(spark, data_dir)
+    stored = {
+        "sessions": (lambda: wh.read(jobs.SILVER, jobs.SESSIONS_TABLE), ["session_id"], ["events_count", "processed_at"]),
+        "revenue": (lambda: wh.read(jobs.GOLD, jobs.MART_TABLE), ["revenue_date", "channel"], ["orders_count", "gmv", "nmv", "buyers"]),
+    }
+
+    def content() -> dict:
+        return {
+            name: {(r.yyyymm, *[r[k] for k in key]): [r[c] for c in compared] for r in table().collect()}
+            for name, (table, key, compared) in stored.items()
+        }
+
+    before = content()
+    found = increments.incremental_refresh(wh, *inputs, DEFAULT_AS_OF, cutoff)
+    after = content()
+    expected = []
+    for name, old in before.items():
+        new = after[name]
+        for month in {k[0] for k in old.keys() | new.keys()}:
+            was, now = ({k for k in rows if k[0] == month} for rows in (old, new))
+            changed = sum(old[k] != new[k] for k in was & now)
+            expected.append((name, month, len(was), len(now), len(now - was), len(was - now), changed))
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
+    assert same(streams.stored_sessions(wh), runs.session_facts(spark, data_dir))
+    assert same(mart(wh), runs.mart_states(spark, data_dir))
+    again = increments.incremental_refresh(wh, *inputs, DEFAULT_AS_OF, cutoff).collect()
+    assert all(r.rows_before == r.rows_after and r[4:] == (0, 0, 0) for r in again)
+    assert same(jobs.bronze_events(wh), runs.accepted_events(spark, data_dir))
+
+
+def test_rebuilds_can_leave_empty_tables(spark, smallest_dir):
+    wh = Warehouse.fresh(spark, "test-empty")
+    orders, events = runs.accepted_orders(spark, smallest_dir), runs.accepted_events(spark, smallest_dir)
+    for rows in (orders.where("order_status != 'delivered'"), orders, orders.limit(0)):
+        jobs.refresh_revenue_mart(wh, rows)
+        assert same(mart(wh), revenue.revenue_states(dedup.orders_latest(rows)))
+    for rows in (events.limit(0), events, events.limit(0)):
+        jobs.build_session_table(wh, rows)
+        assert streams.stored_sessions(wh).isEmpty() == rows.isEmpty()
 
 
 def test_failed_rebuild_keeps_the_old_table(spark, smallest_dir):
-    from clickmart.plans import jobs
-
     wh = Warehouse.fresh(spark, "test-rebuild")
     orders = runs.accepted_orders(spark, smallest_dir)
     jobs.refresh_revenue_mart(wh, orders)
