@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DateType,
     DecimalType,
@@ -95,6 +96,14 @@ CHANNEL_UPDATES = _schema(
     ("updated_at", TimestampType()),
 )
 
+CHANNEL_HISTORY = _schema(
+    ("channel_name", StringType()),
+    ("channel_type", StringType()),
+    ("monthly_budget_rub", MONEY),
+    ("valid_from", TimestampType()),
+    ("valid_to", TimestampType()),
+)
+
 SESSION_COLUMNS = (
     ("session_id", LongType()),
     ("user_id", LongType()),
@@ -117,6 +126,20 @@ SESSION_COLUMNS = (
 SESSIONS = _schema(*SESSION_COLUMNS)
 SILVER_SESSIONS = _schema(*SESSION_COLUMNS, ("yyyymm", IntegerType()))
 
+VISIT_COLUMNS = (
+    ("visitor_id", StringType()),
+    ("visit_number", IntegerType()),
+    ("visit_start", TimestampType()),
+    ("visit_end", TimestampType()),
+    ("events_count", LongType()),
+    ("sessions_count", LongType()),
+    ("has_purchase", BooleanType()),
+)
+SILVER_VISITS = _schema(*VISIT_COLUMNS, ("yyyymm", IntegerType()))
+
+#: How late the events of a day were loaded, as a sketch that merges into longer periods.
+DELAY_STATES = _schema(("day", DateType()), ("events", LongType()), ("delays", BinaryType()), ("yyyymm", IntegerType()))
+
 REVENUE_STATE_COLUMNS = (
     ("revenue_date", DateType()),
     ("channel", StringType()),

@@ -63,6 +63,40 @@ def enrich_channels(df: DataFrame, lookup: DataFrame, on: str | Column, prefix_c
     )
 
 
+def channel_history(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """The terms of each channel over time: one row for each period in which they were valid.
+
+    A period goes from `valid_from` up to `valid_to`, without it; NULL means
+    from the beginning, or still valid. `current` holds from the beginning. Of
+    the updates made so far, the one with the highest `update_id` counts, so
+    one that arrives late in the wrong order opens no period.
+    """
+    channel = Window.partitionBy("channel_name")
+    so_far = F.max("update_id").over(channel.orderBy("updated_at"))  # updates of the same time included
+    budget = F.coalesce("monthly_budget_rub", F.lit(0).cast(schemas.MONEY)).cast(schemas.MONEY).alias("monthly_budget_rub")
+    changes = updates.withColumn("_highest", so_far).where("update_id = _highest")
+    terms = changes.select("channel_name", "channel_type", budget, F.col("updated_at").alias("valid_from")).unionByName(
+        current.select("channel_name", "channel_type", budget, F.lit(None).cast("timestamp").alias("valid_from"))
+    )
+    return terms.withColumn("valid_to", F.lead("valid_from").over(channel.orderBy("valid_from")))
+
+
+def channel_terms(df: DataFrame, history: DataFrame, channel: str, at: str) -> DataFrame:
+    """Add the `channel_type` and `monthly_budget_rub` valid at the time `at`; an unknown channel gives '' and 0.00.
+
+    Periods of a channel do not overlap, so no row of `df` is added or lost.
+    """
+    valid = (F.col("valid_from").isNull() | (F.col(at) >= F.col("valid_from"))) & (
+        F.col("valid_to").isNull() | (F.col(at) < F.col("valid_to"))
+    )
+    joined = df.join(history, (F.col(channel) == F.col("channel_name")) & valid, "left")
+    return joined.select(
+        *df.columns,
+        F.coalesce("channel_type", F.lit("")).alias("channel_type"),
+        F.coalesce("monthly_budget_rub", F.lit(0).cast(schemas.MONEY)).cast(schemas.MONEY).alias("monthly_budget_rub"),
+    )
+
+
 class ChannelDictionary:
     """A reloading view of the channel lookup, like a dictionary with a lifetime.
 

@@ -102,6 +102,68 @@ def volume_anomalies(trend: DataFrame, threshold: float = 0.3) -> DataFrame:
     return flagged.orderBy(F.abs(F.col("deviation")).desc(), F.col("day").asc())
 
 
+def seasonal_volume(events: DataFrame, as_of: dt.datetime, days: int = 14, weeks: int = 8, share: float = 0.3) -> DataFrame:
+    """Each of the last `days` dates before as_of's, also without events, against the same weekdays of `weeks` weeks before.
+
+    `expected` is the median of those counts and `spread` the median distance
+    from it. A day is an alarm if it is off by more than `share` of what is
+    expected and by more than three times the spread. Dates before the first
+    event are no baseline; without one nothing is expected.
+    """
+    today = as_utc(as_of).date()
+    since = today - dt.timedelta(days=days + 7 * weeks)
+    recent = events.where((F.col("event_timestamp") >= ts_lit(midnight(since))) & (F.col("event_timestamp") < ts_lit(midnight(today))))
+    counts = recent.groupBy(utc_date("event_timestamp").alias("date")).agg(F.count("*").alias("n"))
+    first = events.agg(utc_date(F.min("event_timestamp")).alias("first_date"))
+
+    # One row for each day and each date that it is compared with, the day itself included.
+    calendar = events.sparkSession.range(1, days + 1).select(F.date_sub(F.lit(today), F.col("id").cast("int")).alias("day"))
+    calendar = calendar.select("day", F.explode(F.sequence(F.lit(0), F.lit(weeks))).alias("back"))
+    calendar = calendar.withColumn("date", F.date_sub("day", F.col("back") * 7)).join(first)  # `first` is one row
+    known = calendar.join(counts, "date", "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
+    earlier = F.when((F.col("back") > 0) & (F.col("date") >= F.col("first_date")), F.col("n"))
+    known = known.withColumn("earlier", earlier).withColumn("expected", F.median("earlier").over(Window.partitionBy("day")))
+    found = known.groupBy("day", "expected").agg(
+        F.max(F.when(F.col("back") == 0, F.col("n"))).alias("count_events"), F.median(F.abs(F.col("earlier") - F.col("expected"))).alias("spread")
+    )
+    off = F.abs(F.col("count_events") - F.col("expected"))
+    is_alarm = (off * 100 > F.col("expected") * round(share * 100)) & (off > 3 * F.col("spread"))
+    return found.select("day", "count_events", "expected", "spread", F.coalesce(is_alarm, F.lit(False)).alias("is_alarm"))
+
+
+#: Items that a delay sketch holds; its ranks are then right within about 0.4 %.
+DELAY_SKETCH_ITEMS = 800
+
+
+def delay_states(events: DataFrame) -> DataFrame:
+    """Per event date: rows and a quantile sketch of the seconds from event to load; sketches merge into longer periods."""
+    delay = F.unix_seconds("loaded_at") - F.unix_seconds("event_timestamp")
+    return events.groupBy(utc_date("event_timestamp").alias("day")).agg(
+        F.count("*").alias("events"), F.kll_sketch_agg_bigint(delay, DELAY_SKETCH_ITEMS).alias("delays")
+    )
+
+
+def delay_percentiles(states: DataFrame, days: int = 7) -> DataFrame:
+    """Median and 95th percentile delay of each day, and the latter of the `days` up to it, from stored states."""
+    periods = states.select(F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("later"), "*")
+    periods = periods.select(F.date_add("day", F.col("later")).alias("day"), "events", "delays")
+    weeks = periods.groupBy("day").agg(
+        F.sum("events").alias("week_events"), F.kll_merge_agg_bigint("delays", DELAY_SKETCH_ITEMS).alias("week_delays")
+    )
+
+    def percentile(sketch: str, share: float) -> Column:
+        return F.kll_sketch_get_quantile_bigint(sketch, F.lit(share)).cast("double")
+
+    return states.join(weeks, "day").select(
+        "day",
+        "events",
+        percentile("delays", 0.5).alias("p50_seconds"),
+        percentile("delays", 0.95).alias("p95_seconds"),
+        "week_events",
+        percentile("week_delays", 0.95).alias("week_p95_seconds"),
+    )
+
+
 def row_delta(events: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Session count from rows loaded before `cutoff`, from all rows, and the difference.
 

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions import schemas
-from clickmart.functions.expressions import percent, utc_date
-from clickmart.operators import channels, dedup, ingest, revenue, sessions
+from clickmart.functions.expressions import percent, utc_date, yyyymm
+from clickmart.operators import channels, dedup, ingest, quality, revenue, sessions, visits
 from clickmart.sources.warehouse import Warehouse
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
@@ -26,6 +26,9 @@ ORDERS_QUARANTINE = "quarantine_orders"
 SESSIONS_TABLE = "fact_sessions"
 CHANNELS_TABLE = "dim_channels"
 LOOKUP_TABLE = "dict_channels"
+HISTORY_TABLE = "channel_history"
+VISITS_TABLE = "fact_visits"
+DELAYS_TABLE = "event_delays"
 MART_TABLE = "mart_daily_revenue"
 MART_SORT = ("revenue_date", "channel")
 
@@ -105,6 +108,24 @@ def build_session_table(wh: Warehouse, events: DataFrame) -> str:
     return wh.write(facts, SILVER, SESSIONS_TABLE, schemas.SILVER_SESSIONS, sessions.SESSION_SORT, "overwrite")
 
 
+def build_visit_table(wh: Warehouse, events: DataFrame, idle_minutes: int = visits.IDLE_MINUTES) -> str:
+    """Rebuild the visit table from bronze events (deduplicated first)."""
+    built = visits.build_visits(dedup.events_latest(events, sessions.VISIT_COLUMNS), idle_minutes)
+    built = built.withColumn("yyyymm", yyyymm(utc_date("visit_start")))
+    return wh.write(built, SILVER, VISITS_TABLE, schemas.SILVER_VISITS, visits.VISIT_SORT, "overwrite")
+
+
+def store_delay_states(wh: Warehouse, events: DataFrame) -> str:
+    """Rebuild the daily states of load delays from bronze events."""
+    states = quality.delay_states(events).withColumn("yyyymm", yyyymm("day"))
+    return wh.write(states, SILVER, DELAYS_TABLE, schemas.DELAY_STATES, ("day",), "overwrite")
+
+
+def store_channel_history(wh: Warehouse, current: DataFrame, updates: DataFrame) -> str:
+    """Write the channel history, replacing it."""
+    return wh.replace_unpartitioned(channels.channel_history(current, updates), SILVER, HISTORY_TABLE, schemas.CHANNEL_HISTORY)
+
+
 def daily_report(wh: Warehouse) -> DataFrame:
     """Traffic, conversion and revenue per day, read from the stored sessions and mart."""
     traffic = wh.read(SILVER, SESSIONS_TABLE).groupBy(F.col("session_date").alias("dt")).agg(

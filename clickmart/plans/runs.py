@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from clickmart.functions import schemas
 from clickmart.functions.expressions import DEFAULT_AS_OF, as_utc, ts_lit
-from clickmart.operators import channels, cohorts, customers, dedup, engagement, ingest, quality, revenue, sessions
+from clickmart.operators import audience, channels, cohorts, customers, dedup, engagement, ingest, quality, revenue, sessions
+from clickmart.operators import visits as visit_ops
 from clickmart.plans import increments, jobs
 from clickmart.sources import raw
 from clickmart.sources.warehouse import Warehouse
@@ -372,3 +373,51 @@ def run_incremental_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     as_of, cutoff = as_utc(as_of), as_utc(cutoff)
     wh = warehouse_before(spark, data_dir, as_of, cutoff)
     return increments.incremental_refresh(wh, raw.raw_events(spark, data_dir), raw.raw_orders(spark, data_dir), as_of, cutoff)
+
+
+# Visits and audiences --------------------------------------------------------------------
+
+def run_build_visits(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, idle_minutes: int = visit_ops.IDLE_MINUTES) -> DataFrame:
+    """Store the visits of every visitor, parted by idle time, and return them as stored."""
+    wh = Warehouse.fresh(spark, "visits")
+    jobs.build_visit_table(wh, accepted_events(spark, data_dir, as_of), idle_minutes)
+    return wh.read(jobs.SILVER, jobs.VISITS_TABLE).drop("yyyymm")
+
+
+def run_ordered_funnel(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, limit_minutes: int = visit_ops.FUNNEL_MINUTES
+) -> DataFrame:
+    """Sessions per day and channel that view, cart and purchase in order and in time."""
+    events = latest_events(spark, data_dir, as_of, sessions.VISIT_COLUMNS)
+    return visit_ops.ordered_funnel(events, session_facts(spark, data_dir, as_of), limit_minutes)
+
+
+def run_channel_overlap(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How many users each two channels share."""
+    events = latest_events(spark, data_dir, as_of, ("session_id", "user_id"))
+    return audience.channel_overlap(audience.channel_audiences(events, session_facts(spark, data_dir, as_of)))
+
+
+def run_user_growth(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Weekly active users, and how many of them are new, stayed, came back or were lost."""
+    return audience.user_growth(latest_events(spark, data_dir, as_of, ("user_id",)))
+
+
+def run_order_channel_terms(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The channel type and budget that were valid when each order was created."""
+    wh = Warehouse.fresh(spark, "channel-history")
+    jobs.store_channel_history(wh, raw.dim_channels(spark, data_dir), raw.channel_updates(spark, data_dir))
+    orders = dedup.order_current_state(accepted_orders(spark, data_dir, as_of)).select("order_id", "source_channel", "created_at")
+    return channels.channel_terms(orders, wh.read(jobs.SILVER, jobs.HISTORY_TABLE), "source_channel", "created_at")
+
+
+def run_dq_seasonal_volume(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The last two weeks' daily event counts against earlier same weekdays."""
+    return quality.seasonal_volume(accepted_events(spark, data_dir, as_of), as_utc(as_of))
+
+
+def run_dq_delay_percentiles(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Store daily delay states; return median and 95th percentile delays per day and trailing week."""
+    wh = Warehouse.fresh(spark, "delays")
+    jobs.store_delay_states(wh, accepted_events(spark, data_dir, as_of))
+    return quality.delay_percentiles(wh.read(jobs.SILVER, jobs.DELAYS_TABLE))

@@ -53,6 +53,12 @@ JOBS = {
     "attribute_orders": runs.run_attribute_orders,
     "cohort_revenue": runs.run_cohort_revenue,
     "related_products": runs.run_related_products,
+    "build_visits": runs.run_build_visits,
+    "ordered_funnel": runs.run_ordered_funnel,
+    "user_growth": runs.run_user_growth,
+    "channel_overlap": runs.run_channel_overlap,
+    "order_channel_terms": runs.run_order_channel_terms,
+    "dq_seasonal_volume": runs.run_dq_seasonal_volume,
     "stream_daily_report": streams.run_stream_daily_report,
     "stream_revenue": streams.run_stream_revenue,
     "stream_enriched_revenue": streams.run_stream_enriched_revenue,
