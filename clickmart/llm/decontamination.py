@@ -9,16 +9,13 @@ a true copy puts the same new value wherever the item repeats an old one.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.llm.texts import stored
+from clickmart.llm.texts import bound, sent_if_few, stored
 
 WINDOW_WORDS = 8
 MIN_SHARE = 0.5
-MAX_BROADCAST_WINDOWS = 1_000_000
 
 #: Private characters mark names and units; numbers keep their leading digit.
 NAME, UNIT, END_OF_MARKS = "", "", ""
@@ -59,11 +56,6 @@ def template(words: Column) -> Column:
     )
 
 
-def bound(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body` of a value that is worked out once, however often `body` uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def is_crowded(window: Column, size: int) -> Column:
     """Whether placeholders outnumber the words of a template's window, so that it says little."""
     return 2 * F.size(F.filter(window, lambda w: w.isin(NUMBER, NAME, UNIT))) > size
@@ -185,8 +177,9 @@ def leaked_items(
 
     An item of fewer than `window_words` words is found only where a text
     consists of it. An edit with fewer than `window_words` words of the item on
-    one side loses that side, which can hide an item of few words. Null and empty texts or items match nothing. Repeated
-    rows of either table change nothing, and other columns are left out.
+    one side loses that side, which can hide an item of few words. Null and
+    empty texts or items match nothing. Repeated rows of either table change
+    nothing, and other columns are left out.
     """
     identity = ["text_hash", "text_length"]
     texts = docs.select(*text_identity(F.col(text)), F.col(text).alias("text"))
@@ -200,8 +193,7 @@ def leaked_items(
     )
     items = stored(items.withColumn("crowded", crowded), "items")
     known = items.select("item", "n_windows", F.posexplode(windows(F.col("item_words"), window_words)).alias("at", "hash"))
-    if known.count() <= MAX_BROADCAST_WINDOWS:
-        known = F.broadcast(known)
+    known = sent_if_few(known)
 
     places = texts.select(*identity, marked_words(F.col("text")).alias("words")).select(
         *identity, F.posexplode(windows(F.col("words"), window_words)).alias("place", "hash")
@@ -223,8 +215,11 @@ def leaked_items(
         F.col("item_words"), words,
         with_crowded(F.col("alignments"), F.col("crowded"), F.col("item_words"), words, window_words), window_words,
     ))
+    # Only texts with enough matches travel, and of equal ones only one.
+    regions = stored(regions, "regions")
+    suspects = texts.join(sent_if_few(regions.select(identity).distinct()), identity, "left_semi").dropDuplicates(identity)
     return (
-        texts.join(stored(regions, "regions"), identity)
+        suspects.join(regions, identity)
         .select(*identity, "item", (covered(agreeing, window_words) / F.col("n_windows")).alias("share"))
         .where(F.col("share") >= min_share)
         .groupBy(*identity, "item")
@@ -234,6 +229,6 @@ def leaked_items(
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """The rows of `docs` whose text holds no benchmark item; all their columns stay."""
-    found = leaked_items(docs, benchmark, text, **options).select("text_hash", "text_length").distinct()
+    found = stored(leaked_items(docs, benchmark, text, **options).select("text_hash", "text_length").distinct(), "leaks")
     text_hash, length = text_identity(docs[text])
-    return docs.join(found, (text_hash == found["text_hash"]) & (length == found["text_length"]), "left_anti")
+    return docs.join(sent_if_few(found), (text_hash == found["text_hash"]) & (length == found["text_length"]), "left_anti")

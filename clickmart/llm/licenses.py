@@ -55,7 +55,8 @@ gfdl-1.2        free       gnu free documentation license(?: version| v)? ?1 2
 gfdl            free       gnu free documentation license
 bsd-4-clause    bsd        (?:bsd 4 clause|4 clause bsd|original bsd)(?: license)?
 bsd-3-clause    bsd        (?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)(?: license)?
-bsd-2-clause    bsd        (?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)(?: license)?
+bsd-2-clause    bsd        (?:bsd 2 clause|2 clause bsd|simplified bsd)(?: license)?
+bsd-2-clause    freebsd    freebsd license
 0bsd            bsd        (?:0bsd|zero clause bsd|bsd zero clause)(?: license)?
 bsd             bsd        bsd(?: style)? license
 mpl-2           mozilla    mozilla public license(?: version| v)? ?2(?: 0)?
@@ -154,12 +155,16 @@ elastic-2       elastic 2 0
 """.strip().splitlines()
 
 #: How a name can stand in a text, from the surest form to the weakest, with the confidence in each.
+#: An identifier can be one of several, joined by "or" and "and"; then only the part in brackets is the detection.
 FORMS = (
-    ("identifier", 1.0, "spdx license identifier {}"),
+    ("identifier", 1.0, "spdx license identifier (?:(?:(?!or |and )\\S+ ){1,6}(?:or|and) )*({})"),
     ("grant", 0.9, "(?:licensed|released|distributed|published|available|use it|provided|made available) "
                    "(?:to you )?under (?:the )?(?:terms of (?:the )?)?(?:an? )?{}(?: licen[cs]e)?"),
     ("notice", 0.7, "(?:licen[cs]e|under the|subject to the|see the) {}|{} (?:licen[cs]ed?|terms|notice)"),
 )
+#: The weakest form of names that projects or institutes have too.
+SHARED_NAME_NOTICE = "licen[cs]e {}|{} licen[cs]ed?"
+SHARED_NAMES = {"apache-2", "apache-1.1", "mit", "x11", "isc", "zlib", "ncsa"}
 
 #: Names that also mean something else where they stand alone.
 AMBIGUOUS = {"artistic"}
@@ -178,6 +183,9 @@ proprietary     confidential  (?:proprietary and confidential|confidential and p
 proprietary     prohibited    (?:unauthori[sz]ed )?(?:copying|reproduction|redistribution) (?:of this \\w+ )?is (?:strictly )?prohibited
 """.strip().splitlines()
 
+#: Says little beside a license, as most of them carry it too.
+RESERVED = b"all rights reserved"
+
 #: Phrases that count wherever they stand, whatever else overlaps them.
 PHRASES = {
     b"under the mit license": "mit",
@@ -211,6 +219,8 @@ def rules() -> dict[bytes, list[Rule]]:
     for line in NAMES:
         label, keyword, name = line.split(None, 2)
         for priority, (form, confidence, frame) in enumerate(FORMS):
+            if form == "notice" and label in SHARED_NAMES:
+                frame = SHARED_NAME_NOTICE
             pattern = re.compile(rb"(?<= )(?:%s)(?= )" % frame.replace("{}", f"(?:{name})").encode())
             found.setdefault(keyword.encode(), []).append(Rule(label, form, priority, confidence, pattern))
         if full := full_name(label, name):
@@ -243,7 +253,7 @@ RESULT = StructType(
 def detections(line: bytes) -> list[tuple[int, int, Rule]]:
     """What the rules find in a line of words with a space around each, without what others contain."""
     found = [
-        (match.start(), match.end(), rule)
+        (*match.span(match.lastindex or 0), rule)
         for keyword, keyed in RULES.items()
         if keyword in line
         for rule in keyed
@@ -256,7 +266,8 @@ def detections(line: bytes) -> list[tuple[int, int, Rule]]:
         if not any(reach >= end for priority, reach in furthest.items() if priority <= rule.priority):
             kept.append((start, end, rule))
         furthest[rule.priority] = max(furthest.get(rule.priority, 0), end)
-    return kept
+    licensed = [found for found in kept if line[found[0] : found[1]] != RESERVED]
+    return licensed or kept
 
 
 def places(line: bytes, phrase: bytes) -> list[int]:

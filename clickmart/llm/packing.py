@@ -62,7 +62,9 @@ class WordTokenizer(dict):
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer = tokenizer = Tokenizer.from_str(definition)
+        marks = sorted(token.content.lower() for token in tokenizer.get_added_tokens_decoder().values())
+        self.marks = regex.compile("|".join(map(regex.escape, marks)).encode()) if marks else None
         self.normalize = tokenizer.normalizer.normalize_str
         self.split = regex.compile(json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.parts = Parts(tokenizer)
@@ -84,7 +86,14 @@ class WordTokenizer(dict):
             self.clear()
         if len(self.parts) > CACHED_WORDS:
             self.parts.clear()
-        return [b"".join(map(self.__getitem__, text.lower().split())) for text in texts]
+        return [self.whole(text) if self.marks and self.marks.search(text.lower()) else self.by_word(text) for text in texts]
+
+    def by_word(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.lower().split()))
+
+    def whole(self, text: bytes) -> bytes:
+        """Ids of a text with marks like "<|endoftext|>", which have ids of their own."""
+        return array("I", self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids).tobytes()
 
 
 @lru_cache(maxsize=1)

@@ -22,7 +22,11 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
 SYMBOLS = b"#*$%&|<>"
-SENTENCE_END = re.compile(r"""[.!?…。！？؟]["'”’»)\]]*(?:\s|$)""")
+#: Full stops, question and exclamation marks of the scripts that have them.
+STOPS = ".!?…。．！？｡؟۔।॥։።፧။།។៕᙮"
+SENTENCE_END = re.compile(rf"""[{STOPS}]["'”’»)\]」』]*(?:\s|$)|[。！？]""")
+#: Thai, Lao and others that part sentences by spaces.
+WITHOUT_STOPS = re.compile("[\u0e00-\u0eff]")
 SEPARATORS = re.compile(r"[|»›•·]|\s[>/]\s")
 MARKED_WORD = re.compile(r"[#*$%&<>=^~]{2,}(?:\s|$)")
 BOILERPLATE = (
@@ -30,7 +34,8 @@ BOILERPLATE = (
     "privacy policy", "terms of use", "terms of service", "sign in to", "log in to", "subscribe to",
     "enable javascript", "click here",
 )
-MAX_BOILERPLATE_CHARS = 300
+#: A phrase makes a line boilerplate if it has no more words than this for each.
+WORDS_PER_PHRASE = 50
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 RESULT = StructType(
@@ -48,11 +53,10 @@ def failed_rule(line: str) -> str | None:
         return "symbols"
     if words >= 5 and line.upper() == line and line.lower() != line:
         return "shouting"
-    if len(line) <= MAX_BOILERPLATE_CHARS:
-        lowered = line.lower()
-        if any(phrase in lowered for phrase in BOILERPLATE):
-            return "boilerplate"
-    if not SENTENCE_END.search(line):
+    lowered = line.lower()
+    if words <= WORDS_PER_PHRASE * sum(lowered.count(phrase) for phrase in BOILERPLATE if phrase in lowered):
+        return "boilerplate"
+    if not SENTENCE_END.search(line) and not WITHOUT_STOPS.search(line):
         return "punctuation"
     return None
 

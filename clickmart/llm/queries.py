@@ -20,7 +20,7 @@ from clickmart.llm import (
     suffixes,
     toxicity,
 )
-from clickmart.llm.texts import read_table
+from clickmart.llm.texts import read_table, sent_if_few, stored
 
 
 def line_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat_ws(",", F.sort_array(F.collect_set(F.col("item").cast("string")))).alias("items"), F.max("share").alias("share")
     )
     known = docs.select("doc_id", *decontamination.text_identity(F.col("text")))
+    items = sent_if_few(stored(items, "leaked-items"))
     return known.join(items, ["text_hash", "text_length"]).select("doc_id", "items", "share")
 
 

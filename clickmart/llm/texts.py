@@ -6,13 +6,16 @@ import uuid
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from clickmart.sources.raw import table_path
 
 ROWS_AT_ONCE = 500
+#: Up to so many short rows are sent to every machine; more are joined by a shuffle.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,6 +47,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_if_few(rows: DataFrame) -> DataFrame:
+    """`rows`, marked for broadcast if there are few."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is worked out once, however often `body` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; a null text counts as empty."""
     return [x or b"" for x in texts.cast(pa.binary()).to_pylist()]

@@ -38,6 +38,17 @@ def test_line_cleaning_keeps_prose_and_drops_menus(spark):
     assert quality.clean_documents(texts(spark, "x").limit(0)).count() == 0
 
 
+def test_line_cleaning_keeps_prose_of_other_scripts(spark):
+    hindi = "\n".join(f"नदी {i} के पास एक पुराना गाँव है जहाँ लोग सुबह काम करते हैं।" for i in range(6))
+    urdu = "\n".join(f"دریا {i} کے پاس ایک پرانا گاؤں ہے جہاں لوگ صبح کام کرتے ہیں۔" for i in range(6))
+    thai = "\n".join(f"แม่น้ำ {i} อยู่ ใกล้ หมู่บ้าน เก่า ที่ ผู้คน ทำงาน ตอนเช้า" for i in range(6))
+    about_privacy = PROSE + " The new privacy policy of the town was met with doubt. " + PROSE
+    rows = [hindi, urdu, thai, about_privacy, f"{PROSE}\nRead our privacy policy."]
+    got = by_id(quality.clean_documents(texts(spark, *rows)), "cleaning")
+    assert [got[i].clean_text for i in range(5)] == [*rows[:4], PROSE]
+    assert [got[i].lost_share for i in range(4)] == [0.0] * 4 and got[3].kept and got[4].kept
+
+
 def test_text_counts_match_a_plain_count(spark, odd_dir):
     def plain(text):
         words = (text or "").encode().split()
@@ -84,7 +95,7 @@ def examples(parsed):
             parts = [e * n for n in {value[0], value[0] + 1} for e in examples(value[2])]
             parts = [p for p in dict.fromkeys(parts) if value[1] > value[0] or p]
         else:
-            assert kind == "ASSERT", kind
+            assert kind in ("ASSERT", "ASSERT_NOT"), kind
             continue
         size = max(len(found), len(parts))
         found = [found[i % len(found)] + parts[i % len(parts)] for i in range(size)] if size > 50 else [f + p for f in found for p in parts]
@@ -105,6 +116,13 @@ def test_licenses_by_other_names_headings_and_identifiers():
         "SPDX-License-Identifier: EPL-2.0": "epl-2", "SPDX-License-Identifier: EUPL-1.2": "eupl-1.2",
         "SPDX-License-Identifier: CDDL-1.0": "cddl-1", "SPDX-License-Identifier: Artistic-2.0": "artistic-2",
         "The film takes some artistic license": "",
+        "See the MIT website": "", "under the ISC umbrella": "", "see the FreeBSD handbook": "", "see the Apache 2.0 manual": "",
+        "under the FreeBSD license": "bsd-2-clause", "License: MIT": "mit", "subject to the GPL v3": "gpl-3",
+        "SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2,mit",
+        "SPDX-License-Identifier: (MIT AND BSD-3-Clause) OR GPL-2.0-only": "bsd-3-clause,gpl-2,mit",
+        "Copyright 2020 A. All rights reserved.": "proprietary",
+        "All rights reserved. Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        "SPDX-License-Identifier: " + "or " * 5000: "",
     }
     assert {text: licenses.scan(text.encode())[5] for text in labels} == labels
 
