@@ -42,7 +42,7 @@ def test_line_cleaning_keeps_prose_of_other_scripts(spark):
     hindi = "\n".join(f"नदी {i} के पास एक पुराना गाँव है जहाँ लोग सुबह काम करते हैं।" for i in range(6))
     urdu = "\n".join(f"دریا {i} کے پاس ایک پرانا گاؤں ہے جہاں لوگ صبح کام کرتے ہیں۔" for i in range(6))
     thai = "\n".join(f"แม่น้ำ {i} อยู่ ใกล้ หมู่บ้าน เก่า ที่ ผู้คน ทำงาน ตอนเช้า" for i in range(6))
-    about_privacy = PROSE + " The new privacy policy of the town was met with doubt. " + PROSE
+    about_privacy = PROSE + " The new privacy policy of the town was met with doubt. " + PROSE.replace("meets", "leaves").replace("near", "behind")
     rows = [hindi, urdu, thai, about_privacy, f"{PROSE}\nRead our privacy policy."]
     got = by_id(quality.clean_documents(texts(spark, *rows)), "cleaning")
     assert [got[i].clean_text for i in range(5)] == [*rows[:4], PROSE]
