@@ -140,6 +140,10 @@ SILVER_VISITS = _schema(*VISIT_COLUMNS, ("yyyymm", IntegerType()))
 #: How late the events of a day were loaded, as a sketch that merges into longer periods.
 DELAY_STATES = _schema(("day", DateType()), ("events", LongType()), ("delays", BinaryType()), ("yyyymm", IntegerType()))
 
+#: Numbers without gaps for users, and the users of each day as bitmaps over these numbers.
+USER_NUMBERS = _schema(("user_id", LongType()), ("number", LongType()))
+USER_BITMAPS = _schema(("day", DateType()), ("bucket", LongType()), ("users", BinaryType()), ("yyyymm", IntegerType()))
+
 REVENUE_STATE_COLUMNS = (
     ("revenue_date", DateType()),
     ("channel", StringType()),

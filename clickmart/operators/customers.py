@@ -106,20 +106,49 @@ def cohort_revenue(orders: DataFrame, months: int = 12) -> DataFrame:
     )
 
 
-def related_products(events: DataFrame, k: int = 10) -> DataFrame:
+def open_carts(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Users who put products in the cart and bought nothing since, with these products and the last time.
+
+    Pass deduplicated events and the current state of orders. Any purchase, seen
+    in the app or as an order, settles all that was in the cart until then. So a
+    user's last purchase decides, and of each product only the last time counts.
+    """
+    users = events.where("user_id is not null").withColumn("buyer", F.col("user_id").cast("string"))
+    carts = users.where("event_type = 'add_to_cart'").groupBy("user_id", "buyer", "product_id").agg(F.max("event_timestamp").alias("at"))
+    bought = users.where("event_type = 'purchase'").select("buyer", F.col("event_timestamp").alias("bought_at"))
+    bought = bought.unionByName(orders.where("user_id is not null").select(F.col("user_id").alias("buyer"), F.col("created_at").alias("bought_at")))
+    last = bought.groupBy("buyer").agg(F.max("bought_at").alias("bought_at"))
+    still_open = carts.join(last, "buyer", "left").where(F.col("bought_at").isNull() | (F.col("at") > F.col("bought_at")))
+    return still_open.groupBy("user_id").agg(
+        F.sort_array(F.collect_set("product_id")).alias("products"), F.max("at").alias("last_added_at")
+    )
+
+
+def product_pairs(views: DataFrame, block: int) -> DataFrame:
+    """Each two products of a session once (product_id, related_id), for distinct `views` (session_id, product_id).
+
+    The products of a long session are dealt to blocks of about `block`, and
+    every two blocks are paired in a place of their own, so no task gets all
+    pairs of a session.
+    """
+    sizes = views.groupBy("session_id").agg(F.count("*").alias("size")).where(F.col("size") > block)
+    dealt = views.join(sizes, "session_id", "left").withColumn("blocks", F.coalesce(F.ceil(F.col("size") / block), F.lit(1)).cast("int"))
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("product_id"), "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    one = dealt.select("session_id", "product_id", F.col("own").alias("a"), F.col("other").alias("b"))
+    two = dealt.select("session_id", F.col("product_id").alias("related_id"), F.col("other").alias("a"), F.col("own").alias("b"))
+    return one.join(two, ["session_id", "a", "b"]).where("product_id < related_id").select("product_id", "related_id")
+
+
+def related_products(events: DataFrame, k: int = 10, block: int = 500) -> DataFrame:
     """The `k` products most often viewed in the same sessions as each product.
 
     Views are distinct per session before pairs are formed, and each pair is
-    counted once and then given in both directions.
+    counted once and then given in both directions; see `product_pairs` for `block`.
     """
     views = events.where((F.col("event_type") == "product_view") & F.col("product_id").isNotNull())
-    views = views.select("session_id", "product_id").distinct()
-    pairs = (
-        views.join(views.withColumnRenamed("product_id", "related_id"), "session_id")
-        .where(F.col("product_id") < F.col("related_id"))
-        .groupBy("product_id", "related_id")
-        .agg(F.count(F.lit(1)).alias("sessions_together"))
-    )
+    pairs = product_pairs(views.select("session_id", "product_id").distinct(), block)
+    pairs = pairs.groupBy("product_id", "related_id").agg(F.count(F.lit(1)).alias("sessions_together"))
     mirrored = pairs.select(F.col("related_id").alias("product_id"), F.col("product_id").alias("related_id"), "sessions_together")
     best = Window.partitionBy("product_id").orderBy(F.col("sessions_together").desc(), "related_id")
     return pairs.unionByName(mirrored).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.expressions import date_lit, percent, ratio_even, report_month
@@ -135,3 +135,34 @@ def session_funnel(sessions: DataFrame, as_of: dt.datetime) -> DataFrame:
         percent(F.col("carted"), F.col("sessions")).alias("cart_rate"),
         percent(F.col("purchased"), F.col("sessions")).alias("purchase_rate"),
     )
+
+
+def search_report(events: DataFrame) -> DataFrame:
+    """What visitors search for: searches and sessions of each term, how many found nothing, how many led to a product view.
+
+    Pass deduplicated events. A search has a text `q` that is not blank in its
+    properties; terms that differ in case or spacing only are one. A search led
+    to a view if a product view comes before the session's next search.
+    """
+    is_search, space = F.col("event_type") == "search", r"[\s\p{Z}]+"
+    about = F.when(is_search, F.try_parse_json("properties"))
+    member = lambda name, kind: F.try_variant_get("about", f"$.{name}", kind)
+    kind = lambda name: F.schema_of_variant(member(name, "variant"))
+    rows = events.where(is_search | (F.col("event_type") == "product_view")).select(
+        "session_id", "event_timestamp", "event_id", "event_type", about.alias("about")
+    )
+    term = F.regexp_replace(F.regexp_replace(F.lower(member("q", "string")), space, " "), "^ | $", "")
+    found_nothing = ~kind("results").isin("STRING", "BOOLEAN") & (member("results", "double") == 0)
+    rows = rows.select(
+        "session_id", "event_timestamp", "event_id", "event_type",
+        F.when(kind("q") == "STRING", term).alias("term"), F.coalesce(found_nothing, F.lit(False)).alias("is_empty"),
+    ).where((F.col("event_type") == "product_view") | (F.col("term") != ""))
+    following = F.lead("event_type").over(Window.partitionBy("session_id").orderBy("event_timestamp", "event_id", "event_type"))
+    searches = rows.withColumn("is_clicked", F.coalesce(following == "product_view", F.lit(False))).where("event_type = 'search'")
+    by_session = searches.groupBy("term", "session_id").agg(
+        F.count("*").alias("searches"), F.count_if("is_empty").alias("empty"), F.count_if("is_clicked").alias("clicked")
+    )
+    return by_session.groupBy("term").agg(
+        F.sum("searches").alias("searches"), F.count("*").alias("sessions"),
+        F.sum("empty").alias("empty_searches"), F.sum("clicked").alias("clicked_searches"),
+    )

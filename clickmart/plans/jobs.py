@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions import schemas
 from clickmart.functions.expressions import percent, utc_date, yyyymm
-from clickmart.operators import channels, dedup, ingest, quality, revenue, sessions, visits
+from clickmart.operators import channels, dedup, ingest, quality, revenue, sessions, user_bitmaps, visits
 from clickmart.sources.warehouse import Warehouse
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
@@ -29,6 +29,8 @@ LOOKUP_TABLE = "dict_channels"
 HISTORY_TABLE = "channel_history"
 VISITS_TABLE = "fact_visits"
 DELAYS_TABLE = "event_delays"
+USERS_TABLE = "dim_users"
+BITMAPS_TABLE = "user_days"
 MART_TABLE = "mart_daily_revenue"
 MART_SORT = ("revenue_date", "channel")
 
@@ -121,6 +123,15 @@ def store_delay_states(wh: Warehouse, events: DataFrame) -> str:
     return wh.write(states, SILVER, DELAYS_TABLE, schemas.DELAY_STATES, ("day",), "overwrite")
 
 
+def store_user_days(wh: Warehouse, events: DataFrame) -> str:
+    """Rebuild the daily user bitmaps from bronze events; users who have a number keep it."""
+    days = events.select("user_id", utc_date("event_timestamp").alias("day"))
+    known = wh.read(SILVER, USERS_TABLE) if wh.exists(SILVER, USERS_TABLE) else None
+    wh.replace_unpartitioned(user_bitmaps.number_users(days, known), SILVER, USERS_TABLE, schemas.USER_NUMBERS)
+    bitmaps = user_bitmaps.daily_bitmaps(days, wh.read(SILVER, USERS_TABLE)).withColumn("yyyymm", yyyymm("day"))
+    return wh.write(bitmaps, SILVER, BITMAPS_TABLE, schemas.USER_BITMAPS, ("day", "bucket"), "overwrite")
+
+
 def store_channel_history(wh: Warehouse, current: DataFrame, updates: DataFrame) -> str:
     """Write the channel history, replacing it."""
     return wh.replace_unpartitioned(channels.channel_history(current, updates), SILVER, HISTORY_TABLE, schemas.CHANNEL_HISTORY)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions import schemas
 from clickmart.functions.expressions import DEFAULT_AS_OF, as_utc, ts_lit
-from clickmart.operators import audience, channels, cohorts, customers, dedup, engagement, ingest, quality, revenue, sessions
+from clickmart.operators import audience, channels, cohorts, customers, dedup, engagement, ingest, quality, revenue, sessions, user_bitmaps
 from clickmart.operators import visits as visit_ops
 from clickmart.plans import increments, jobs
 from clickmart.sources import raw
@@ -421,3 +421,21 @@ def run_dq_delay_percentiles(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
     wh = Warehouse.fresh(spark, "delays")
     jobs.store_delay_states(wh, accepted_events(spark, data_dir, as_of))
     return quality.delay_percentiles(wh.read(jobs.SILVER, jobs.DELAYS_TABLE))
+
+
+def run_active_users(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Store each day's users as bitmaps; return daily, weekly and monthly users merged from them."""
+    wh = Warehouse.fresh(spark, "user-days")
+    jobs.store_user_days(wh, accepted_events(spark, data_dir, as_of))
+    return user_bitmaps.active_users(wh.read(jobs.SILVER, jobs.BITMAPS_TABLE))
+
+
+def run_open_carts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Users with products in the cart who bought nothing since."""
+    events = latest_events(spark, data_dir, as_of, ("user_id", "product_id"))
+    return customers.open_carts(events, dedup.order_current_state(accepted_orders(spark, data_dir, as_of)))
+
+
+def run_search_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Searches per term, how many found nothing and how many led to a product view."""
+    return engagement.search_report(latest_events(spark, data_dir, as_of, ("session_id", "properties")))

@@ -59,6 +59,9 @@ JOBS = {
     "channel_overlap": runs.run_channel_overlap,
     "order_channel_terms": runs.run_order_channel_terms,
     "dq_seasonal_volume": runs.run_dq_seasonal_volume,
+    "active_users": runs.run_active_users,
+    "open_carts": runs.run_open_carts,
+    "search_report": runs.run_search_report,
     "stream_daily_report": streams.run_stream_daily_report,
     "stream_revenue": streams.run_stream_revenue,
     "stream_enriched_revenue": streams.run_stream_enriched_revenue,

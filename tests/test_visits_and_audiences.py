@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from bisect import bisect_left, bisect_right
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 from test_operators import event, ts
 
 from clickmart.functions import schemas
-from clickmart.operators import audience, channels, quality, visits
+from clickmart.operators import audience, channels, customers, engagement, quality, user_bitmaps, visits
 from clickmart.plans import runs
 
 
@@ -95,3 +97,31 @@ def test_days_without_events_can_be_alarms(spark):
     assert len(found) == 14 and [r.day.day for r in found if r.is_alarm] == [27]
     nothing = quality.seasonal_volume(spark.createDataFrame([], schemas.RAW_EVENTS), runs.DEFAULT_AS_OF).collect()
     assert {tuple(r)[1:] for r in nothing} == {(0, None, None, False)}
+
+
+def test_users_keep_their_numbers_and_new_ones_follow(spark):
+    users = spark.createDataFrame([(u,) for u in [7, 7, None, 900, -3, 12]], "user_id long")
+    first = user_bitmaps.number_users(users)
+    assert sorted(r.number for r in first.collect()) == [0, 1, 2, 3]
+    numbers = {r.user_id: r.number for r in first.collect()}
+    more = user_bitmaps.number_users(users.union(spark.createDataFrame([(1,), (2,), (7,)], "user_id long")), first)
+    got = {r.user_id: r.number for r in more.collect()}
+    assert numbers.items() <= got.items() and sorted(got.values()) == list(range(6))
+    assert user_bitmaps.number_users(users.limit(0)).count() == 0
+    assert user_bitmaps.active_users(user_bitmaps.daily_bitmaps(users.limit(0).withColumn("day", F.current_date()), first)).count() == 0
+
+
+def test_products_of_a_long_session_are_paired_once_in_blocks(spark):
+    rows = [(1, p) for p in range(40)] + [(2, p) for p in (3, 5, 9)] + [(3, 4)]
+    views = spark.createDataFrame(rows, "session_id long, product_id long")
+    by_session = lambda block: sorted(map(tuple, customers.product_pairs(views, block).collect()))
+    assert by_session(7) == by_session(1000) == sorted([*combinations(range(40), 2), (3, 5), (3, 9), (5, 9)])
+
+
+def test_searches_with_odd_properties(spark):
+    # Made-up searches.
+    properties = ['{"q": " Red  SHOES ", "results": 0}', '{"q":"red shoes","results":"0"}', '{"q": 5}', '{"q": "  "}', "[1]", "{bad", "", None]
+    rows = [(1, dt.datetime(2026, 8, 1, 10, i), i, "search", p) for i, p in enumerate(properties)]
+    rows.append((1, dt.datetime(2026, 8, 1, 11), 99, "product_view", None))
+    events = spark.createDataFrame(rows, "session_id long, event_timestamp timestamp, event_id long, event_type string, properties string")
+    assert [tuple(r) for r in engagement.search_report(events).collect()] == [("red shoes", 2, 1, 1, 1)]
