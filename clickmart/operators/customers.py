@@ -51,20 +51,21 @@ def customer_profiles(events: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_touches(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The tagged sessions of each user (user_id, at, session_id, utm_source); a session belongs to every user seen in it."""
+    owners = events.where(F.col("user_id").isNotNull()).select("session_id", F.col("user_id").cast("string").alias("user_id")).distinct()
+    tagged = sessions.where(F.col("utm_source") != "").select("session_id", F.col("session_start").alias("at"), "utm_source")
+    return tagged.join(owners, "session_id").select("user_id", "at", "session_id", "utm_source")
+
+
 def attribute_orders(orders: DataFrame, events: DataFrame, sessions: DataFrame) -> DataFrame:
     """The channel of the buyer's last tagged session before payment, beside the one that the order names.
 
-    A session belongs to every user seen in it. Touches and orders of a user
-    are put in one order of time and each order takes the last touch before
-    it, so a buyer with many of both costs a sort, not all their pairs.
+    Touches and orders of a user are put in one order of time and each order
+    takes the last touch before it, so a buyer with many of both costs a sort,
+    not all their pairs.
     """
-    owners = events.where(F.col("user_id").isNotNull()).select("session_id", F.col("user_id").cast("string").alias("user_id")).distinct()
-    touches = (
-        sessions.where(F.col("utm_source") != "")
-        .select("session_id", F.col("session_start").alias("at"), "utm_source")
-        .join(owners, "session_id")
-        .select("user_id", "at", F.struct("session_id", "utm_source").alias("touch"))
-    )
+    touches = customer_touches(events, sessions).select("user_id", "at", F.struct("session_id", "utm_source").alias("touch"))
     known = F.col("user_id").isNotNull() & F.col("paid_at").isNotNull()
     order = F.struct("order_id", "source_channel").alias("order")
     both = touches.withColumn("order", F.lit(None).cast("struct<order_id:string,source_channel:string>")).unionByName(

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from clickmart.functions import schemas
 from clickmart.functions.expressions import DEFAULT_AS_OF, as_utc, ts_lit
-from clickmart.operators import audience, channels, cohorts, customers, dedup, engagement, ingest, quality, revenue, sessions, user_bitmaps
+from clickmart.operators import audience, channels, cohorts, customers, dedup, engagement, ingest, journeys, propensity, quality, revenue, sessions, user_bitmaps
 from clickmart.operators import visits as visit_ops
 from clickmart.plans import increments, jobs
 from clickmart.sources import raw
 from clickmart.sources.warehouse import Warehouse
 
 DEFAULT_CUTOFF = dt.datetime(2026, 8, 31, tzinfo=dt.timezone.utc)
+PROPENSITY_CUTOFF = dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc)
 
 
 # Shared lazy inputs ------------------------------------------------------------------------
@@ -345,6 +346,24 @@ def run_attribute_orders(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     )
 
 
+def run_channel_contribution(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The part of each channel in customers' whole journeys to a purchase."""
+    return journeys.channel_contribution(
+        dedup.order_current_state(accepted_orders(spark, data_dir, as_of)),
+        latest_events(spark, data_dir, as_of, ("session_id", "user_id")),
+        session_facts(spark, data_dir, as_of),
+    )
+
+
+def run_order_propensity(spark: SparkSession, data_dir: str, cutoff=PROPENSITY_CUTOFF) -> DataFrame:
+    """How likely each buyer known at `cutoff` is to order in the 30 days after it."""
+    cutoff = as_utc(cutoff)
+    early = F.col("loaded_at") < ts_lit(cutoff)  # rows without a load time count as later
+    events = ingest.accept_events(raw.raw_events(spark, data_dir).where(early), cutoff)
+    orders = ingest.accept_orders(raw.raw_orders(spark, data_dir).where(early), cutoff)
+    return propensity.order_propensity(events, orders, cutoff)
+
+
 def run_cohort_revenue(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Lifetime value of each cohort by months since its first payment."""
     return customers.cohort_revenue(latest_orders(spark, data_dir, as_of))
