@@ -5,6 +5,11 @@ a lattice over each word. The forward recursion sums the probability of all
 paths in log space, so a word does not depend on one way to cut it. Pieces
 never cross white space, hence a text's probability is the product over its
 words, and each distinct word is worked out once for the whole corpus.
+
+Every word seen in learning is one more path through its lattice, weighted by
+how often it was seen. A part of the probability, set by how many words were
+seen only once or twice, is kept for the paths through the vocabulary's pieces.
+So what the model knows grows with the corpus, and it can still spell new words.
 """
 
 from __future__ import annotations
@@ -181,6 +186,18 @@ class Lattices(Lattice):
             counts[self.pieces[place]] += sums[place]
 
 
+def with_whole_words(log_spelled: np.ndarray, n: np.ndarray, discount: float, kinds: int, total: int) -> np.ndarray:
+    """Log probability of words by all paths: in pieces, or whole if they were seen (`n` times of `total`).
+
+    Each of the `kinds` of words seen gives up `discount` of its count to the paths through pieces.
+    """
+    if not total:
+        return log_spelled
+    with np.errstate(divide="ignore"):
+        whole = np.log(np.maximum(n - discount, 0) / total)
+    return np.logaddexp(whole, math.log(discount * kinds / total) + log_spelled)
+
+
 def spelled(word: bytes) -> str:
     return WORD_START + word.decode("utf-8", "replace")
 
@@ -208,19 +225,24 @@ def block_words(docs: DataFrame) -> DataFrame:
 
 
 def estimated(words: DataFrame, weights: dict[str, float], texts: int) -> tuple[dict[str, float], float]:
-    """New log weights of the pieces, and of a text's end, from their expected counts in the learned words."""
+    """New log weights of the pieces, and of a text's end, from their expected counts in the learned words.
+
+    Every distinct word counts once, since pieces are there to spell words not
+    seen before, and each seen word gives them the same share.
+    """
     schema = StructType([StructField("piece", StringType()), StructField("n", DoubleType())])
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices, counts = Lattices(weights), defaultdict(float)
         for batch in batches:
-            lattices.add_all_expected([*map(spelled, batch.column(0).to_pylist())], batch.column(1).to_numpy(), counts)
+            lattices.add_all_expected([*map(spelled, batch.column(0).to_pylist())], np.ones(batch.num_rows), counts)
         yield pa.RecordBatch.from_arrays([pa.array(counts, pa.string()), pa.array(counts.values(), pa.float64())], schema.names)
 
     found = words.where("n > 0").mapInArrow(expect, schema).groupBy("piece").agg(F.sum("n").alias("n")).collect()
     counts = dict.fromkeys(weights, UNSEEN) | {row.piece: row.n + UNSEEN for row in found}  # at most one for each piece
-    total = math.log(sum(counts.values()) + texts + UNSEEN)
-    return {piece: math.log(n) - total for piece, n in counts.items()}, math.log(texts + UNSEEN) - total
+    end = min(texts, 1) + UNSEEN
+    total = math.log(sum(counts.values()) + end)
+    return {piece: math.log(n) - total for piece, n in counts.items()}, math.log(end) - total
 
 
 def score_texts(
@@ -246,12 +268,15 @@ def score_texts(
     docs = docs.withColumn("block", F.pmod(F.xxhash64("key", F.octet_length("text")), F.lit(blocks)))
     in_blocks = stored(block_words(docs), "block-words")
     words = stored(in_blocks.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    distinct, total = words.agg(F.count(F.when(F.col("n") > 0, 1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    distinct, total, once, twice = words.agg(
+        F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    ).first()
     weights = first_weights(vocabulary_file)
     for _ in range(ESTIMATES):
         weights, end_weight = estimated(words, weights, texts)
 
     learned_tokens, learned_kinds = total + texts, distinct + (texts > 0)
+    seen = {"discount": (once + 1) / (once + 2 * twice + 2), "kinds": learned_kinds, "total": learned_tokens}
     norm = math.log10(learned_tokens + UNSEEN * (learned_kinds + 1))
     scored_word = StructType(
         [StructField("word", BinaryType()), StructField("n", LongType()), StructField("weight", DoubleType())]
@@ -261,6 +286,7 @@ def score_texts(
         lattices = Lattices(weights)
         for batch in batches:
             found = lattices.log_probabilities([*map(spelled, batch.column(0).to_pylist())])
+            found = with_whole_words(found, batch.column(1).to_numpy(), **seen)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], scored_word.names)
 
     known = in_blocks.select("block", "word").join(words.mapInArrow(weigh, scored_word), "word")
@@ -274,7 +300,7 @@ def score_texts(
         place = {word: i for i, word in enumerate(words["word"].to_pylist())}
         counts = words["n"].to_numpy()
         table = np.stack([counts > 0, np.log10(counts + UNSEEN), words["weight"].to_numpy() / math.log(10)], axis=1)
-        end = np.array([texts_learned > 0, math.log10(texts_learned + UNSEEN), end_weight / math.log(10)])
+        end = np.array([texts_learned > 0, math.log10(texts_learned + UNSEEN), end_score / math.log(10)])
         rows = []
         for raw in (raw for chunk in texts["text"].chunks for raw in as_bytes(chunk)):
             split = raw.lower().split()
@@ -284,7 +310,7 @@ def score_texts(
         columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.float64()] * 2)]
         return pa.Table.from_arrays([texts["key"], *columns], result.names)
 
-    texts_learned = texts
+    texts_learned, end_score = texts, float(with_whole_words(np.array(end_weight), np.array(texts), **seen))
     return (
         docs.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(add_up, result).withColumnRenamed("key", key)
     )

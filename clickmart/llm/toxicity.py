@@ -29,8 +29,8 @@ CAUTION = 3.0
 GIST_WORDS = 3
 PREFIX_LENGTHS = (4, 5, 6)
 CACHED_TOKENS = 500_000
-VOCABULARY_WORDS = 50_000
-LONGEST_WORD = 30
+COMMON_TEXTS = 2
+UNKNOWN_LETTER = 3.0
 
 #: Letters that a digit or sign can stand for.
 LOOKALIKES = {
@@ -88,23 +88,34 @@ def readings(token: bytes) -> list[list[tuple[bytes, float]]]:
     return units
 
 
-def parted(letters: bytes, words: dict[bytes, float]) -> list[bytes]:
+class KnownWords(dict):
+    """Log probabilities of words, with what a search for word borders needs to know of them all."""
+
+    def __init__(self, chances: dict[bytes, float]):
+        super().__init__(chances)
+        self.lengths = sorted(set(map(len, chances)))
+        self.rarest = min(chances.values(), default=0.0)
+
+
+def parted(letters: bytes, words: KnownWords) -> list[bytes]:
     """The likeliest words of a spaced-out run: at each gap, the best path takes a word border or nothing.
 
-    `words` holds log probabilities; others cost as much as the rarest, and more for each letter.
+    An unknown word costs as much as the rarest known one, and more for each letter.
     """
-    rarest = min(words.values(), default=0.0)
-    best = [(0.0, 0)]
+    best, unknown = [(0.0, 0)], (-math.inf, 0)  # score and start of the last word, at each place
     for end in range(1, len(letters) + 1):
-        best.append(max(
-            (best[at][0] + words.get(letters[at:end], rarest - 3.0 * (end - at)), at)
-            for at in range(max(0, end - LONGEST_WORD), end)
-        ))
+        unknown = max(unknown, (best[end - 1][0] + words.rarest, end - 1))
+        unknown = (unknown[0] - UNKNOWN_LETTER, unknown[1])
+        known = [
+            (best[end - n][0] + words[word], end - n)
+            for n in words.lengths if n <= end and (word := letters[end - n : end]) in words
+        ]
+        best.append(max([unknown, *known]))
     found, end = [], len(letters)
     while end:
         found.append(letters[best[end][1] : end])
         end = best[end][1]
-    return found
+    return found[::-1]
 
 
 def restored(lattice: list[list[tuple[bytes, float]]], model: list) -> bytes:
@@ -128,7 +139,7 @@ def restored(lattice: list[list[tuple[bytes, float]]], model: list) -> bytes:
     return b"".join(reversed(found)).strip()
 
 
-def plain_words(token: bytes, model: list, words: dict[bytes, float] | None = None) -> list[bytes]:
+def plain_words(token: bytes, model: list, words: KnownWords | None = None) -> list[bytes]:
     """The words of a lower-case token; parts with digits, signs or long runs of a letter are restored first.
 
     A spaced-out run is one word, or is parted into the likeliest of `words` if they are given.
@@ -163,7 +174,7 @@ def tokens(text: bytes) -> set[bytes]:
 class Scores(dict):
     """The chance that each token makes a text toxic, found when first asked for."""
 
-    def __init__(self, learned: dict[bytes, float], model: list, words: dict[bytes, float]):
+    def __init__(self, learned: dict[bytes, float], model: list, words: KnownWords):
         self.learned, self.model, self.words = learned, model, words
 
     def __missing__(self, token: bytes) -> float:
@@ -182,8 +193,8 @@ def gist(texts: pa.Array) -> pa.Array:
     return pa.array(found, pa.int64())
 
 
-def learned_signs(labelled: DataFrame, model: list) -> tuple[dict[bytes, float], dict[bytes, float]]:
-    """Signs of toxic texts, with a cautious estimate of how often each is right, and log probabilities of common words.
+def learned_signs(labelled: DataFrame, model: list) -> tuple[dict[bytes, float], KnownWords]:
+    """Signs of toxic texts, with a cautious estimate of how often each is right, and the words of at least `COMMON_TEXTS` texts.
 
     Of near copies one text counts, else every word of a text with many
     copies would look like a sign. A word's beginning is a sign only if more
@@ -208,7 +219,7 @@ def learned_signs(labelled: DataFrame, model: list) -> tuple[dict[bytes, float],
     once = labelled.groupBy(gist("text").alias("gist")).agg(F.min(F.struct("text", "label")).alias("row")).select("row.*")
     counts = once.mapInArrow(count, schema).groupBy("sign").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     counts = stored(counts, "signs")
-    common = counts.where(~F.endswith("sign", F.lit(b"-"))).orderBy(F.desc("n"), "sign").limit(VOCABULARY_WORDS).collect()
+    common = counts.where(~F.endswith("sign", F.lit(b"-")) & (F.col("n") >= COMMON_TEXTS)).select("sign", "n").collect()
     total = sum(row.n for row in common)
     rows = {bytes(row.sign): row for row in counts.withColumn("chance", lower).where(F.col("chance") >= MIN_CHANCE).collect()}
     single = {
@@ -218,7 +229,7 @@ def learned_signs(labelled: DataFrame, model: list) -> tuple[dict[bytes, float],
     }
     learned = {sign: row.chance for sign, row in rows.items() if sign not in single}
     words = {bytes(row.sign): math.log(row.n / total) for row in common}
-    return learned, {word: math.log(0.5 / total) for word in learned if not word.endswith(b"-")} | words
+    return learned, KnownWords({word: math.log(0.5 / total) for word in learned if not word.endswith(b"-")} | words)
 
 
 def score_toxicity(

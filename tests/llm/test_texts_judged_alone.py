@@ -150,6 +150,14 @@ def test_disguised_words_beside_others_in_a_run_or_long_token(spark):
     assert [got[i] > 0.5 for i in range(120, 125)] == [True, True, True, False, False]
 
 
+def test_words_of_any_length_part_a_run():
+    long, strange = b"donaudampfschifffahrtsgesellschaftskapitaen", b"qx" * 40
+    words = toxicity.KnownWords({long: -9.0, b"the": -2.0, b"old": -5.0, b"o": -8.0})
+    assert toxicity.parted(b"theold" + long + b"the", words) == [b"the", b"old", long, b"the"]
+    assert toxicity.parted(b"the" + strange + b"old", words) == [b"the", strange, b"old"]
+    assert toxicity.parted(b"", words) == []
+
+
 def test_toxicity_on_held_out_documents(spark):
     data_dir = table_dir("sf0.1")
     labels = queries.read_table(spark, data_dir, "labels").join(
@@ -208,6 +216,17 @@ def test_likelihood_by_word_frequency_matches_a_plain_count(spark):
     assert likelihood.score_texts(docs.limit(0), vocabulary, learns=F.lit(True)).count() == 0
 
 
+def test_likelihoods_of_single_words_add_up_to_less_than_one(spark):
+    words = sorted({w for i in range(40) for w in ("the", "a", f"word{i}", f"river{i % 7}", "garden"[: i % 6 + 1])})
+    docs = texts(spark, "", *words, "the the the a river1", "wordy", "zzqxv")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    got = by_id(likelihood.score_texts(docs, vocabulary, learns=F.col("doc_id") < len(words) + 2), "score")
+    end = got[0]
+    total = 10**end + sum(10 ** (got[i + 1] - end) for i in range(len(words)))
+    assert 0.3 < total < 1
+    assert got[words.index("the") + 1] > got[words.index("word9") + 1] > got[len(words) + 2] > got[len(words) + 3]
+
+
 def test_held_out_share_follows_the_id(spark, smallest_dir):
     for row in queries.text_likelihoods(spark, smallest_dir).select("doc_id", "held_out").collect():
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 10 == 0)
