@@ -115,15 +115,22 @@ def merge(
     return changes
 
 
-def update_sessions(wh: Warehouse, new: DataFrame) -> Changes:
+def update_sessions(wh: Warehouse, new: DataFrame, stored: DataFrame | None = None) -> Changes:
     """Bring the session table up to date with `new` events, which bronze already holds.
 
     Touched are the sessions of the new events and those that earlier versions
     of them were in. The table itself tells where a session's events lie.
+
+    If events go instead of coming, `new` are those and `stored` are the ones that stay.
     """
     wh.create_table(jobs.SILVER, jobs.SESSIONS_TABLE, schemas.SILVER_SESSIONS)
-    stored, facts = wh.read(jobs.BRONZE, EVENTS.table), wh.read(jobs.SILVER, jobs.SESSIONS_TABLE)
-    touched = EVENTS.versions(stored, new).select("session_id").distinct().persist()
+    facts = wh.read(jobs.SILVER, jobs.SESSIONS_TABLE)
+    if stored is None:
+        stored = wh.read(jobs.BRONZE, EVENTS.table)
+        touched = EVENTS.versions(stored, new).select("session_id")
+    else:
+        touched = EVENTS.versions(stored, new).select("session_id").unionByName(new.select("session_id"))
+    touched = touched.distinct().persist()
     old = facts.join(touched, "session_id", "left_semi")
     spans = old.select(F.sequence(utc_date("session_start"), utc_date("session_end")).alias("days"))
     spans = spans.unionByName(new.select(F.array(utc_date(EVENTS.time)).alias("days")))

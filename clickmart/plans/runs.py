@@ -18,11 +18,12 @@ from clickmart.functions import schemas
 from clickmart.functions.expressions import DEFAULT_AS_OF, as_utc, ts_lit
 from clickmart.operators import audience, channels, cohorts, customers, dedup, engagement, ingest, journeys, propensity, quality, revenue, sessions, user_bitmaps
 from clickmart.operators import visits as visit_ops
-from clickmart.plans import increments, jobs
+from clickmart.plans import erasure, increments, jobs
 from clickmart.sources import raw
 from clickmart.sources.warehouse import Warehouse
 
 DEFAULT_CUTOFF = dt.datetime(2026, 8, 31, tzinfo=dt.timezone.utc)
+DEFAULT_ERASED = ("42", "500", "1000")
 PROPENSITY_CUTOFF = dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc)
 
 
@@ -394,6 +395,16 @@ def run_incremental_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     return increments.incremental_refresh(wh, raw.raw_events(spark, data_dir), raw.raw_orders(spark, data_dir), as_of, cutoff)
 
 
+def run_erase_customers(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, user_ids=DEFAULT_ERASED) -> DataFrame:
+    """Build the tables from both feeds, erase the customers from all of them, and report each table's rows."""
+    wh = Warehouse.fresh(spark, "erase-customers")
+    jobs.load_bronze_events(wh, raw.raw_events(spark, data_dir), as_utc(as_of))
+    jobs.load_bronze_orders(wh, raw.raw_orders(spark, data_dir), as_utc(as_of))
+    jobs.build_session_table(wh, jobs.bronze_events(wh))
+    jobs.refresh_revenue_mart(wh, jobs.bronze_orders(wh))
+    return erasure.erase_customers(wh, user_ids)
+
+
 # Visits and audiences --------------------------------------------------------------------
 
 def run_build_visits(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, idle_minutes: int = visit_ops.IDLE_MINUTES) -> DataFrame:

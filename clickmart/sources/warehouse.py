@@ -46,11 +46,14 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
+        self.made: set[str] = set()  # folders that exist only since this object made them
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> Warehouse:
         root = new_run_root(spark, purpose)
-        return cls(spark, root, namespace="cm_" + root.rsplit("-", 1)[-1])
+        wh = cls(spark, root, namespace="cm_" + root.rsplit("-", 1)[-1])
+        wh.made.add(wh.root)
+        return wh
 
     def database(self, layer: str) -> str:
         return f"{self.namespace}_{layer}" if self.namespace else layer
@@ -161,13 +164,19 @@ class Warehouse:
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(self.table_name(layer, table))
 
+    def new_version(self, layer: str, table: str) -> str:
+        """A folder of its own for new content of a table."""
+        version = f"{self.location(layer, table)}/_v{uuid.uuid4().hex[:12]}"
+        self.made.add(version)
+        return version
+
     def replace_unpartitioned(self, df: DataFrame, layer: str, table: str, schema: StructType) -> str:
         """Replace the content of a small unpartitioned table; `df` may read the table itself.
 
         The rows go to a fresh version folder, then the table is pointed at it
         by one catalog change, so readers see the old or the new content.
         """
-        version = f"{self.location(layer, table)}/_v{uuid.uuid4().hex[:12]}"
+        version = self.new_version(layer, table)
         df.select(*schemas.names(schema)).write.parquet(version)
         name = self.create_table(layer, table, schema, partition_col=None)
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
@@ -194,7 +203,7 @@ class Warehouse:
         months in several parts, so a month has few files.
         """
         name = self.table_name(layer, table)
-        version = f"{self.location(layer, table)}/_v{uuid.uuid4().hex[:12]}"
+        version = self.new_version(layer, table)
         ordered = df.select(*schemas.names(schema)).hint("rebalance", partition_col)
         ordered = ordered.sortWithinPartitions(partition_col, *sort_cols)
         (
@@ -219,3 +228,49 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {name} DROP PARTITION (`{partition_col}` = {part})")
         self.spark.catalog.refreshTable(name)
         return name
+
+    def live_folders(self, layer: str, table: str) -> list[str]:
+        """The folders that the catalog reads a table from: one for each month, or one in all."""
+        name = self.table_name(layer, table)
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+        if not any(r[0] == "# Partition Information" for r in described):
+            return [next(r[1] for r in described if r[0] == "Location")]
+        found = []
+        for part in self.spark.sql(f"SHOW PARTITIONS {name}").collect():
+            column, value = part[0].split("=", 1)
+            described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} PARTITION (`{column}` = {value})").collect()
+            found.append(next(r[1] for r in described if r[0] == "Location"))
+        return found
+
+    def old_versions(self, layer: str, table: str) -> list[str]:
+        """Files and folders in a table's place that the table no longer reads, as full paths."""
+        path_of = self.spark._jvm.org.apache.hadoop.fs.Path
+        place = path_of(self.location(layer, table))
+        files = place.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        live = {files.makeQualified(path_of(p)).toString() for p in self.live_folders(layer, table)}
+        old, todo = [], [files.makeQualified(place)] if files.exists(place) else []
+        while todo:
+            path = todo.pop()
+            if path.toString() in live:
+                continue
+            if path.equals(files.makeQualified(place)) or any(p.startswith(path.toString() + "/") for p in live):
+                todo += [status.getPath() for status in files.listStatus(path)]
+            else:
+                old.append(path.toString())
+        return sorted(old)
+
+    def drop_old_versions(self, layer: str, table: str) -> list[str]:
+        """Delete old versions of a table that this object made; returns those that other runs left, which stay.
+
+        No other job may read or write the table meanwhile.
+        """
+        path_of = self.spark._jvm.org.apache.hadoop.fs.Path
+        files = path_of(self.root).getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        made = {files.makeQualified(path_of(p)).toString() for p in self.made}
+        left = []
+        for path in self.old_versions(layer, table):
+            if any(path == own or path.startswith(own + "/") for own in made):
+                files.delete(path_of(path), True)
+            else:
+                left.append(path)
+        return left

@@ -32,6 +32,7 @@ JOBS = {
     "dq_volume_anomalies": runs.run_dq_volume_anomalies,
     "dq_row_delta": runs.run_dq_row_delta,
     "dq_freshness": runs.run_dq_freshness,
+    "erase_customers": runs.run_erase_customers,
     "warehouse_refresh": runs.run_warehouse_refresh,
     "refresh_revenue_mart": runs.run_refresh_revenue_mart,
     "compact_revenue_states": runs.run_compact_revenue_states,
