@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickmart.functions import schemas
 from clickmart.functions.expressions import percent, utc_date, yyyymm
 from clickmart.operators import channels, dedup, ingest, quality, revenue, sessions, user_bitmaps, visits
-from clickmart.sources.warehouse import Warehouse
+from clickmart.sources.warehouse import Buckets, Warehouse
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 EVENTS_TABLE = "raw_app_events"
@@ -42,6 +42,20 @@ def store(wh: Warehouse, rows: DataFrame, table: str, schema, sort, partition_co
     return wh.append_load(rows, BRONZE, table, schema, load_id, sort, partition_col)
 
 
+def create_bucketed_events(wh: Warehouse, buckets: int | None = None) -> str:
+    """Create the bronze event table bucketed by event, unless it exists.
+
+    All deliveries of an event then lie in one bucket, so finding the newest
+    needs no shuffle, however often the table is read. Each load pays for it
+    with a shuffle of its own rows and a file for each bucket and month. That
+    suits large loads; for many small ones, leave the table unbucketed.
+    `buckets` defaults to the session's number of shuffle partitions.
+    """
+    number = buckets or int(wh.spark.conf.get("spark.sql.shuffle.partitions"))
+    layout = Buckets(number, ("event_id",), ("event_type", "event_id"))
+    return wh.create_table(BRONZE, EVENTS_TABLE, schemas.STORED_EVENTS, buckets=layout)
+
+
 def load_bronze_events(
     wh: Warehouse, raw: DataFrame, as_of: dt.datetime | Column, mode: str = "append", load_id: str | None = None
 ) -> tuple[str, str]:
@@ -196,7 +210,11 @@ def warehouse_refresh(
     channel_updates: DataFrame,
     as_of: dt.datetime,
 ) -> dict[str, str]:
-    """Nightly rebuild: bronze loads, then the channel dimension and sessions, then the mart."""
+    """Nightly rebuild: bronze loads, then the channel dimension and sessions, then the mart.
+
+    A new event table is bucketed by event, as the rebuild shuffles all events anyway.
+    """
+    create_bucketed_events(wh)
     ev, ev_q = load_bronze_events(wh, raw_events, as_of, mode="overwrite")
     od, od_q = load_bronze_orders(wh, raw_orders, as_of, mode="overwrite")
     ch = publish_channels(wh, dim_channels, channel_updates)

@@ -8,8 +8,10 @@ statistics for data skipping, without a global shuffle.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,19 @@ def new_run_root(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/clickmart/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Rows with equal `columns` lie in the same of `number` buckets, so grouping by these needs no shuffle."""
+
+    number: int
+    columns: tuple[str, ...]
+    sort: tuple[str, ...]
+
+    def sql(self) -> str:
+        by, sort = (", ".join(f"`{c}`" for c in names) for names in (self.columns, self.sort))
+        return f" CLUSTERED BY ({by}) SORTED BY ({sort}) INTO {self.number} BUCKETS"
+
+
 class Warehouse:
     """Catalog databases and tables of one warehouse root.
 
@@ -70,16 +85,24 @@ class Warehouse:
         )
 
     def create_table(
-        self, layer: str, table: str, schema: StructType, partition_col: str | Sequence[str] | None = "yyyymm"
+        self,
+        layer: str,
+        table: str,
+        schema: StructType,
+        partition_col: str | Sequence[str] | None = "yyyymm",
+        buckets: Buckets | None = None,
     ) -> str:
-        """Create the layer and the table if missing; returns its qualified name."""
+        """Create the layer and the table if missing; returns its qualified name.
+
+        A month-partitioned table keeps its `buckets` in all later writes.
+        """
         self.create_layer(layer)
         name = self.table_name(layer, table)
         parts = [partition_col] if isinstance(partition_col, str) else list(partition_col or [])
         partitioned = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in parts)})" if parts else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({schemas.sql_columns(schema)}) USING parquet"
-            f"{partitioned} LOCATION '{self.location(layer, table)}'"
+            f"{partitioned}{buckets.sql() if buckets else ''} LOCATION '{self.location(layer, table)}'"
         )
         return name
 
@@ -107,7 +130,9 @@ class Warehouse:
             return self.replace_unpartitioned(df, layer, table, schema)
         ordered = df.select(*schemas.names(schema))
         keys = ([partition_col] if partition_col else []) + list(sort_cols)
-        if keys:
+        if buckets := self.buckets(layer, table):
+            ordered = ordered.repartition(buckets.number, *buckets.columns)  # one file for each bucket and month
+        elif keys:
             ordered = ordered.sortWithinPartitions(*keys)
         (
             ordered.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
@@ -161,6 +186,24 @@ class Warehouse:
         rows = self.spark.sql(f"SHOW PARTITIONS {self.table_name(layer, table)}").collect()
         return {int(r[0].split("=", 1)[1]) for r in rows}
 
+    def buckets(self, layer: str, table: str) -> Buckets | None:
+        """How the catalog says a table is bucketed, if it is."""
+        described = {r[0]: r[1] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_name(layer, table)}").collect()}
+        if "Num Buckets" not in described:
+            return None
+        by, sort = (tuple(re.findall("`(.+?)`", described[c])) for c in ("Bucket Columns", "Sort Columns"))
+        return Buckets(int(described["Num Buckets"]), by, sort)
+
+    def write_buckets(self, df: DataFrame, layer: str, buckets: Buckets, partition_col: str, path: str) -> None:
+        """Write bucketed files to `path`, by way of a table that exists only meanwhile: Spark buckets no plain files."""
+        passing = self.table_name(layer, f"passing_{uuid.uuid4().hex[:12]}")
+        rows = df.repartition(buckets.number, *buckets.columns)
+        writer = rows.write.format("parquet").option("path", path).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        try:
+            writer.partitionBy(partition_col).bucketBy(buckets.number, *buckets.columns).sortBy(*buckets.sort).saveAsTable(passing)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {passing}")  # the files stay, as their path was given
+
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(self.table_name(layer, table))
 
@@ -204,13 +247,12 @@ class Warehouse:
         """
         name = self.table_name(layer, table)
         version = self.new_version(layer, table)
-        ordered = df.select(*schemas.names(schema)).hint("rebalance", partition_col)
-        ordered = ordered.sortWithinPartitions(partition_col, *sort_cols)
-        (
-            ordered.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-            .partitionBy(partition_col)
-            .parquet(version)
-        )
+        rows = df.select(*schemas.names(schema))
+        if buckets := self.buckets(layer, table):
+            self.write_buckets(rows, layer, buckets, partition_col, version)
+        else:
+            ordered = rows.hint("rebalance", partition_col).sortWithinPartitions(partition_col, *sort_cols)
+            ordered.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(partition_col).parquet(version)
         # Without rows there are no files to tell the schema.
         written = self.spark.read.schema(StructType([schema[partition_col]])).parquet(version).distinct()
         new_parts = {r[0] for r in written.collect()}
