@@ -48,7 +48,8 @@ def create_bucketed_events(wh: Warehouse, buckets: int | None = None) -> str:
     All deliveries of an event then lie in one bucket, so finding the newest
     needs no shuffle, however often the table is read. Each load pays for it
     with a shuffle of its own rows and a file for each bucket and month. That
-    suits large loads; for many small ones, leave the table unbucketed.
+    suits large loads whose events are read many times; otherwise leave the
+    table unbucketed.
     `buckets` defaults to the session's number of shuffle partitions.
     """
     number = buckets or int(wh.spark.conf.get("spark.sql.shuffle.partitions"))
@@ -210,11 +211,7 @@ def warehouse_refresh(
     channel_updates: DataFrame,
     as_of: dt.datetime,
 ) -> dict[str, str]:
-    """Nightly rebuild: bronze loads, then the channel dimension and sessions, then the mart.
-
-    A new event table is bucketed by event, as the rebuild shuffles all events anyway.
-    """
-    create_bucketed_events(wh)
+    """Nightly rebuild: bronze loads, then the channel dimension and sessions, then the mart."""
     ev, ev_q = load_bronze_events(wh, raw_events, as_of, mode="overwrite")
     od, od_q = load_bronze_orders(wh, raw_orders, as_of, mode="overwrite")
     ch = publish_channels(wh, dim_channels, channel_updates)
