@@ -14,6 +14,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ from clickmart.operators import dedup, ingest, revenue, sessions
 from clickmart.plans import jobs
 from clickmart.sources.warehouse import Warehouse
 
+#: So many session ids can be sent to every task.
+FEW_SESSIONS = 2_000_000
+
 MONTH_CHANGES = schemas._schema(
     ("table_name", StringType()),
     ("yyyymm", IntegerType()),
@@ -90,59 +95,90 @@ def row_counts(wh: Warehouse, layer: str, table: str) -> dict[int, int]:
 def merge(
     wh: Warehouse, layer: str, table: str, schema: StructType, key: Sequence[str], old: DataFrame, new: DataFrame, compared: Sequence[str]
 ) -> Changes:
-    """Replace the stored rows `old` by `new`, writing only months with rows that differ.
+    """Replace the stored rows `old` by `new`, which has one row per key, writing only months with rows that differ.
 
-    `compared` are the columns whose difference counts as a changed row.
+    `compared` are the columns whose difference counts as a changed row. Both
+    sides are computed once and brought together by key and month.
     """
-    columns = schemas.names(schema)
-    old, new = old.select(*columns), new.select(*columns)
-    gone, fresh = old.exceptAll(new).persist(), new.exceptAll(old).persist()
     place = [*key, "yyyymm"]
-    pairs = gone.select(*place, F.struct(*compared).alias("was")).join(
-        fresh.select(*place, F.struct(*compared).alias("now")), place, "full"
-    )
+    row = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    sides = old.select(*place, row.alias("was")).unionByName(new.select(*place, row.alias("now")), allowMissingColumns=True)
+    pairs = sides.groupBy(*place).agg(F.max("was").alias("was"), F.max("now").alias("now"), F.count("was").alias("copies"))
+    pairs = pairs.where((F.col("copies") > 1) | ~F.col("was").eqNullSafe(F.col("now"))).persist()
     was, now = F.col("was").isNotNull(), F.col("now").isNotNull()
-    differs = F.count_if(was & now & ~F.col("was").eqNullSafe(F.col("now")))
+    values = [F.struct(*[F.col(f"{side}.{c}") for c in compared]) for side in ("was", "now")]
+    differs = F.count_if(was & now & ~values[0].eqNullSafe(values[1]))
     changes = Changes(row_counts(wh, layer, table))
-    for row in pairs.groupBy("yyyymm").agg(F.count_if(now & ~was), F.count_if(was & ~now), differs).collect():
-        changes.months[row[0]] = tuple(row[1:])
+    for found in pairs.groupBy("yyyymm").agg(F.count_if(now & ~was), F.count_if(was & ~now), differs).collect():
+        changes.months[found[0]] = tuple(found[1:])
     months = set(changes.months)
     if months:
-        kept = wh.read(layer, table).where(F.col("yyyymm").isin(*months)).join(gone.select(*key), list(key), "left_anti")
-        wh.replace_partitions(kept.select(*columns).unionByName(fresh), layer, table, schema, key, scope=months)
-    gone.unpersist()
-    fresh.unpersist()
+        gone = pairs.where(was).select(*[F.col(c).alias(f"gone_{c}") for c in place])
+        is_gone = reduce(and_, [F.col(c).eqNullSafe(F.col(f"gone_{c}")) for c in place])
+        kept = wh.read(layer, table).where(F.col("yyyymm").isin(*months)).join(gone, is_gone, "left_anti")
+        fresh = pairs.where(now).select("now.*")
+        wh.replace_partitions(kept.select(*schemas.names(schema)).unionByName(fresh), layer, table, schema, key, scope=months)
+    pairs.unpersist()
     return changes
 
 
+def moved_events(stored: DataFrame) -> DataFrame:
+    """The events with versions in different sessions: few, as a redelivery seldom changes the session."""
+    found = stored.groupBy(*EVENTS.key, utc_date(EVENTS.time).alias("day")).agg(F.min("session_id").alias("a"), F.max("session_id").alias("b"))
+    return found.where("a != b").select(*[F.col(c).alias(f"moved_{c}") for c in (*EVENTS.key, "day")])
+
+
+def is_moved() -> Column:
+    """The condition that joins events with `moved_events`."""
+    return reduce(and_, [F.col(c) == F.col(f"moved_{c}") for c in EVENTS.key], utc_date(EVENTS.time) == F.col("moved_day"))
+
+
 def update_sessions(wh: Warehouse, new: DataFrame, stored: DataFrame | None = None) -> Changes:
     """Bring the session table up to date with `new` events, which bronze already holds.
 
-    Touched are the sessions of the new events and those that earlier versions
-    of them were in. The table itself tells where a session's events lie.
+    Touched are the sessions of the new events, and those of events that moved
+    from one session to another on the same days. The table itself tells where
+    a session's events lie.
+
+    All versions of an event that has not moved are in its session. So stored
+    events need to be brought together only once, by session; if few sessions
+    are touched, only the events of these.
 
     If events go instead of coming, `new` are those and `stored` are the ones that stay.
     """
     wh.create_table(jobs.SILVER, jobs.SESSIONS_TABLE, schemas.SILVER_SESSIONS)
     facts = wh.read(jobs.SILVER, jobs.SESSIONS_TABLE)
+    columns = schemas.names(schemas.BRONZE_EVENTS)
     if stored is None:
-        stored = wh.read(jobs.BRONZE, EVENTS.table)
-        touched = EVENTS.versions(stored, new).select("session_id")
+        stored = versions = wh.read(jobs.BRONZE, EVENTS.table).select(*columns)
     else:
-        touched = EVENTS.versions(stored, new).select("session_id").unionByName(new.select("session_id"))
+        stored = stored.select(*columns)
+        versions = stored.unionByName(new.select(*columns))
+    new_days = days_of(new, utc_date(EVENTS.time))
+    same_days = on_days(versions, EVENTS.time, new_days, "yyyymm")
+    moved = moved_events(same_days).persist()
+    touched = new.select("session_id")
+    if any_moved := moved.count() > 0:
+        touched = touched.unionByName(same_days.join(moved, is_moved(), "left_semi").select("session_id"))
     touched = touched.distinct().persist()
-    old = facts.join(touched, "session_id", "left_semi")
-    spans = old.select(F.sequence(utc_date("session_start"), utc_date("session_end")).alias("days"))
-    spans = spans.unionByName(new.select(F.array(utc_date(EVENTS.time)).alias("days")))
-    near = on_days(stored, EVENTS.time, days_of(spans.select(F.explode("days").alias("d")), F.col("d")), "yyyymm")
-    # The newest version of an event may lie in another session, so all versions are compared.
-    versions = EVENTS.versions(near, near.join(touched, "session_id", "left_semi"))
-    latest = dedup.events_latest(versions.select(*schemas.names(schemas.RAW_EVENTS)), sessions.SESSION_COLUMNS)
-    built = sessions.with_session_month(sessions.build_sessions(latest.join(touched, "session_id", "left_semi")))
+    of_touched = F.broadcast(touched) if touched.count() <= FEW_SESSIONS else touched
+    old = facts.join(of_touched, "session_id", "left_semi")
+    spans = old.select(F.explode(F.sequence(utc_date("session_start"), utc_date("session_end"))).alias("day"))
+    other_days = sorted(set(days_of(spans, F.col("day"))) - set(new_days))
+    moved_before = moved_events(on_days(stored, EVENTS.time, other_days, "yyyymm")).persist()
+    near = on_days(stored, EVENTS.time, sorted({*new_days, *other_days}), "yyyymm")
+    if (other_days and moved_before.count() > 0) or any_moved:
+        all_moved = moved.unionByName(moved_before)
+        newest = dedup.events_latest(near.join(all_moved, is_moved(), "left_semi"))
+        near = near.join(all_moved, is_moved(), "left_anti").unionByName(newest)
+    own = near.join(of_touched, "session_id", "left_semi").select(*schemas.names(schemas.RAW_EVENTS))
+    latest = dedup.events_latest(own, sessions.SESSION_COLUMNS, within=("session_id",))
+    built = sessions.with_session_month(sessions.build_sessions(latest))
     changes = merge(
         wh, jobs.SILVER, jobs.SESSIONS_TABLE, schemas.SILVER_SESSIONS, ("session_id",), old, built, ("events_count", "processed_at")
     )
-    touched.unpersist()
+    for kept in (moved, moved_before, touched):
+        kept.unpersist()
     return changes
 
 

@@ -106,6 +106,35 @@ def test_session_that_loses_its_only_event_disappears(spark):
     assert {r.session_id: r.events_count for r in streams.stored_sessions(wh).collect()} == {200: 1, 300: 2}
 
 
+def test_event_that_moved_stays_out_of_its_old_session(spark):
+    # Made-up events: 1 moves from session 100 to 300 on one day; later, 100 gets an event of another day.
+    first = [event(1, 100, 9, "page_view", ts(3, 10), ts(3, 11)), event(2, 100, 9, "search", ts(3, 11), ts(3, 12))]
+    second = [event(1, 300, 7, "page_view", ts(3, 10), ts(4, 11))]
+    third = [event(3, 100, 9, "purchase", ts(5, 10), ts(5, 11))]
+    wh = Warehouse.fresh(spark, "test-moved-event")
+    take_in(wh, *[events_of(spark, rows) for rows in (first, second, third)])
+    assert same(streams.stored_sessions(wh), rebuilt(events_of(spark, first + second + third)))
+    assert {r.session_id: r.events_count for r in streams.stored_sessions(wh).collect()} == {100: 2, 300: 1}
+
+
+def test_update_computes_the_new_rows_once(spark):
+    wh = Warehouse.fresh(spark, "test-once")
+    take_in(wh, events_of(spark, [event(i, i, 9, "page_view", ts(3, 10), ts(3, 11)) for i in range(5)]))
+    facts, built = wh.read(jobs.SILVER, jobs.SESSIONS_TABLE), spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def longer(count):
+        built.add(1)
+        return count + 1
+
+    new = facts.withColumn("events_count", longer.asNondeterministic()("events_count"))
+    changes = increments.merge(
+        wh, jobs.SILVER, jobs.SESSIONS_TABLE, schemas.SILVER_SESSIONS, ("session_id",), facts, new, ("events_count",)
+    )
+    assert changes.months == {202608: (0, 0, 5)} and built.value == 5
+    assert {r.events_count for r in streams.stored_sessions(wh).collect()} == {2}
+
+
 def test_only_months_with_changes_are_written(spark):
     # Made-up events: a late one moves session 100 from August to July; June has nothing new.
     june, july, august = (ts(3, 10).replace(month=m) for m in (6, 7, 8))
