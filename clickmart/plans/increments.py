@@ -27,7 +27,7 @@ from clickmart.operators import dedup, ingest, revenue, sessions
 from clickmart.plans import jobs
 from clickmart.sources.warehouse import Warehouse
 
-#: So many session ids can be sent to every task.
+#: So many keys, such as session ids, can be sent to every task.
 FEW_SESSIONS = 2_000_000
 
 MONTH_CHANGES = schemas._schema(
@@ -93,28 +93,43 @@ def row_counts(wh: Warehouse, layer: str, table: str) -> dict[int, int]:
 
 
 def merge(
-    wh: Warehouse, layer: str, table: str, schema: StructType, key: Sequence[str], old: DataFrame, new: DataFrame, compared: Sequence[str]
+    wh: Warehouse,
+    layer: str,
+    table: str,
+    schema: StructType,
+    key: Sequence[str],
+    old: DataFrame,
+    new: DataFrame,
+    compared: Sequence[str],
+    added: DataFrame | None = None,
 ) -> Changes:
     """Replace the stored rows `old` by `new`, which has one row per key, writing only months with rows that differ.
 
     `compared` are the columns whose difference counts as a changed row. Both
-    sides are computed once and brought together by key and month.
+    sides are computed once and brought together by key and month. `added` are
+    more new rows, whose keys neither side has, so they need no comparison.
     """
     place = [*key, "yyyymm"]
     row = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     sides = old.select(*place, row.alias("was")).unionByName(new.select(*place, row.alias("now")), allowMissingColumns=True)
     pairs = sides.groupBy(*place).agg(F.max("was").alias("was"), F.max("now").alias("now"), F.count("was").alias("copies"))
-    pairs = pairs.where((F.col("copies") > 1) | ~F.col("was").eqNullSafe(F.col("now"))).persist()
+    pairs = pairs.where((F.col("copies") > 1) | ~F.col("was").eqNullSafe(F.col("now")))
+    if added is not None:
+        pairs = pairs.unionByName(added.select(*place, row.alias("now")), allowMissingColumns=True)
+    pairs = pairs.persist()
     was, now = F.col("was").isNotNull(), F.col("now").isNotNull()
     values = [F.struct(*[F.col(f"{side}.{c}") for c in compared]) for side in ("was", "now")]
     differs = F.count_if(was & now & ~values[0].eqNullSafe(values[1]))
     changes = Changes(row_counts(wh, layer, table))
-    for found in pairs.groupBy("yyyymm").agg(F.count_if(now & ~was), F.count_if(was & ~now), differs).collect():
-        changes.months[found[0]] = tuple(found[1:])
+    replaced = 0
+    for found in pairs.groupBy("yyyymm").agg(F.count_if(now & ~was), F.count_if(was & ~now), differs, F.count_if(was)).collect():
+        changes.months[found[0]] = tuple(found[1:4])
+        replaced += found[4]
     months = set(changes.months)
     if months:
         gone = pairs.where(was).select(*[F.col(c).alias(f"gone_{c}") for c in place])
         is_gone = reduce(and_, [F.col(c).eqNullSafe(F.col(f"gone_{c}")) for c in place])
+        gone = F.broadcast(gone) if replaced <= FEW_SESSIONS else gone
         kept = wh.read(layer, table).where(F.col("yyyymm").isin(*months)).join(gone, is_gone, "left_anti")
         fresh = pairs.where(now).select("now.*")
         wh.replace_partitions(kept.select(*schemas.names(schema)).unionByName(fresh), layer, table, schema, key, scope=months)
@@ -122,27 +137,16 @@ def merge(
     return changes
 
 
-def moved_events(stored: DataFrame) -> DataFrame:
-    """The events with versions in different sessions: few, as a redelivery seldom changes the session."""
-    found = stored.groupBy(*EVENTS.key, utc_date(EVENTS.time).alias("day")).agg(F.min("session_id").alias("a"), F.max("session_id").alias("b"))
-    return found.where("a != b").select(*[F.col(c).alias(f"moved_{c}") for c in (*EVENTS.key, "day")])
-
-
-def is_moved() -> Column:
-    """The condition that joins events with `moved_events`."""
-    return reduce(and_, [F.col(c) == F.col(f"moved_{c}") for c in EVENTS.key], utc_date(EVENTS.time) == F.col("moved_day"))
-
-
-def update_sessions(wh: Warehouse, new: DataFrame, stored: DataFrame | None = None) -> Changes:
+def update_sessions(wh: Warehouse, new: DataFrame, stored: DataFrame | None = None, load_id: str | None = None) -> Changes:
     """Bring the session table up to date with `new` events, which bronze already holds.
 
     Touched are the sessions of the new events, and those of events that moved
     from one session to another on the same days. The table itself tells where
     a session's events lie.
 
-    All versions of an event that has not moved are in its session. So stored
-    events need to be brought together only once, by session; if few sessions
-    are touched, only the events of these.
+    Most sessions lie within one delivery. If `load_id` names that of the new
+    events, sessions that no other delivery has are built from these alone.
+    Only the others are built again from all their stored events.
 
     If events go instead of coming, `new` are those and `stored` are the ones that stay.
     """
@@ -150,38 +154,48 @@ def update_sessions(wh: Warehouse, new: DataFrame, stored: DataFrame | None = No
     facts = wh.read(jobs.SILVER, jobs.SESSIONS_TABLE)
     columns = schemas.names(schemas.BRONZE_EVENTS)
     if stored is None:
-        stored = versions = wh.read(jobs.BRONZE, EVENTS.table).select(*columns)
+        stored = versions = wh.read(jobs.BRONZE, EVENTS.table)
     else:
         stored = stored.select(*columns)
         versions = stored.unionByName(new.select(*columns))
     new_days = days_of(new, utc_date(EVENTS.time))
     same_days = on_days(versions, EVENTS.time, new_days, "yyyymm")
-    moved = moved_events(same_days).persist()
-    touched = new.select("session_id")
-    if any_moved := moved.count() > 0:
-        touched = touched.unionByName(same_days.join(moved, is_moved(), "left_semi").select("session_id"))
-    touched = touched.distinct().persist()
+    moved = dedup.moved_events(same_days).persist()
+    any_moved = moved.count() > 0
+    touched = new.select("session_id").distinct()
+    if load_id is not None:
+        others = same_days.where(~F.col("load_id").eqNullSafe(load_id)).select("session_id")
+        touched = touched.join(others.unionByName(facts.select("session_id")).distinct(), "session_id", "left_semi")
+    if any_moved:
+        touched = touched.unionByName(same_days.join(moved, dedup.is_moved(), "left_semi").select("session_id")).distinct()
+    touched = touched.persist()
     of_touched = F.broadcast(touched) if touched.count() <= FEW_SESSIONS else touched
     old = facts.join(of_touched, "session_id", "left_semi")
     spans = old.select(F.explode(F.sequence(utc_date("session_start"), utc_date("session_end"))).alias("day"))
     other_days = sorted(set(days_of(spans, F.col("day"))) - set(new_days))
-    moved_before = moved_events(on_days(stored, EVENTS.time, other_days, "yyyymm")).persist()
-    near = on_days(stored, EVENTS.time, sorted({*new_days, *other_days}), "yyyymm")
+    moved_before = dedup.moved_events(on_days(stored, EVENTS.time, other_days, "yyyymm")).persist()
+    near = on_days(stored, EVENTS.time, sorted({*new_days, *other_days}), "yyyymm").select(*columns)
     if (other_days and moved_before.count() > 0) or any_moved:
-        all_moved = moved.unionByName(moved_before)
-        newest = dedup.events_latest(near.join(all_moved, is_moved(), "left_semi"))
-        near = near.join(all_moved, is_moved(), "left_anti").unionByName(newest)
-    own = near.join(of_touched, "session_id", "left_semi").select(*schemas.names(schemas.RAW_EVENTS))
-    latest = dedup.events_latest(own, sessions.SESSION_COLUMNS, within=("session_id",))
-    built = sessions.with_session_month(sessions.build_sessions(latest))
+        near = dedup.settle_moved(near, moved.unionByName(moved_before))
+    own = near.join(of_touched, "session_id", "left_semi")
+    added = None
+    if load_id is not None:
+        added = facts_of(new.where("session_id IS NOT NULL").join(of_touched, "session_id", "left_anti"))
+    compared = ("events_count", "processed_at")
     changes = merge(
-        wh, jobs.SILVER, jobs.SESSIONS_TABLE, schemas.SILVER_SESSIONS, ("session_id",), old, built, ("events_count", "processed_at")
+        wh, jobs.SILVER, jobs.SESSIONS_TABLE, schemas.SILVER_SESSIONS, ("session_id",), old, facts_of(own), compared, added
     )
     for kept in (moved, moved_before, touched):
         kept.unpersist()
     return changes
 
 
+def facts_of(events: DataFrame) -> DataFrame:
+    """Rows of the session table for events whose versions are all in one session."""
+    latest = dedup.events_latest_by_session(events.select(*schemas.names(schemas.RAW_EVENTS)), sessions.SESSION_COLUMNS)
+    return sessions.with_session_month(sessions.build_sessions(latest))
+
+
 def update_days(wh: Warehouse, new: DataFrame, table: str, schema: StructType, build: Callable[[DataFrame], DataFrame]) -> Changes:
     """Bring a table of revenue per day and channel up to date with `new` order rows, which bronze already holds.
 
@@ -209,7 +223,7 @@ def update_revenue(wh: Warehouse, new: DataFrame) -> Changes:
 def take_in_events(wh: Warehouse, raw: DataFrame, as_of: dt.datetime | Column, load_id: str) -> Changes:
     """Store a delivery of raw events and update the sessions that it touches; repeating it changes nothing."""
     jobs.load_bronze_events(wh, raw, as_of, load_id=load_id)
-    return update_sessions(wh, ingest.accept_events(raw, as_of))
+    return update_sessions(wh, ingest.accept_events(raw, as_of), load_id=load_id)
 
 
 def take_in_orders(wh: Warehouse, raw: DataFrame, as_of: dt.datetime | Column, load_id: str) -> Changes:

@@ -117,6 +117,29 @@ def test_event_that_moved_stays_out_of_its_old_session(spark):
     assert {r.session_id: r.events_count for r in streams.stored_sessions(wh).collect()} == {100: 2, 300: 1}
 
 
+def test_sessions_of_one_delivery_are_built_from_it_alone(spark, monkeypatch):
+    # Made-up events: the second delivery continues session 100, moves event 2 from 200 to 400, and has all of 300.
+    first = [event(1, 100, 9, "page_view", ts(3, 10), ts(3, 11)), event(2, 200, 9, "search", ts(3, 10), ts(3, 11))]
+    second = [event(3, 100, 9, "search", ts(3, 11), ts(4, 11)), event(2, 400, 9, "search", ts(3, 10), ts(4, 11))]
+    second += [event(i, 300, 7, "page_view", ts(3, 12), ts(4, 11), utm_source="mail") for i in (4, 5, 5)]
+    wh = Warehouse.fresh(spark, "test-alone")
+    take_in(wh, events_of(spark, first))
+    build, read = session_ops.build_sessions, {}
+
+    def noted(events, *args):
+        read.update({r.session_id: bool(events.inputFiles()) for r in events.select("session_id").collect()})
+        return build(events, *args)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(session_ops, "build_sessions", noted)
+        changes = increments.take_in_events(wh, events_of(spark, second), DEFAULT_AS_OF, "second")
+    assert read == {100: True, 400: True, 300: False}
+    assert changes.months == {202608: (2, 1, 1)}
+    assert same(streams.stored_sessions(wh), rebuilt(events_of(spark, first + second)))
+    again = increments.take_in_events(wh, events_of(spark, second), DEFAULT_AS_OF, "second")
+    assert again.months == {} and streams.stored_sessions(wh).count() == 3
+
+
 def test_update_computes_the_new_rows_once(spark):
     wh = Warehouse.fresh(spark, "test-once")
     take_in(wh, events_of(spark, [event(i, i, 9, "page_view", ts(3, 10), ts(3, 11)) for i in range(5)]))
