@@ -121,8 +121,13 @@ def compact_bronze_events(wh: Warehouse, months: set[int] | None = None) -> str:
 
 def build_session_table(wh: Warehouse, events: DataFrame) -> str:
     """Rebuild the session fact table from bronze events (deduplicated first)."""
-    facts = sessions.with_session_month(sessions.build_sessions(dedup.events_latest(events, sessions.SESSION_COLUMNS)))
-    return wh.write(facts, SILVER, SESSIONS_TABLE, schemas.SILVER_SESSIONS, sessions.SESSION_SORT, "overwrite")
+    moved = dedup.moved_events(events).persist()
+    settled = dedup.settle_moved(events, moved) if moved.count() > 0 else events
+    latest = dedup.events_latest_by_session(settled, sessions.SESSION_COLUMNS)
+    facts = sessions.with_session_month(sessions.build_sessions(latest))
+    name = wh.write(facts, SILVER, SESSIONS_TABLE, schemas.SILVER_SESSIONS, sessions.SESSION_SORT, "overwrite")
+    moved.unpersist()
+    return name
 
 
 def build_visit_table(wh: Warehouse, events: DataFrame, idle_minutes: int = visits.IDLE_MINUTES) -> str:

@@ -140,6 +140,29 @@ def test_sessions_of_one_delivery_are_built_from_it_alone(spark, monkeypatch):
     assert again.months == {} and streams.stored_sessions(wh).count() == 3
 
 
+def test_session_build_brings_a_sessions_events_together(spark, monkeypatch):
+    # Made-up events: 20 sessions of 10 events; event 0 is delivered again in another session.
+    rows = [event(i, i % 20, 9, "page_view", ts(3, 10), ts(3, 11)) for i in range(200)]
+    rows += [event(0, 19, 9, "page_view", ts(3, 10), ts(4, 11))]
+    events = ingest.accept_events(events_of(spark, rows), DEFAULT_AS_OF)
+    build, places = session_ops.build_sessions, []
+
+    def noted(latest, *args):
+        places.append(latest.select("session_id", F.spark_partition_id()).distinct().count())
+        return build(latest, *args)
+
+    wh = Warehouse.fresh(spark, "test-together")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        with monkeypatch.context() as patched:
+            patched.setattr(session_ops, "build_sessions", noted)
+            jobs.build_session_table(wh, events)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert places == [20]
+    assert same(streams.stored_sessions(wh), build(dedup.events_latest(events)))
+
+
 def test_update_computes_the_new_rows_once(spark):
     wh = Warehouse.fresh(spark, "test-once")
     take_in(wh, events_of(spark, [event(i, i, 9, "page_view", ts(3, 10), ts(3, 11)) for i in range(5)]))
