@@ -27,8 +27,12 @@ from clickmart.operators import dedup, ingest, revenue, sessions
 from clickmart.plans import jobs
 from clickmart.sources.warehouse import Warehouse
 
-#: So many keys, such as session ids, can be sent to every task.
+#: So many keys of stored rows, or plain ids, can be sent to every task.
 FEW_SESSIONS = 2_000_000
+FEW_IDS = 5_000_000
+
+#: So many new rows of a merge are written by one task.
+ROWS_PER_TASK = 250_000
 
 MONTH_CHANGES = schemas._schema(
     ("table_name", StringType()),
@@ -121,18 +125,21 @@ def merge(
     values = [F.struct(*[F.col(f"{side}.{c}") for c in compared]) for side in ("was", "now")]
     differs = F.count_if(was & now & ~values[0].eqNullSafe(values[1]))
     changes = Changes(row_counts(wh, layer, table))
-    replaced = 0
-    for found in pairs.groupBy("yyyymm").agg(F.count_if(now & ~was), F.count_if(was & ~now), differs, F.count_if(was)).collect():
+    replaced = written = 0
+    counts = F.count_if(now & ~was), F.count_if(was & ~now), differs, F.count_if(was), F.count_if(now)
+    for found in pairs.groupBy("yyyymm").agg(*counts).collect():
         changes.months[found[0]] = tuple(found[1:4])
         replaced += found[4]
+        written += found[5]
     months = set(changes.months)
     if months:
         gone = pairs.where(was).select(*[F.col(c).alias(f"gone_{c}") for c in place])
         is_gone = reduce(and_, [F.col(c).eqNullSafe(F.col(f"gone_{c}")) for c in place])
         gone = F.broadcast(gone) if replaced <= FEW_SESSIONS else gone
         kept = wh.read(layer, table).where(F.col("yyyymm").isin(*months)).join(gone, is_gone, "left_anti")
-        fresh = pairs.where(now).select("now.*")
-        wh.replace_partitions(kept.select(*schemas.names(schema)).unionByName(fresh), layer, table, schema, key, scope=months)
+        fresh = pairs.where(now).select("now.*").coalesce(1 + written // ROWS_PER_TASK)
+        rows = kept.select(*schemas.names(schema)).unionByName(fresh)
+        wh.replace_partitions(rows, layer, table, schema, key, scope=months, as_they_lie=True)
     pairs.unpersist()
     return changes
 
@@ -144,6 +151,9 @@ def update_sessions(wh: Warehouse, new: DataFrame, stored: DataFrame | None = No
     from one session to another on the same days. The table itself tells where
     a session's events lie.
 
+    Few events are delivered again, so the others go into their sessions as they
+    are, added up where they lie before anything is moved.
+
     Most sessions lie within one delivery. If `load_id` names that of the new
     events, sessions that no other delivery has are built from these alone.
     Only the others are built again from all their stored events.
@@ -160,7 +170,8 @@ def update_sessions(wh: Warehouse, new: DataFrame, stored: DataFrame | None = No
         versions = stored.unionByName(new.select(*columns))
     new_days = days_of(new, utc_date(EVENTS.time))
     same_days = on_days(versions, EVENTS.time, new_days, "yyyymm")
-    moved = dedup.moved_events(same_days).persist()
+    repeated = dedup.repeated_ids(same_days).persist()
+    moved = moved_among(same_days, repeated).persist()
     any_moved = moved.count() > 0
     touched = new.select("session_id").distinct()
     if load_id is not None:
@@ -169,30 +180,49 @@ def update_sessions(wh: Warehouse, new: DataFrame, stored: DataFrame | None = No
     if any_moved:
         touched = touched.unionByName(same_days.join(moved, dedup.is_moved(), "left_semi").select("session_id")).distinct()
     touched = touched.persist()
-    of_touched = F.broadcast(touched) if touched.count() <= FEW_SESSIONS else touched
+    of_touched = F.broadcast(touched) if touched.count() <= FEW_IDS else touched
     old = facts.join(of_touched, "session_id", "left_semi")
     spans = old.select(F.explode(F.sequence(utc_date("session_start"), utc_date("session_end"))).alias("day"))
     other_days = sorted(set(days_of(spans, F.col("day"))) - set(new_days))
-    moved_before = dedup.moved_events(on_days(stored, EVENTS.time, other_days, "yyyymm")).persist()
+    on_other_days = on_days(stored, EVENTS.time, other_days, "yyyymm")
+    repeated_before = dedup.repeated_ids(on_other_days).persist()
+    moved_before = moved_among(on_other_days, repeated_before).persist()
     near = on_days(stored, EVENTS.time, sorted({*new_days, *other_days}), "yyyymm").select(*columns)
     if (other_days and moved_before.count() > 0) or any_moved:
         near = dedup.settle_moved(near, moved.unionByName(moved_before))
     own = near.join(of_touched, "session_id", "left_semi")
     added = None
     if load_id is not None:
-        added = facts_of(new.where("session_id IS NOT NULL").join(of_touched, "session_id", "left_anti"))
+        added = facts_of(new.where("session_id IS NOT NULL").join(of_touched, "session_id", "left_anti"), repeated)
     compared = ("events_count", "processed_at")
     changes = merge(
-        wh, jobs.SILVER, jobs.SESSIONS_TABLE, schemas.SILVER_SESSIONS, ("session_id",), old, facts_of(own), compared, added
+        wh,
+        jobs.SILVER,
+        jobs.SESSIONS_TABLE,
+        schemas.SILVER_SESSIONS,
+        ("session_id",),
+        old,
+        facts_of(own, repeated.unionByName(repeated_before)),
+        compared,
+        added,
     )
-    for kept in (moved, moved_before, touched):
+    for kept in (repeated, moved, repeated_before, moved_before, touched):
         kept.unpersist()
     return changes
 
 
-def facts_of(events: DataFrame) -> DataFrame:
-    """Rows of the session table for events whose versions are all in one session."""
-    latest = dedup.events_latest_by_session(events.select(*schemas.names(schemas.RAW_EVENTS)), sessions.SESSION_COLUMNS)
+def moved_among(events: DataFrame, repeated: DataFrame) -> DataFrame:
+    """`dedup.moved_events`, looked for among the events with `repeated` ids if these are few."""
+    return dedup.moved_events(dedup.with_repeated_id(events, repeated) if repeated.count() <= FEW_IDS else events)
+
+
+def facts_of(events: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Rows of the session table for events whose versions are all in one session; `repeated` has their repeated ids."""
+    events = events.select(*schemas.names(schemas.RAW_EVENTS))
+    if repeated.count() <= FEW_IDS:
+        latest = dedup.events_latest_of_repeated(events, repeated, sessions.SESSION_COLUMNS)
+    else:
+        latest = dedup.events_latest_by_session(events, sessions.SESSION_COLUMNS)
     return sessions.with_session_month(sessions.build_sessions(latest))
 
 

@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 from clickmart.functions import schemas
 
 MAX_RECORDS_PER_FILE = 5_000_000
+#: Rows are written again with each version of a month, so small files are worth more than the quickest codec.
+COMPRESSION = "zstd"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -101,7 +103,7 @@ class Warehouse:
         parts = [partition_col] if isinstance(partition_col, str) else list(partition_col or [])
         partitioned = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in parts)})" if parts else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({schemas.sql_columns(schema)}) USING parquet"
+            f"CREATE TABLE IF NOT EXISTS {name} ({schemas.sql_columns(schema)}) USING parquet OPTIONS (compression '{COMPRESSION}')"
             f"{partitioned}{buckets.sql() if buckets else ''} LOCATION '{self.location(layer, table)}'"
         )
         return name
@@ -198,7 +200,8 @@ class Warehouse:
         """Write bucketed files to `path`, by way of a table that exists only meanwhile: Spark buckets no plain files."""
         passing = self.table_name(layer, f"passing_{uuid.uuid4().hex[:12]}")
         rows = df.repartition(buckets.number, *buckets.columns)
-        writer = rows.write.format("parquet").option("path", path).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        writer = rows.write.format("parquet").option("path", path).option("compression", COMPRESSION)
+        writer = writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         try:
             writer.partitionBy(partition_col).bucketBy(buckets.number, *buckets.columns).sortBy(*buckets.sort).saveAsTable(passing)
         finally:
@@ -220,7 +223,7 @@ class Warehouse:
         by one catalog change, so readers see the old or the new content.
         """
         version = self.new_version(layer, table)
-        df.select(*schemas.names(schema)).write.parquet(version)
+        df.select(*schemas.names(schema)).write.parquet(version, compression=COMPRESSION)
         name = self.create_table(layer, table, schema, partition_col=None)
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
         self.spark.catalog.refreshTable(name)
@@ -235,6 +238,7 @@ class Warehouse:
         sort_cols: Sequence[str | Column] = (),
         partition_col: str = "yyyymm",
         scope: set[int] | None = None,
+        as_they_lie: bool = False,
     ) -> str:
         """Rewrite partitions of a table from `df`, which may read the table itself.
 
@@ -243,7 +247,8 @@ class Warehouse:
         readers see either the old or the new content of a partition. Months
         in `scope` (default: all) that `df` no longer has are dropped, so no
         stale rows remain. Rows are brought together by month first, large
-        months in several parts, so a month has few files.
+        months in several parts, so a month has few files. Rows in few
+        partitions, or just read from the table, can be written `as_they_lie`.
         """
         name = self.table_name(layer, table)
         version = self.new_version(layer, table)
@@ -251,8 +256,10 @@ class Warehouse:
         if buckets := self.buckets(layer, table):
             self.write_buckets(rows, layer, buckets, partition_col, version)
         else:
-            ordered = rows.hint("rebalance", partition_col).sortWithinPartitions(partition_col, *sort_cols)
-            ordered.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(partition_col).parquet(version)
+            rows = rows if as_they_lie else rows.hint("rebalance", partition_col)
+            ordered = rows.sortWithinPartitions(partition_col, *sort_cols)
+            writer = ordered.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(partition_col)
+            writer.parquet(version, compression=COMPRESSION)
         # Without rows there are no files to tell the schema.
         written = self.spark.read.schema(StructType([schema[partition_col]])).parquet(version).distinct()
         new_parts = {r[0] for r in written.collect()}

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions import schemas
+from clickmart.sources.warehouse import COMPRESSION
 
 
 def arrival_slice(df: DataFrame, slices: int) -> Column:
@@ -27,4 +28,4 @@ def arrival_slice(df: DataFrame, slices: int) -> Column:
 def land_slice(df: DataFrame, landing_dir: str, schema, slice_no: int | None = None, slices: int = 1) -> None:
     """Append the rows of slice `slice_no` of `slices` (all rows when None) to `landing_dir`."""
     rows = df if slice_no is None else df.where(arrival_slice(df, slices) == F.lit(slice_no))
-    rows.select(*schemas.names(schema)).write.mode("append").parquet(landing_dir)
+    rows.select(*schemas.names(schema)).write.mode("append").parquet(landing_dir, compression=COMPRESSION)

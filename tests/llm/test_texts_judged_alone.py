@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmart.llm import licenses, likelihood, quality, queries, toxicity
-from conftest import table_dir
+from tables import table_dir
 
 PROSE = " ".join(f"River{i} meets stone{i} near bridge{i} today." for i in range(10))
 

@@ -91,7 +91,7 @@ def concordance(scores: list[float], truth: list[bool]) -> float:
 
 
 def test_propensity_matches_the_orders_that_followed(spark):
-    from conftest import table_dir
+    from tables import table_dir
 
     data_dir, cutoff = table_dir("sf0.1"), runs.PROPENSITY_CUTOFF
     states = dedup.order_current_state(runs.accepted_orders(spark, data_dir))

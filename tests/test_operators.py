@@ -125,7 +125,7 @@ def test_session_keys_group_exactly_by_owner_and_bucket(spark, smallest_dir):
 
 
 def test_sketch_buyers_within_error_of_exact(spark):
-    from conftest import table_dir
+    from tables import table_dir
     from clickmart.plans import runs
 
     data_dir = table_dir("sf0.01")

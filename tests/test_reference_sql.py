@@ -77,7 +77,7 @@ def test_every_sql_file_has_a_job():
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("tables", ["sf0.001", "odd", "sf0.01"])
 def test_job_matches_reference_sql(spark, name, tables):
-    from conftest import table_dir
+    from tables import table_dir
 
     data_dir = table_dir(tables)
     assert_same_rows(JOBS[name](spark, data_dir), data_dir, sql.load(name), ordered=name in ORDERED)

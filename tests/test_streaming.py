@@ -140,6 +140,41 @@ def test_sessions_of_one_delivery_are_built_from_it_alone(spark, monkeypatch):
     assert again.months == {} and streams.stored_sessions(wh).count() == 3
 
 
+def test_events_delivered_once_are_added_up_where_they_lie(spark, monkeypatch):
+    # Made-up events: 20 sessions of 10 events, each spread over 4 partitions; event 0 comes twice.
+    rows = [event(i, i % 20, 9, "page_view", ts(3, 10), ts(3, 11)) for i in range(200)]
+    rows += [event(0, 0, 9, "search", ts(3, 10), ts(4, 11))]
+    delivery = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), schemas.RAW_EVENTS)
+    build, places = session_ops.build_sessions, {}
+
+    def places_of(events) -> dict:
+        return dict(events.where("event_id > 0").select("event_id", F.spark_partition_id()).collect())
+
+    def noted(latest, *args):
+        places.update(places_of(latest))
+        return build(latest, *args)
+
+    wh = Warehouse.fresh(spark, "test-in-place")
+    with monkeypatch.context() as patched:
+        patched.setattr(session_ops, "build_sessions", noted)
+        take_in(wh, delivery)
+    assert places == places_of(delivery) and len(set(places.values())) == 4
+    assert same(streams.stored_sessions(wh), rebuilt(delivery))
+
+
+@pytest.mark.parametrize("few", [100, 0])
+def test_few_and_many_repeated_events_give_the_same_sessions(spark, monkeypatch, few):
+    # Made-up events: 1 comes again later, 2 moves to session 200, two have no id, and 4 is another event on another day.
+    first = [event(i, 100, 9, "page_view", ts(3, 10), ts(3, 11)) for i in (1, 2, 3, 4, None, None)]
+    second = [event(1, 100, 8, "page_view", ts(3, 10), ts(4, 11)), event(2, 200, 9, "page_view", ts(3, 10), ts(4, 11))]
+    second += [event(4, 100, 9, "page_view", ts(4, 10), ts(4, 11)), event(5, 300, 7, "search", ts(4, 10), ts(4, 11))] * 2
+    monkeypatch.setattr(increments, "FEW_IDS", few)
+    wh = Warehouse.fresh(spark, "test-repeated")
+    take_in(wh, events_of(spark, first), events_of(spark, second))
+    assert same(streams.stored_sessions(wh), rebuilt(events_of(spark, first + second)))
+    assert {r.session_id: r.events_count for r in streams.stored_sessions(wh).collect()} == {100: 5, 200: 1, 300: 1}
+
+
 def test_session_build_brings_a_sessions_events_together(spark, monkeypatch):
     # Made-up events: 20 sessions of 10 events; event 0 is delivered again in another session.
     rows = [event(i, i % 20, 9, "page_view", ts(3, 10), ts(3, 11)) for i in range(200)]
@@ -255,7 +290,7 @@ def test_report_takes_the_latest_version_when_a_load_time_is_missing(spark, monk
 
 @pytest.mark.parametrize("tables", ["odd", "sf0.01"])
 def test_incremental_refresh_equals_rebuild(spark, tables):
-    from conftest import table_dir
+    from tables import table_dir
 
     data_dir = table_dir(tables)
     cutoff = runs.DEFAULT_CUTOFF

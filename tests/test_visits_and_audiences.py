@@ -68,7 +68,7 @@ def test_updates_in_the_wrong_order_open_no_period(spark):
 
 @pytest.mark.parametrize("tables", ["odd", "sf0.01"])
 def test_delay_percentiles_are_within_one_percent(spark, tables):
-    from conftest import table_dir
+    from tables import table_dir
 
     delay = F.unix_seconds("loaded_at") - F.unix_seconds("event_timestamp")
     rows = runs.accepted_events(spark, table_dir(tables)).select(F.floor(F.unix_seconds("event_timestamp") / 86_400), delay).collect()
